@@ -37,9 +37,7 @@ def shared_work_dir(spark: SparkSession) -> str:
     executor can reach (HDFS, object store, shared mount).  It is read from the session and
     never invented here.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return d.rstrip("/")

@@ -15,10 +15,8 @@ def data_root() -> str:
 def spark():
     s = build_session(master="local[4]", shuffle_partitions=4, app_name="dimtrail-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+    if not (s.sparkContext.getCheckpointDir() or s.conf.get("spark.checkpoint.dir", None)):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 
 
@@ -34,5 +32,8 @@ def sf01():
 
 @pytest.fixture
 def work_dir(spark):
-    base = spark.conf.get("spark.checkpoint.dir")
+    """A fresh folder below the session's checkpoint folder."""
+    from dimtrail.session import shared_work_dir
+    base = shared_work_dir(spark)
+    base = base[len("file:"):] if base.startswith("file:") else base
     return tempfile.mkdtemp(prefix="case-", dir=base)
