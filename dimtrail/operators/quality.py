@@ -19,13 +19,12 @@ def feed_load_report(feed: DataFrame, load_col: str = "load_date", delivery_id:
                      key: str = "CustomerID") -> DataFrame:
     """Per load: rows, deliveries, repeats and NULL/empty counts over deliveries.
 
-    One shuffle on the delivery id collapses copies (counting them), then a tiny aggregation
-    per load produces the report.
+    Copies of a delivery are equal rows, so one hash aggregation on the whole row collapses
+    them (counting them); a tiny aggregation per load then produces the report.
     """
-    per_delivery = feed.groupBy(delivery_id).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first(load_col).alias(load_col), F.first(key).alias("_key"),
-        F.first("Name").alias("_name"), F.first("Address").alias("_addr"))
+    per_delivery = (feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                    .select("_copies", load_col, F.col(key).alias("_key"),
+                            F.col("Name").alias("_name"), F.col("Address").alias("_addr")))
     empty = (F.col("_name") == "") | (F.col("_addr") == "")
     return (per_delivery.groupBy(load_col).agg(
         F.sum("_copies").alias("rows"),

@@ -4,9 +4,9 @@ A plain ``Window.partitionBy(key)`` puts every row of a key into one task.  When
 holds a third of the feed, that task holds a third of the data.  The primitives here avoid
 that:
 
-* ``split_last`` finds each group's last row with an aggregation (``max_by``), which Spark
-  combines map-side before the shuffle, then separates the earlier rows with an anti join on
-  (group, order) - the order columns identify a row, so the join hashes evenly.
+* ``split_last`` finds each group's last order value with an aggregation that Spark combines
+  map-side before the shuffle, then marks that row with one join on (group, order) - the
+  order columns identify a row, so the join hashes evenly.
 * ``version_ends`` gives every row the effective date of the row after it within its key.
   Only one row per (key, effective date) reaches the per-key window, so that window holds at
   most one row per load.
@@ -29,6 +29,33 @@ END = "_end"
 EFF = "_eff"
 
 
+def _edge_ids(rows: DataFrame, group: list[str], order: list[str], last: bool) -> DataFrame:
+    """Group and order columns of each group's last (or first) row.
+
+    A single numeric order column aggregates with ``max``/``min`` in a hash aggregate that is
+    combined map-side; several order columns aggregate their struct (narrow rows only).
+    """
+    agg = F.max if last else F.min
+    if len(order) == 1:
+        return rows.groupBy(*group).agg(agg(order[0]).alias(order[0]))
+    return (rows.groupBy(*group).agg(agg(F.struct(*order)).alias("_o"))
+            .select(*group, *[F.col(f"_o.`{c}`").alias(c) for c in order]))
+
+
+def mark_edge(rows: DataFrame, group: Sequence[str], order: Sequence[str], flag: str,
+              last: bool = True) -> DataFrame:
+    """``rows`` plus boolean ``flag``: true on each group's last (or first) row.
+
+    One join on (group, order) - the order columns identify a row, so the join hashes
+    evenly however many rows one group holds; the per-group side is broadcast by adaptive
+    execution when it is small.
+    """
+    group, order = list(group), list(order)
+    ids = _edge_ids(rows, group, order, last).withColumn(flag, F.lit(True))
+    marked = rows.join(ids, on=[*group, *order], how="left")
+    return marked.select(*rows.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+
+
 def split_last(rows: DataFrame, group: Sequence[str], order: Sequence[str]
                ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (last row of each group, every other row).
@@ -36,24 +63,18 @@ def split_last(rows: DataFrame, group: Sequence[str], order: Sequence[str]
     ``order`` must identify a row within its group (ties are not resolved here).  Rows whose
     group columns are NULL must be removed by the caller.
     """
-    group, order = list(group), list(order)
-    payload = [c for c in rows.columns if c not in group]
-    last = (rows.groupBy(*group)
-            .agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("_last"))
-            .select(*group, *[F.col(f"_last.`{c}`").alias(c) for c in payload])
-            .select(*rows.columns))
-    earlier = rows.join(last.select(*group, *order), on=[*group, *order], how="left_anti")
+    marked = mark_edge(rows, group, order, "_is_last")
+    last = marked.where(F.col("_is_last")).drop("_is_last")
+    earlier = marked.where(~F.col("_is_last")).drop("_is_last")
     return last, earlier
 
 
-def first_and_last(rows: DataFrame, key: Sequence[str], order: Sequence[str],
-                   last_cols: Sequence[str], first_cols: Sequence[str] = ()) -> DataFrame:
-    """One row per key: its last row's ``last_cols``, first row's ``first_cols`` and size."""
-    o = F.struct(*order)
-    aggs = [F.max_by(F.struct(*last_cols), o).alias("_last"), F.count(F.lit(1)).alias("_n")]
-    if first_cols:
-        aggs.append(F.min_by(F.struct(*first_cols), o).alias("_first"))
-    return rows.groupBy(*key).agg(*aggs)
+def split_first(rows: DataFrame, group: Sequence[str], order: Sequence[str]
+                ) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (first row of each group, every other row)."""
+    marked = mark_edge(rows, group, order, "_is_first", last=False)
+    return (marked.where(F.col("_is_first")).drop("_is_first"),
+            marked.where(~F.col("_is_first")).drop("_is_first"))
 
 
 def version_ends(rows: DataFrame, key: Sequence[str], order: Sequence[str], eff: str = EFF,
@@ -63,8 +84,8 @@ def version_ends(rows: DataFrame, key: Sequence[str], order: Sequence[str], eff:
     Returns ``(versions, first_eff)``: ``versions`` is ``rows`` plus ``_end`` (NULL for each
     key's last row) and ``first_eff`` holds one row per key with the effective date of its
     first row (when the stored current version closes).  Rows within one effective date are
-    ordered by ``order``; a row that is not the last of its (key, date) group ends on that
-    same date, giving a zero-length version.
+    ordered by ``order`` (which need not repeat the date); a row that is not the last of its
+    (key, date) group ends on that same date, giving a zero-length version.
     """
     key = list(key)
     if single_load:

@@ -114,6 +114,12 @@ def skip_unchanged_rows(dim: DataFrame, batch: DataFrame, cols: Type2Columns,
     return kept.unionByName(batch.where(any_null(key)))
 
 
+def _within_load(order_by: Sequence[str], effective_col: str | None) -> list[str]:
+    """Order columns within one effective date (the date itself is constant there)."""
+    within = [c for c in order_by if c != effective_col]
+    return within or list(order_by)
+
+
 def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str | None = None,
                 *, cols: Type2Columns = Type2Columns(), order_by: Sequence[str] = ("seq",),
                 effective_col: str | None = None, keep_untouched: bool = True,
@@ -140,7 +146,8 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
     keyed = b.where(all_not_null(key))
     unkeyed = b.where(any_null(key))
 
-    versions, first_eff = version_ends(keyed, key, order_by, single_load=effective_col is None)
+    versions, first_eff = version_ends(keyed, key, _within_load(order_by, effective_col),
+                                       single_load=effective_col is None)
 
     hits = first_eff.select(*key, F.col(EFF).alias("_hit_eff"))
     marked = dim.join(hits, on=key, how="left")

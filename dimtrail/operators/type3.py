@@ -7,8 +7,9 @@ has a single row for the key.  Untracked columns (``Name``) keep their stored va
 takes them from its first batch row.  Stored rows of keys the batch does not name pass
 through.  NULL-key batch rows never match and each becomes its own row.
 
-Everything is computed from per-key aggregates (``max_by``/``min_by``), so a hot key is
-combined map-side instead of landing in one task.
+A key's last, second-to-last and first rows are found with ``split_last``/``split_first``
+(an aggregate combined map-side plus a join on (key, order)), so a hot key never lands in one
+task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimtrail.functions.columns import all_not_null, any_null
+from dimtrail.operators.timeline import split_first, split_last
 
 
 @dataclass(frozen=True)
@@ -65,26 +67,28 @@ def type3_parts(dim: DataFrame, batch: DataFrame, *, cols: Type3Columns = Type3C
     if missing:
         raise ValueError(f"batch lacks columns {missing}")
 
-    keyed = batch.where(all_not_null(key))
-    o = F.struct(*order)
-    per_key = keyed.groupBy(*key).agg(
-        F.max_by(F.struct(*order, *tracked_in), o).alias("_last"),
-        F.min_by(F.struct(*untracked), o).alias("_first") if untracked else F.lit(None),
-        F.count(F.lit(1)).alias("_n"))
-    last_ids = per_key.select(*key, *[F.col(f"_last.`{c}`").alias(c) for c in order])
-    earlier = keyed.join(last_ids, on=[*key, *order], how="left_anti")
-    before_last = earlier.groupBy(*key).agg(F.max_by(F.struct(*tracked_in), o).alias("_prev"))
-    per_key = per_key.join(before_last, on=key, how="left")
+    keyed = batch.where(all_not_null(key)).select(*key, *order, *tracked_in, *untracked)
+    last, earlier = split_last(keyed, key, order)
+    before_last, _ = split_last(earlier, key, order)
+    per_key = last.select(*key, F.struct(*tracked_in).alias("_last"),
+                          F.lit(True).alias("_hit"))
+    per_key = per_key.join(before_last.select(*key, F.struct(*tracked_in).alias("_prev"),
+                                              F.lit(True).alias("_several")),
+                           on=key, how="left")
+    if untracked:
+        first, _ = split_first(keyed, key, order)
+        per_key = per_key.join(first.select(*key, F.struct(*untracked).alias("_first")),
+                               on=key, how="left")
 
     marked = dim.join(per_key, on=key, how="left")
-    hit = F.col("_n").isNotNull()
+    hit = F.col("_hit").isNotNull()
     untouched = marked.where(~hit).select(*columns)
 
     def new_values(stored_current: dict[str, object]) -> dict[str, object]:
         out = {}
         for src, cur, prev in cols.tracked:
             out[cur] = F.col(f"_last.`{src}`")
-            out[prev] = F.when(F.col("_n") > 1, F.col(f"_prev.`{src}`")).otherwise(
+            out[prev] = F.when(F.col("_several").isNotNull(), F.col(f"_prev.`{src}`")).otherwise(
                 stored_current[cur])
         return out
 

@@ -55,6 +55,12 @@ class Type4Parts:
                                                   nul)))
 
 
+def _within_load(order_by: Sequence[str], effective_col: str | None) -> list[str]:
+    """Order columns within one effective date (the date itself is constant there)."""
+    within = [c for c in order_by if c != effective_col]
+    return within or list(order_by)
+
+
 def type4_parts(current: DataFrame, batch: DataFrame, effective_date: dt.date | str | None = None,
                 *, cols: Type4Columns = Type4Columns(), order_by: Sequence[str] = ("seq",),
                 effective_col: str | None = None) -> Type4Parts:
@@ -71,7 +77,8 @@ def type4_parts(current: DataFrame, batch: DataFrame, effective_date: dt.date |
                      else date_literal(effective_date))
     keyed = b.where(all_not_null(key))
 
-    versions, first_eff = version_ends(keyed, key, order_by, single_load=effective_col is None)
+    versions, first_eff = version_ends(keyed, key, _within_load(order_by, effective_col),
+                                       single_load=effective_col is None)
     last = versions.where(F.col(END).isNull())
     superseded = versions.where(F.col(END).isNotNull()).select(
         *columns, F.col(END).alias(cols.modified))

@@ -189,3 +189,35 @@ def type2_after_csv_drop(spark: SparkSession, folder: str, load_date=CSV_LOAD) -
     t = CustomerTables(spark, folder)
     recs, _ = parse_csv_lines(t.csv_lines.where(F.col("load_date") == F.lit(load_date)))
     return type2_parts(t.scd2, recs, load_date, order_by=("file_name", "line_no")).table()
+
+
+# ---------------------------------------------------------------- database stand-ins
+
+
+def stored_type2_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole Type 2 table read from its stand-in location with its declared types.
+
+    Against a database the same table is read with ``dimtrail.sources.jdbc.read_jdbc_table``
+    in parallel key ranges; here the Parquet copy stands in for the database table.
+    """
+    return CustomerTables(spark, folder).scd2
+
+
+OPEN_VERSIONS_QUERY = "SELECT * FROM customer_scd2 WHERE Is_current"
+
+
+def stored_query_result(spark: SparkSession, folder: str,
+                        query: str = OPEN_VERSIONS_QUERY) -> DataFrame:
+    """The result of a caller-supplied query over the stored tables.
+
+    Against a database ``dimtrail.sources.jdbc.read_jdbc_query`` hands the query to the
+    database; here the query runs in Spark SQL over the Parquet stand-ins, registered as
+    temporary views under their table names.
+    """
+    t = CustomerTables(spark, folder)
+    for name, df in (("customer_scd2", t.scd2), ("customer_scd3", t.scd3),
+                     ("customer_scd4_current", t.scd4_current),
+                     ("customer_scd4_history", t.scd4_history),
+                     ("customer_updates", t.updates)):
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

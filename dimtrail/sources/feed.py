@@ -25,11 +25,12 @@ LOAD_DATE = "load_date"
 def dedupe_deliveries(feed: DataFrame, delivery_id: str = DELIVERY_ID) -> DataFrame:
     """One row per delivery.
 
-    Rows sharing a delivery id are copies, so any one of them represents it.  The dedupe is a
-    hash aggregation on the id with map-side partial aggregation; ids are unique per delivery,
-    so no key is hot here even when one customer dominates the feed.
+    Rows sharing a delivery id are copies (equal in every column), so removing repeated rows
+    keeps exactly one row per delivery.  Grouping on the whole row lets Spark use a hash
+    aggregate combined map-side; rows hash by their content, so no customer is hot here even
+    when one dominates the feed.
     """
-    return feed.dropDuplicates([delivery_id])
+    return feed.distinct()
 
 
 def load_batch(feed: DataFrame, load_date: dt.date | str, load_col: str = LOAD_DATE) -> DataFrame:
