@@ -73,3 +73,24 @@ def fail_when(condition: Column, message: str) -> Column:
     Used as ``df.where(fail_when(...))`` so that column pruning cannot drop the check.
     """
     return F.when(condition, F.raise_error(F.lit(message))).otherwise(F.lit(True)).cast("boolean")
+
+
+def check_unique(out: DataFrame, rows: DataFrame, cols: Sequence[str], message: str
+                 ) -> DataFrame:
+    """``out`` unchanged, but evaluating it fails when ``rows`` repeat a value of ``cols``.
+
+    The check is a grouped count on ``cols`` (balanced when ``cols`` identify rows) unioned
+    into ``out`` as a branch that never yields rows, so it runs in the same job as ``out``.
+    """
+    cols = list(cols)
+    dup = (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_dup_n"))
+           .where(fail_when(F.col("_dup_n") > 1, message))
+           .where(F.col("_dup_n") < 0))
+    empty = dup.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema.fields])
+    return out.unionByName(empty)
+
+
+def pick(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select ``names`` from ``df`` matching case-insensitively, renamed to the given spelling."""
+    names = list(dict.fromkeys(names))
+    return df.select(*[F.col(f"`{resolve(df, n)}`").alias(n) for n in names])

@@ -32,11 +32,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
-from dimtrail.functions.columns import (all_not_null, any_null, date_literal, fail_when,
-                                        is_true, same_values)
+from dimtrail.functions.columns import (all_not_null, any_null, check_unique, date_literal,
+                                        fail_when, is_true, pick, resolve, same_values)
 from dimtrail.operators.timeline import END, EFF, version_ends, with_previous
 
 SEVERAL_CURRENT = "batch touches a key with several current rows"
+ORDER_TIE = "batch rows of one key tie on the ordering columns"
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,13 @@ class Type2Columns:
     current: str = "Is_current"
 
     def attributes(self, dim: DataFrame) -> list[str]:
-        fixed = {*self.key, self.start, self.end, self.current}
-        return [c for c in dim.columns if c not in fixed]
+        fixed = {c.lower() for c in (*self.key, self.start, self.end, self.current)}
+        return [c for c in dim.columns if c.lower() not in fixed]
+
+    def resolve(self, dim: DataFrame) -> "Type2Columns":
+        """The same columns spelled as in ``dim`` (names match regardless of case)."""
+        return Type2Columns(tuple(resolve(dim, k) for k in self.key), resolve(dim, self.start),
+                            resolve(dim, self.end), resolve(dim, self.current))
 
 
 @dataclass
@@ -130,12 +136,12 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
     (plus ``effective_col`` for a multi-load replay, where each row takes effect on its own
     date).  ``order_by`` must identify a row within its key.
     """
+    cols = cols.resolve(dim)
     key = list(cols.key)
     columns = list(dim.columns)
     attrs = cols.attributes(dim)
-    missing = [a for a in [*key, *attrs] if a not in batch.columns]
-    if missing:
-        raise ValueError(f"batch lacks columns {missing}")
+    extra = [effective_col] if effective_col else []
+    batch = pick(batch, [*key, *attrs, *order_by, *extra])
     if skip_unchanged:
         b = bucket if bucket is not None else F.floor(F.col(order_by[-1]) / F.lit(1 << 16))
         batch = skip_unchanged_rows(dim, batch, cols, attrs, order_by, b)
@@ -146,8 +152,9 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
     keyed = b.where(all_not_null(key))
     unkeyed = b.where(any_null(key))
 
-    versions, first_eff = version_ends(keyed, key, _within_load(order_by, effective_col),
-                                       single_load=effective_col is None)
+    within = _within_load(order_by, effective_col)
+    versions, first_eff = version_ends(keyed, key, within, single_load=effective_col is None)
+    versions = check_unique(versions, keyed, [*key, EFF, *within], ORDER_TIE)
 
     hits = first_eff.select(*key, F.col(EFF).alias("_hit_eff"))
     marked = dim.join(hits, on=key, how="left")

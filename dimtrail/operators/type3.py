@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimtrail.functions.columns import all_not_null, any_null
+from dimtrail.functions.columns import all_not_null, any_null, check_unique, pick, resolve
 from dimtrail.operators.timeline import split_first, split_last
 
 
@@ -32,10 +32,16 @@ class Type3Columns:
         default=(("Address", "Current_Address", "Previous_Address"),))
 
     def untracked(self, dim: DataFrame) -> list[str]:
-        fixed = set(self.key)
+        fixed = {k.lower() for k in self.key}
         for _, cur, prev in self.tracked:
-            fixed |= {cur, prev}
-        return [c for c in dim.columns if c not in fixed]
+            fixed |= {cur.lower(), prev.lower()}
+        return [c for c in dim.columns if c.lower() not in fixed]
+
+    def resolve(self, dim: DataFrame) -> "Type3Columns":
+        """The same columns spelled as in ``dim`` (names match regardless of case)."""
+        return Type3Columns(tuple(resolve(dim, k) for k in self.key),
+                            tuple((src, resolve(dim, cur), resolve(dim, prev))
+                                  for src, cur, prev in self.tracked))
 
 
 @dataclass
@@ -58,14 +64,13 @@ class Type3Parts:
 
 def type3_parts(dim: DataFrame, batch: DataFrame, *, cols: Type3Columns = Type3Columns(),
                 order_by: Sequence[str] = ("seq",)) -> Type3Parts:
+    cols = cols.resolve(dim)
     key, order = list(cols.key), list(order_by)
     columns = list(dim.columns)
     types = {f.name: f.dataType for f in dim.schema.fields}
     untracked = cols.untracked(dim)
     tracked_in = [t[0] for t in cols.tracked]
-    missing = [c for c in [*key, *untracked, *tracked_in] if c not in batch.columns]
-    if missing:
-        raise ValueError(f"batch lacks columns {missing}")
+    batch = pick(batch, [*key, *order, *tracked_in, *untracked])
 
     keyed = batch.where(all_not_null(key)).select(*key, *order, *tracked_in, *untracked)
     last, earlier = split_last(keyed, key, order)
@@ -79,6 +84,8 @@ def type3_parts(dim: DataFrame, batch: DataFrame, *, cols: Type3Columns = Type3C
         first, _ = split_first(keyed, key, order)
         per_key = per_key.join(first.select(*key, F.struct(*untracked).alias("_first")),
                                on=key, how="left")
+    per_key = check_unique(per_key, keyed, [*key, *order],
+                           "batch rows of one key tie on the ordering columns")
 
     marked = dim.join(per_key, on=key, how="left")
     hit = F.col("_hit").isNotNull()

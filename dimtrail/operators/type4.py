@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from dimtrail.functions.columns import all_not_null, any_null, date_literal
+from dimtrail.functions.columns import (all_not_null, any_null, check_unique, date_literal,
+                                        pick, resolve)
 from dimtrail.operators.timeline import END, EFF, version_ends
 
 
@@ -64,21 +65,19 @@ def _within_load(order_by: Sequence[str], effective_col: str | None) -> list[str
 def type4_parts(current: DataFrame, batch: DataFrame, effective_date: dt.date | str | None = None,
                 *, cols: Type4Columns = Type4Columns(), order_by: Sequence[str] = ("seq",),
                 effective_col: str | None = None) -> Type4Parts:
-    key = list(cols.key)
+    key = [resolve(current, k) for k in cols.key]
     columns = list(current.columns)
-    attrs = [c for c in columns if c not in key]
     types = {f.name: f.dataType for f in current.schema.fields}
-    missing = [c for c in columns if c not in batch.columns]
-    if missing:
-        raise ValueError(f"batch lacks columns {missing}")
     extra = [effective_col] if effective_col and effective_col not in order_by else []
-    b = batch.select(*columns, *[c for c in order_by if c not in columns], *extra)
+    b = pick(batch, [*columns, *[c for c in order_by if c not in columns], *extra])
     b = b.withColumn(EFF, F.col(effective_col).cast(DateType()) if effective_col
                      else date_literal(effective_date))
     keyed = b.where(all_not_null(key))
 
-    versions, first_eff = version_ends(keyed, key, _within_load(order_by, effective_col),
-                                       single_load=effective_col is None)
+    within = _within_load(order_by, effective_col)
+    versions, first_eff = version_ends(keyed, key, within, single_load=effective_col is None)
+    versions = check_unique(versions, keyed, [*key, EFF, *within],
+                            "batch rows of one key tie on the ordering columns")
     last = versions.where(F.col(END).isNull())
     superseded = versions.where(F.col(END).isNotNull()).select(
         *columns, F.col(END).alias(cols.modified))
