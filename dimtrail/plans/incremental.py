@@ -73,13 +73,32 @@ def merge_load_type2(table: TableLog, feed: DataFrame, load_date: dt.date,
     return True
 
 
+def merge_loads_type2(table: TableLog, feed: DataFrame, loads: list[dt.date]) -> None:
+    """Apply consecutive loads in order as one commit that records every load's tag.
+
+    The loads are applied with the set-based replay (each row takes effect on its load
+    date), which equals applying them one after another; the commit makes all of them
+    visible at once, so no load is ever partly visible.
+    """
+    first, last = min(loads), max(loads)
+    rows = feed.where((F.col("load_date") >= F.lit(first)) & (F.col("load_date") <= F.lit(last)))
+    batch = feed_batch(rows, TYPE2_SCHEMA, ATTRIBUTES, ("Customer_id",),
+                       order_by=("load_date", "seq"))
+    nxt = type2_merge(table.read(), batch, order_by=("load_date", "seq"),
+                      effective_col="load_date")
+    table.replace(nxt, tags=tuple(load_tag(d) for d in loads))
+
+
 def apply_loads_type2(table: TableLog, feed: DataFrame, loads: Iterable[dt.date] | None = None,
-                      stop_after: dt.date | None = None) -> list[dt.date]:
-    """Apply loads in load-date order, one commit each; returns the loads applied now.
+                      stop_after: dt.date | None = None, loads_per_commit: int = 1
+                      ) -> list[dt.date]:
+    """Apply loads in load-date order and commit them; returns the loads applied now.
 
+    Each commit records the loads it applied; with ``loads_per_commit`` above one a commit
+    carries that many consecutive loads (fewer Spark jobs for a backfill, same result).
     Loads already committed are skipped.  A pending load older than the newest committed
     load would be applied out of order, so it raises instead.  ``stop_after`` ends the run
-    after committing that load (used to run a backfill in slices).
+    after committing that load; a commit never extends past it.
     """
     loads = sorted(loads) if loads is not None else feed_loads(feed)
     done = table.tags()
@@ -87,12 +106,17 @@ def apply_loads_type2(table: TableLog, feed: DataFrame, loads: Iterable[dt.date]
     pending = [d for d in loads if load_tag(d) not in done]
     if committed and pending and min(pending) < max(committed):
         raise RuntimeError(f"load {min(pending)} is older than committed load {max(committed)}")
+    if stop_after is not None:
+        pending = [d for d in pending if d <= stop_after]
     applied = []
-    for d in pending:
-        merge_load_type2(table, feed, d)
-        applied.append(d)
-        if stop_after is not None and d >= stop_after:
-            break
+    step = max(1, loads_per_commit)
+    for i in range(0, len(pending), step):
+        group = pending[i:i + step]
+        if len(group) == 1:
+            merge_load_type2(table, feed, group[0])
+        else:
+            merge_loads_type2(table, feed, group)
+        applied.extend(group)
     return applied
 
 

@@ -61,6 +61,16 @@ def test_uncommitted_output_is_invisible_and_restart_finishes(spark, work_dir):
     assert_same_rows(table.read().collect(), expected_type2(), "restart")
 
 
+def test_several_loads_per_commit_match_single_loads(spark, work_dir):
+    table = inc.type2_table(spark, f"{work_dir}/t")
+    inc.create_table(table, spark.createDataFrame(STORED, TYPE2_SCHEMA))
+    f = feed(spark, FEED_ROWS)
+    assert inc.apply_loads_type2(table, f, stop_after=D1, loads_per_commit=2) == [D1]
+    assert inc.apply_loads_type2(table, f, loads_per_commit=2) == [D2, D3]
+    assert {inc.load_tag(d) for d in (D1, D2, D3)} <= table.tags()
+    assert_same_rows(table.read().collect(), expected_type2(), "grouped commits")
+
+
 def test_publish_after_failed_attempt_writes_history_once(spark, work_dir):
     cur, hist = inc.type4_tables(spark, f"{work_dir}/c", f"{work_dir}/h")
     inc.create_table(cur, spark.createDataFrame([(1, "a0", "x0")], TYPE4_CURRENT_SCHEMA))
