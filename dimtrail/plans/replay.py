@@ -16,7 +16,7 @@ from dimtrail.operators.type2 import type2_parts
 from dimtrail.operators.type3 import type3_parts
 from dimtrail.operators.type4 import type4_parts
 from dimtrail.sources.feed import feed_batch
-from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE4_CURRENT_SCHEMA,
+from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
                                      CustomerTables)
 
 FEED_ORDER = ("load_date", "seq")
@@ -86,3 +86,9 @@ def type4_history_from_feed_only(spark: SparkSession, folder: str) -> DataFrame:
     return replay_type4(_empty(spark, TYPE4_CURRENT_SCHEMA), whole_feed(t)).history()
 
 
+
+
+def type3_from_feed_only(spark: SparkSession, folder: str) -> DataFrame:
+    """A Type 3 table built from the feed alone into an empty target."""
+    t = CustomerTables(spark, folder)
+    return replay_type3(_empty(spark, TYPE3_SCHEMA), whole_feed(t)).table()
