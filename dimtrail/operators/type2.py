@@ -11,7 +11,7 @@ Rules:
   rows whose current flag is NULL.
 * For each batch key, its stored current row is kept with ``End_date`` set to the key's first
   effective date and the flag false.  A batch key with several stored current rows fails the
-  job.
+  merge (``strict``, the default) or has each of them closed.
 * Every batch row opens a version starting on its effective date.  It ends where the key's
   next batch row starts (a zero-length version when both share a date); the key's last row
   stays open.  There is no change detection unless ``skip_unchanged`` is set.
@@ -129,12 +129,15 @@ def _within_load(order_by: Sequence[str], effective_col: str | None) -> list[str
 def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str | None = None,
                 *, cols: Type2Columns = Type2Columns(), order_by: Sequence[str] = ("seq",),
                 effective_col: str | None = None, keep_untouched: bool = True,
-                skip_unchanged: bool = False, bucket: Column | None = None) -> Type2Parts:
+                skip_unchanged: bool = False, bucket: Column | None = None,
+                strict: bool = True) -> Type2Parts:
     """Build the parts of a Type 2 merge.
 
     ``batch`` holds the key, every attribute column of ``dim`` and the ``order_by`` columns
     (plus ``effective_col`` for a multi-load replay, where each row takes effect on its own
-    date).  ``order_by`` must identify a row within its key.
+    date).  ``order_by`` must identify a row within its key.  With ``strict`` the merge fails
+    when the batch touches a key with several current rows; otherwise each such row is
+    closed on its own.
     """
     cols = cols.resolve(dim)
     key = list(cols.key)
@@ -156,6 +159,7 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
     versions, first_eff = version_ends(keyed, key, within, single_load=effective_col is None)
     versions = check_unique(versions, keyed, [*key, EFF, *within], ORDER_TIE)
 
+    types = {f.name: f.dataType for f in dim.schema.fields}
     hits = first_eff.select(*key, F.col(EFF).alias("_hit_eff"))
     marked = dim.join(hits, on=key, how="left")
     expire = F.col("_hit_eff").isNotNull() & is_true(cols.current)
@@ -164,18 +168,14 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
         untouched = untouched.where(F.col(cols.current).eqNullSafe(F.lit(False)))
     untouched = untouched.select(*columns)
 
-    other = [c for c in columns if c not in key]
-    expired = (marked.where(expire).groupBy(*key)
-               .agg(F.count(F.lit(1)).alias("_ncur"),
-                    *[F.first(c).alias(c) for c in other if c not in (cols.end, cols.current)],
-                    F.first("_hit_eff").alias("_hit_eff"))
-               .where(fail_when(F.col("_ncur") > 1, SEVERAL_CURRENT))
-               .withColumn(cols.end, F.col("_hit_eff"))
+    expired = (marked.where(expire)
+               .withColumn(cols.end, F.col("_hit_eff").cast(types[cols.end]))
                .withColumn(cols.current, F.lit(False))
                .select(*columns))
+    if strict:
+        expired = check_unique(expired, expired.select(*key), key, SEVERAL_CURRENT)
 
     v = versions.unionByName(unkeyed.withColumn(END, F.lit(None).cast(DateType())))
-    types = {f.name: f.dataType for f in dim.schema.fields}
     v = v.select(*[F.col(c).cast(types[c]).alias(c) for c in [*key, *attrs]],
                  F.col(EFF).cast(types[cols.start]).alias(cols.start),
                  F.col(END).cast(types[cols.end]).alias(cols.end),

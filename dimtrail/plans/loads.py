@@ -82,34 +82,38 @@ def next_type2_table_skipping_unchanged(spark: SparkSession, folder: str, load_d
 
 def type2_change_set(spark: SparkSession, folder: str, load_date=LOAD_DATE,
                      effective_date=None) -> DataFrame:
-    """Only the rows one load expires and inserts, labelled by ``op``."""
-    return _type2(spark, folder, load_date, effective_date).changes()
+    """Only the rows one load expires and inserts, labelled by ``op``.
+
+    Every stored current row of a batch key is expired on its own (a change set describes
+    rows; the merge is what refuses keys with several current rows).
+    """
+    return _type2(spark, folder, load_date, effective_date, strict=False).changes()
 
 
 def expired_current_rows(spark: SparkSession, folder: str, load_date=LOAD_DATE,
                          effective_date=None) -> DataFrame:
-    """Stored current rows of batch keys, closed on the effective date."""
-    return _type2(spark, folder, load_date, effective_date).expired
+    """Stored current rows of batch keys, each closed on the effective date."""
+    return _type2(spark, folder, load_date, effective_date, strict=False).expired
 
 
 def new_versions_of_stored_keys(spark: SparkSession, folder: str, load_date=LOAD_DATE,
                                 effective_date=None) -> DataFrame:
     """Versions opened for keys that already have a stored current row."""
-    return _type2(spark, folder, load_date, effective_date).new_versions()
+    return _type2(spark, folder, load_date, effective_date, strict=False).new_versions()
 
 
 def first_versions_of_new_keys(spark: SparkSession, folder: str, load_date=LOAD_DATE,
                                effective_date=None) -> DataFrame:
     """Versions opened for keys without a stored current row (and NULL keys)."""
-    return _type2(spark, folder, load_date, effective_date).first_versions()
+    return _type2(spark, folder, load_date, effective_date, strict=False).first_versions()
 
 
 def type2_table_from_change_set(spark: SparkSession, folder: str, load_date=LOAD_DATE,
                                 effective_date=None) -> DataFrame:
     """Build the change set, then apply it to the stored table by key."""
     t = CustomerTables(spark, folder)
-    changes = type2_parts(t.scd2, type2_batch(t, load_date),
-                          _eff(load_date, effective_date)).changes()
+    changes = type2_parts(t.scd2, type2_batch(t, load_date), _eff(load_date, effective_date),
+                          strict=False).changes()
     return apply_type2_changes(t.scd2, changes)
 
 
@@ -117,8 +121,8 @@ def stored_plus_inserts(spark: SparkSession, folder: str, load_date=LOAD_DATE,
                         effective_date=None) -> DataFrame:
     """Append the change set's inserts to the stored table without expiring anything."""
     t = CustomerTables(spark, folder)
-    inserts = type2_parts(t.scd2, type2_batch(t, load_date),
-                          _eff(load_date, effective_date)).all_versions()
+    inserts = type2_parts(t.scd2, type2_batch(t, load_date), _eff(load_date, effective_date),
+                          strict=False).all_versions()
     return t.scd2.unionByName(inserts)
 
 

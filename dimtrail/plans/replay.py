@@ -33,7 +33,8 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 
 
 def replay_type2(dim: DataFrame, feed: DataFrame):
-    return type2_parts(dim, feed, order_by=FEED_ORDER, effective_col="load_date")
+    """Every load applied in order; a key with several stored current rows has each closed."""
+    return type2_parts(dim, feed, order_by=FEED_ORDER, effective_col="load_date", strict=False)
 
 
 def replay_type3(dim: DataFrame, feed: DataFrame):
