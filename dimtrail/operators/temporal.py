@@ -148,14 +148,14 @@ def overlapping_pairs(dim: DataFrame, key: str = "Customer_id", start: str = "St
     """
     rows = dim.where(F.col(key).isNotNull()
                      & (F.col(end).isNull() | (F.col(end) > F.col(start))))
-    rows = rows.withColumn("_rid", F.monotonically_increasing_id())
     ends = rows.where(F.col(end).isNotNull()).select(
-        key, F.col(end).alias("_day"), F.lit(0).alias("_kind"), "_rid",
-        F.lit(1).alias("_is_end"))
-    starts = rows.select(key, F.col(start).alias("_day"), F.lit(1).alias("_kind"), "_rid",
+        key, F.col(end).alias("_day"), F.lit(0).alias("_kind"), F.lit(1).alias("_is_end"))
+    starts = rows.select(key, F.col(start).alias("_day"), F.lit(1).alias("_kind"),
                          F.lit(0).alias("_is_end"))
     events = ends.unionByName(starts)
-    counted = running_sum(events, [key], ["_day", "_kind", "_rid"], "_is_end", F.col("_day"),
+    # Ties within (day, kind) do not matter: the sum is read only at start events, and every
+    # end of that day sorts before them.
+    counted = running_sum(events, [key], ["_day", "_kind"], "_is_end", F.col("_day"),
                           "_ends_before")
     disjoint = (counted.where(F.col("_kind") == 1).groupBy(key)
                 .agg(F.sum("_ends_before").alias("_disjoint")))
