@@ -276,3 +276,27 @@ def deliveries_with_stored_rows(spark: SparkSession, folder: str,
                                 F.col("Name").alias("stored_Name"),
                                 F.col("Address").alias("stored_Address"))
     return b.join(cur, F.col("CustomerID") == F.col("stored_Customer_id"), "left")
+
+
+# ---------------------------------------------------------------- in-load ordering
+
+
+def type3_rows_of_repeated_keys(spark: SparkSession, folder: str,
+                                load_date=LOAD_DATE) -> DataFrame:
+    """Type 3 rows after the load for keys it names more than once.
+
+    The rows apply in order: the last row's address is current and the one before it is
+    previous (the stored current value is overwritten twice, so it is not kept).
+    """
+    t = CustomerTables(spark, folder)
+    b = type3_batch(t, load_date)
+    repeated = (b.where(F.col("Customer_id").isNotNull()).groupBy("Customer_id")
+                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("Customer_id"))
+    return (type3_parts(t.scd3, b).touched_table()
+            .join(repeated, on="Customer_id", how="left_semi"))
+
+
+def type4_superseded_in_load(spark: SparkSession, folder: str, load_date=LOAD_DATE,
+                             effective_date=None) -> DataFrame:
+    """History rows for batch states replaced within the same load (the last row wins)."""
+    return _type4(spark, folder, load_date, effective_date).superseded

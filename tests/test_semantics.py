@@ -150,6 +150,16 @@ def test_type2_replay_equals_load_by_load(spark, stored, feed):
 # ------------------------------------------------------------------ edge cases
 
 
+def test_records_keep_list_order_and_empty_list_is_a_no_op(spark):
+    from dimtrail.sources.records import batch_from_records
+    b = batch_from_records(spark, [{"CustomerID": 1, "Name": "John D", "Address": "SF"},
+                                   {"customerid": 3, "name": "Joe", "address": None}])
+    assert [tuple(r) for r in b.collect()] == [(1, 1, "John D", "SF"), (2, 3, "Joe", None)]
+    dim = spark.createDataFrame([(1, "a", "x", dt.date(2020, 1, 1), None, True)], TYPE2_SCHEMA)
+    empty = batch_from_records(spark, []).withColumnRenamed("CustomerID", "Customer_id")
+    assert_same_rows(type2_merge(dim, empty, D).collect(), dim.collect(), "no-op")
+
+
 def test_identical_row_still_counts_as_a_change(spark):
     dim2 = spark.createDataFrame([(1, "a", "x", dt.date(2020, 1, 1), None, True)], TYPE2_SCHEMA)
     b = batch_df(spark, [(1, "a", "x")])
