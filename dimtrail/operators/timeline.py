@@ -109,25 +109,26 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str],
     """Add ``prefix + v`` (the key's previous row's value) and ``_has_prev`` to every row.
 
     ``bucket`` must be monotone in ``order`` (rows of a key in a lower bucket come first).
+    One window over (key, bucket) gives every row its predecessor inside the bucket and the
+    bucket's last values; the first row of each bucket then takes the previous bucket's last
+    values from a window over one row per (key, bucket).
     """
     key, order, values = list(key), list(order), list(values)
     r = rows.withColumn("_bkt", bucket)
     w_in = Window.partitionBy(*key, "_bkt").orderBy(*order)
+    whole = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     r = r.withColumn("_rn", F.row_number().over(w_in))
     for v in values:
         r = r.withColumn(prefix + v, F.lag(v).over(w_in))
-    tails = (r.groupBy(*key, "_bkt")
-             .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_tail")))
+    r = r.withColumn("_tail", F.last(F.struct(*values)).over(whole))
     w_b = Window.partitionBy(*key).orderBy("_bkt")
-    tails = tails.withColumn("_ptail", F.lag("_tail").over(w_b)).select(*key, "_bkt", "_ptail")
-    firsts = r.where(F.col("_rn") == 1).drop(*[prefix + v for v in values])
-    firsts = firsts.join(tails, on=[*key, "_bkt"], how="left")
-    firsts = firsts.select(*firsts.columns[:-1],
+    firsts = r.where(F.col("_rn") == 1).withColumn("_ptail", F.lag("_tail").over(w_b))
+    firsts = firsts.select(*rows.columns,
                            *[F.col(f"_ptail.`{v}`").alias(prefix + v) for v in values],
                            F.col("_ptail").isNotNull().alias("_has_prev"))
-    rest = r.where(F.col("_rn") > 1).withColumn("_has_prev", F.lit(True))
-    cols = [*rows.columns, *[prefix + v for v in values], "_has_prev"]
-    return firsts.select(*cols).unionByName(rest.select(*cols))
+    rest = r.where(F.col("_rn") > 1).select(*rows.columns, *[prefix + v for v in values],
+                                            F.lit(True).alias("_has_prev"))
+    return firsts.unionByName(rest)
 
 
 def running_sum(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str,
@@ -135,12 +136,16 @@ def running_sum(rows: DataFrame, key: Sequence[str], order: Sequence[str], value
     """Running sum of ``value`` per key in ``order`` (inclusive), computed in two levels."""
     key, order = list(key), list(order)
     r = rows.withColumn("_bkt", bucket)
-    w_in = (Window.partitionBy(*key, "_bkt").orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    r = r.withColumn("_local", F.sum(value).over(w_in))
-    totals = r.groupBy(*key, "_bkt").agg(F.sum(value).alias("_tot"))
+    w_in = Window.partitionBy(*key, "_bkt").orderBy(*order)
+    upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    r = (r.withColumn("_local", F.sum(value).over(upto))
+         .withColumn("_tot", F.sum(value).over(whole))
+         .withColumn("_rn", F.row_number().over(w_in)))
     w_b = (Window.partitionBy(*key).orderBy("_bkt")
            .rowsBetween(Window.unboundedPreceding, -1))
-    totals = totals.withColumn("_offset", F.coalesce(F.sum("_tot").over(w_b), F.lit(0)))
-    r = r.join(totals.select(*key, "_bkt", "_offset"), on=[*key, "_bkt"], how="inner")
+    offsets = (r.where(F.col("_rn") == 1)
+               .select(*key, "_bkt", F.coalesce(F.sum("_tot").over(w_b), F.lit(0))
+                       .alias("_offset")))
+    r = r.join(offsets, on=[*key, "_bkt"], how="inner")
     return r.withColumn(out, F.col("_local") + F.col("_offset")).select(*rows.columns, out)
