@@ -17,9 +17,10 @@ Rules:
   stays open.  There is no change detection unless ``skip_unchanged`` is set.
 * A batch row with a NULL key never matches anything and opens its own version.
 
-Plan shape: the batch's per-key aggregate is the only thing joined against the stored table,
-in one left join that marks touched rows, so the stored table is scanned once and, when the
-aggregate is small, never shuffled (adaptive execution broadcasts it after measuring it).
+Plan shape: closed and NULL-flag rows never change, so they pass straight from the scan to
+the output.  Only current rows meet the batch, and only through the batch's per-key aggregate
+in one left join that marks touched rows; when the aggregate is small adaptive execution
+broadcasts it after measuring it, and the stored table is never shuffled.
 """
 
 from __future__ import annotations
@@ -161,12 +162,15 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
 
     types = {f.name: f.dataType for f in dim.schema.fields}
     hits = first_eff.select(*key, F.col(EFF).alias("_hit_eff"))
-    marked = dim.join(hits, on=key, how="left")
-    expire = F.col("_hit_eff").isNotNull() & is_true(cols.current)
-    untouched = marked.where(~expire)
-    if not keep_untouched:
-        untouched = untouched.where(F.col(cols.current).eqNullSafe(F.lit(False)))
-    untouched = untouched.select(*columns)
+    # Only current rows can change: closed history and NULL-flag rows bypass the join, so
+    # the join (and any shuffle it needs) sees one row per key, not the whole history.
+    settled = dim.where(~is_true(cols.current))
+    marked = dim.where(is_true(cols.current)).join(hits, on=key, how="left")
+    expire = F.col("_hit_eff").isNotNull()
+    if keep_untouched:
+        untouched = settled.unionByName(marked.where(~expire).select(*columns))
+    else:
+        untouched = settled.where(F.col(cols.current).eqNullSafe(F.lit(False)))
 
     expired = (marked.where(expire)
                .withColumn(cols.end, F.col("_hit_eff").cast(types[cols.end]))
@@ -202,6 +206,7 @@ def apply_type2_changes(dim: DataFrame, changes: DataFrame,
     key = list(cols.key)
     expired_keys = (changes.where(F.col("op") == "expire").select(*key).distinct()
                     .withColumn("_exp", F.lit(True)))
-    marked = dim.join(expired_keys, on=key, how="left")
-    kept = marked.where(~(F.coalesce(F.col("_exp"), F.lit(False)) & is_true(cols.current)))
-    return kept.select(*dim.columns).unionByName(changes.select(*dim.columns))
+    settled = dim.where(~is_true(cols.current))
+    marked = dim.where(is_true(cols.current)).join(expired_keys, on=key, how="left")
+    kept = settled.unionByName(marked.where(F.col("_exp").isNull()).select(*dim.columns))
+    return kept.unionByName(changes.select(*dim.columns))
