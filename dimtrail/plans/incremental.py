@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimtrail.operators.type2 import type2_merge
+from dimtrail.operators.type2 import type2_parts
 from dimtrail.operators.type3 import type3_merge
 from dimtrail.operators.type4 import type4_parts
 from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog
@@ -38,8 +38,60 @@ def feed_loads(feed: DataFrame, load_col: str = "load_date") -> list[dt.date]:
     return sorted(r[0] for r in feed.select(load_col).distinct().collect())
 
 
-def type2_table(spark: SparkSession, location: str) -> TableLog:
-    return TableLog(spark, location, TYPE2_SCHEMA)
+class Type2Store:
+    """A Type 2 table kept as two logs under one location.
+
+    ``settled`` holds rows that never change again (closed versions and rows with a NULL
+    current flag) and only grows by appends; ``current`` holds the open versions and is
+    replaced per commit.  A load therefore rewrites one row per key, not the whole history,
+    and appends the versions it closes.  The table is the union of both.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location.rstrip("/")
+        self.settled = TableLog(spark, f"{self.location}/settled", TYPE2_SCHEMA)
+        self.current = TableLog(spark, f"{self.location}/current", TYPE2_SCHEMA)
+
+    def exists(self) -> bool:
+        return self.current.exists()
+
+    def tags(self) -> set[str]:
+        """Loads whose commit completed (the current rows are committed last)."""
+        return self.current.tags()
+
+    def read(self) -> DataFrame:
+        return self.settled.read().unionByName(self.current.read())
+
+    def stage(self, df: DataFrame) -> str:
+        return self.current.stage(df)
+
+    def create(self, initial: DataFrame, tag: str = "initial") -> None:
+        if self.exists():
+            return
+        is_cur = F.col("Is_current").eqNullSafe(True)
+        if tag not in self.settled.tags():
+            self.settled.replace(initial.where(~is_cur), tag)
+        self.current.replace(initial.where(is_cur), tag)
+
+    def commit_merge(self, batch: DataFrame, tags: tuple[str, ...], **merge_options) -> None:
+        """Merge ``batch`` into the current rows; append what closes, replace what stays open.
+
+        Both outputs are staged from one snapshot of the current rows before either commit;
+        the settled append is committed first and skipped on a rerun that finds its tags.
+        """
+        parts = type2_parts(self.current.read(), batch, **merge_options)
+        is_cur = F.col("Is_current").eqNullSafe(True)
+        versions = parts.all_versions()
+        closing = parts.expired.unionByName(versions.where(~is_cur))
+        staying = parts.untouched.unionByName(versions.where(is_cur))
+        cur_path = self.current.stage(staying)
+        if not set(tags) <= self.settled.tags():
+            self.settled.commit(APPEND, [self.settled.stage(closing)], tags=tags)
+        self.current.commit(REPLACE, [cur_path], tags=tags)
+
+
+def type2_table(spark: SparkSession, location: str) -> Type2Store:
+    return Type2Store(spark, location)
 
 
 def type3_table(spark: SparkSession, location: str) -> TableLog:
@@ -52,28 +104,30 @@ def type4_tables(spark: SparkSession, current_location: str, history_location: s
             TableLog(spark, history_location, TYPE4_HISTORY_SCHEMA))
 
 
-def create_table(table: TableLog, initial: DataFrame, tag: str = "initial") -> None:
+def create_table(table: TableLog | Type2Store, initial: DataFrame, tag: str = "initial"
+                 ) -> None:
     """Commit ``initial`` as the table's first version unless the table already exists."""
-    if not table.exists():
+    if isinstance(table, Type2Store):
+        table.create(initial, tag)
+    elif not table.exists():
         table.replace(initial, tag)
 
 
 # ---------------------------------------------------------------- Type 2
 
 
-def merge_load_type2(table: TableLog, feed: DataFrame, load_date: dt.date,
+def merge_load_type2(table: Type2Store, feed: DataFrame, load_date: dt.date,
                      effective_date: dt.date | None = None) -> bool:
     """Apply one load to the Type 2 table and commit it; False when already committed."""
     tag = load_tag(load_date)
     if tag in table.tags():
         return False
-    dim = table.read()
     batch = feed_batch(feed, TYPE2_SCHEMA, ATTRIBUTES, ("Customer_id",), load_date=load_date)
-    table.replace(type2_merge(dim, batch, effective_date or load_date), tag)
+    table.commit_merge(batch, (tag,), effective_date=effective_date or load_date)
     return True
 
 
-def merge_loads_type2(table: TableLog, feed: DataFrame, loads: list[dt.date]) -> None:
+def merge_loads_type2(table: Type2Store, feed: DataFrame, loads: list[dt.date]) -> None:
     """Apply consecutive loads in order as one commit that records every load's tag.
 
     The loads are applied with the set-based replay (each row takes effect on its load
@@ -84,12 +138,11 @@ def merge_loads_type2(table: TableLog, feed: DataFrame, loads: list[dt.date]) ->
     rows = feed.where((F.col("load_date") >= F.lit(first)) & (F.col("load_date") <= F.lit(last)))
     batch = feed_batch(rows, TYPE2_SCHEMA, ATTRIBUTES, ("Customer_id",),
                        order_by=("load_date", "seq"))
-    nxt = type2_merge(table.read(), batch, order_by=("load_date", "seq"),
-                      effective_col="load_date")
-    table.replace(nxt, tags=tuple(load_tag(d) for d in loads))
+    table.commit_merge(batch, tuple(load_tag(d) for d in loads), order_by=("load_date", "seq"),
+                       effective_col="load_date")
 
 
-def apply_loads_type2(table: TableLog, feed: DataFrame, loads: Iterable[dt.date] | None = None,
+def apply_loads_type2(table: Type2Store, feed: DataFrame, loads: Iterable[dt.date] | None = None,
                       stop_after: dt.date | None = None, loads_per_commit: int = 1
                       ) -> list[dt.date]:
     """Apply loads in load-date order and commit them; returns the loads applied now.
@@ -120,7 +173,7 @@ def apply_loads_type2(table: TableLog, feed: DataFrame, loads: Iterable[dt.date]
     return applied
 
 
-def replace_with_merge(table: TableLog, feed: DataFrame, load_date: dt.date,
+def replace_with_merge(table: Type2Store, feed: DataFrame, load_date: dt.date,
                        effective_date: dt.date | None = None) -> DataFrame:
     """Merge one load into the Type 2 table it reads, replace it safely and re-read it.
 

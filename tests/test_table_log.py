@@ -41,13 +41,32 @@ def expected_type2():
 
 
 def test_replace_of_the_table_being_read(spark, work_dir):
-    table = TableLog(spark, f"{work_dir}/t", TYPE2_SCHEMA)
-    table.replace(spark.createDataFrame(STORED, TYPE2_SCHEMA), "initial")
+    table = inc.type2_table(spark, f"{work_dir}/t")
+    inc.create_table(table, spark.createDataFrame(STORED, TYPE2_SCHEMA))
     f = feed(spark, FEED_ROWS)
     out = inc.replace_with_merge(table, f, D1)
     assert out.count() == 4
     assert inc.replace_with_merge(table, f, D1).count() == 4  # rerun is a no-op
-    assert len(table.commits()) == 2
+    assert len(table.current.commits()) == 2
+    # Closed rows are appended, never rewritten: the settled part only grew.
+    assert [c.mode for c in table.settled.commits()] == ["replace", "append"]
+
+
+def test_rerun_after_settled_append_does_not_repeat_it(spark, work_dir):
+    table = inc.type2_table(spark, f"{work_dir}/t")
+    inc.create_table(table, spark.createDataFrame(STORED, TYPE2_SCHEMA))
+    f = feed(spark, FEED_ROWS)
+    from dimtrail.sinks.table_log import APPEND
+    from dimtrail.sources.feed import feed_batch
+    from dimtrail.operators.type2 import type2_parts
+    # A first attempt appended the closed rows and stopped before replacing current rows.
+    b = feed_batch(f, TYPE2_SCHEMA, ("Name", "Address"), ("Customer_id",), load_date=D1)
+    p = type2_parts(table.current.read(), b, D1)
+    closing = p.expired.unionByName(p.all_versions().where("NOT Is_current"))
+    table.settled.commit(APPEND, [table.settled.stage(closing)], tags=(inc.load_tag(D1),))
+    assert inc.merge_load_type2(table, f, D1)
+    assert len(table.settled.commits()) == 2
+    assert table.read().count() == 4
 
 
 def test_uncommitted_output_is_invisible_and_restart_finishes(spark, work_dir):
