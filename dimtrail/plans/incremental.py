@@ -184,6 +184,27 @@ def replace_with_merge(table: Type2Store, feed: DataFrame, load_date: dt.date,
     return table.read()
 
 
+def csv_drop_into_type2(table: Type2Store, quarantine: TableLog, lines: DataFrame,
+                        load_date: dt.date, effective_date: dt.date | None = None) -> bool:
+    """Parse one day's dropped CSV lines, quarantine the malformed ones, merge the rest.
+
+    The records apply in (file, line) order as one Type 2 batch.  Rejected lines are appended
+    to ``quarantine`` (schema ``file_name, line_no, line, reason``) under the same tag as the
+    merge, before the table commit, so a rerun neither loses nor repeats them.
+    """
+    from dimtrail.sources.csv_lines import parse_csv_lines
+    tag = f"csv:{load_date.isoformat()}"
+    if tag in table.tags():
+        return False
+    day = lines.where(F.col("load_date") == F.lit(load_date))
+    records, rejects = parse_csv_lines(day)
+    if tag not in quarantine.tags():
+        quarantine.append(rejects, tag)
+    table.commit_merge(records, (tag,), effective_date=effective_date or load_date,
+                       order_by=("file_name", "line_no"))
+    return True
+
+
 # ---------------------------------------------------------------- Type 3
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from dimtrail.operators.type2 import type2_merge
 from dimtrail.plans import incremental as inc
@@ -90,6 +91,29 @@ def test_several_loads_per_commit_match_single_loads(spark, work_dir):
     assert_same_rows(table.read().collect(), expected_type2(), "grouped commits")
 
 
+def test_csv_drop_job_quarantines_and_merges(spark, work_dir):
+    from pyspark.sql.types import StringType, StructField, StructType
+    table = inc.type2_table(spark, f"{work_dir}/t")
+    inc.create_table(table, spark.createDataFrame(STORED, TYPE2_SCHEMA))
+    q_schema = StructType([StructField("file_name", StringType()),
+                           StructField("line_no", LongType()),
+                           StructField("line", StringType()), StructField("reason", StringType())])
+    quarantine = TableLog(spark, f"{work_dir}/q", q_schema)
+    lines = spark.createDataFrame(
+        [("d/a.csv", D1, 1, "CustomerID,Name,Address"), ("d/a.csv", D1, 2, '1,"A, Jr",x'),
+         ("d/a.csv", D1, 3, "1,B,y"), ("d/a.csv", D1, 4, '2,"open'), ("d/b.csv", D1, 1, "h"),
+         ("d/b.csv", D1, 2, "7,C")], "file_name string, load_date date, line_no bigint, line string")
+    assert inc.csv_drop_into_type2(table, quarantine, lines, D1)
+    assert not inc.csv_drop_into_type2(table, quarantine, lines, D1)
+    assert_same_rows(quarantine.read().collect(),
+                     [("d/a.csv", 4, '2,"open', "open_quote"), ("d/b.csv", 2, "7,C", "field_count")],
+                     "quarantine")
+    assert_same_rows(table.read().collect(),
+                     [(1, "a0", "x0", dt.date(2020, 1, 1), D1, False), (1, "A, Jr", "x", D1, D1, False),
+                      (1, "B", "y", D1, None, True), (5, "e0", "w0", dt.date(2020, 1, 1), None, True)],
+                     "table")
+
+
 def test_publish_after_failed_attempt_writes_history_once(spark, work_dir):
     cur, hist = inc.type4_tables(spark, f"{work_dir}/c", f"{work_dir}/h")
     inc.create_table(cur, spark.createDataFrame([(1, "a0", "x0")], TYPE4_CURRENT_SCHEMA))
