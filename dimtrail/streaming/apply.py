@@ -66,8 +66,11 @@ class FeedApplier:
             new = self.ledger.spark.read.schema(LEDGER_SCHEMA).parquet(*recorded[0].paths)
         else:
             rows = _ledger_rows(batch)
-            applied = self.ledger.read().select("seq")
-            fresh = rows.join(applied, on="seq", how="left_anti")
+            # The ledger only ever meets this micro-batch's ids: a semi join the small side
+            # can be broadcast into, so the ledger is scanned (one column) but not shuffled.
+            seen = self.ledger.read().select("seq").join(rows.select("seq"), on="seq",
+                                                         how="left_semi")
+            fresh = rows.join(seen, on="seq", how="left_anti")
             path = self.ledger.stage(fresh)
             self.ledger.commit(APPEND, [path], tag)
             new = self.ledger.spark.read.schema(LEDGER_SCHEMA).parquet(path)
