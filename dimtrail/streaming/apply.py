@@ -94,7 +94,8 @@ class Type2StreamApplier(FeedApplier):
         s = self._step(batch, batch_id)
         current = self.table.read() if self.table.exists() else self.base
         rebuilt = type2_parts(self.base.join(s.affected, on=KEY, how="left_semi"), s.deliveries,
-                              order_by=FEED_ORDER, effective_col="load_date").table()
+                              order_by=FEED_ORDER, effective_col="load_date",
+                              strict=False).table()
         nxt = current.join(s.affected, on=KEY, how="left_anti").unionByName(rebuilt)
         self.table.replace(nxt, s.tag)
 
