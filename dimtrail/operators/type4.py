@@ -36,13 +36,27 @@ class Type4Parts:
     untouched: DataFrame   # stored current rows the batch does not name
     archived: DataFrame    # stored current rows of batch keys, as history rows
     superseded: DataFrame  # batch rows replaced within the batch, as history rows
-    updated: DataFrame     # last batch row of keys that were stored
-    inserted: DataFrame    # last batch row of new keys, and NULL-key rows
+    last: DataFrame        # each batch key's last row
+    unkeyed: DataFrame     # NULL-key batch rows, each its own row
+    touched_keys: DataFrame  # batch keys that were stored
     columns: list[str]
+    key: list[str]
     modified: str
 
+    @property
+    def updated(self) -> DataFrame:
+        """Last batch rows of keys that were stored."""
+        return self.last.join(self.touched_keys, on=self.key, how="left_semi")
+
+    @property
+    def inserted(self) -> DataFrame:
+        """Last batch rows of new keys, and NULL-key rows."""
+        return (self.last.join(self.touched_keys, on=self.key, how="left_anti")
+                .unionByName(self.unkeyed))
+
     def current(self) -> DataFrame:
-        return self.untouched.unionByName(self.updated).unionByName(self.inserted)
+        """The next current table (no need to tell updates from inserts here)."""
+        return self.untouched.unionByName(self.last).unionByName(self.unkeyed)
 
     def history(self) -> DataFrame:
         return self.archived.unionByName(self.superseded)
@@ -90,10 +104,9 @@ def type4_parts(current: DataFrame, batch: DataFrame, effective_date: dt.date |
 
     touched_keys = marked.where(hit).select(*key)
     last = last.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
-    updated = last.join(touched_keys, on=key, how="left_semi")
-    inserted = last.join(touched_keys, on=key, how="left_anti").unionByName(
-        b.where(any_null(key)).select(*[F.col(c).cast(types[c]).alias(c) for c in columns]))
-    return Type4Parts(untouched, archived, superseded, updated, inserted, columns, cols.modified)
+    unkeyed = b.where(any_null(key)).select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
+    return Type4Parts(untouched, archived, superseded, last, unkeyed, touched_keys, columns, key,
+                      cols.modified)
 
 
 def type4_merge(current: DataFrame, batch: DataFrame, effective_date=None, **kw
