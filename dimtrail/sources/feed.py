@@ -70,15 +70,19 @@ def conform_batch(batch: DataFrame, target: StructType,
 def feed_batch(feed: DataFrame, target: StructType, attributes: Sequence[str],
                key: Sequence[str], order_by: Sequence[str] = (DELIVERY_ID,),
                load_date: dt.date | str | None = None,
-               keep: Sequence[str] = ()) -> DataFrame:
+               keep: Sequence[str] = (), delivery_id: str = DELIVERY_ID) -> DataFrame:
     """Deliveries (deduplicated) of the feed, optionally one load, conformed to ``target``.
 
     Output columns: ``order_by`` columns, any ``keep`` columns, then key and attribute columns
     with the target's names and types.
     """
     rows = feed if load_date is None else load_batch(feed, load_date)
-    rows = dedupe_deliveries(rows)
     wanted = [*key, *attributes]
     sub = StructType([f for f in target.fields if f.name in wanted])
     extra = [c for c in keep if c not in order_by]
-    return conform_batch(rows, sub, FEED_KEY_MAP, keep=[*order_by, *extra], required=wanted)
+    if delivery_id not in order_by and delivery_id not in extra:
+        extra.append(delivery_id)
+    # Project first, then deduplicate: copies share ``seq``, so the projected rows still hold
+    # one row per delivery, and the scan reads only the columns the merge needs.
+    conformed = conform_batch(rows, sub, FEED_KEY_MAP, keep=[*order_by, *extra], required=wanted)
+    return dedupe_deliveries(conformed)
