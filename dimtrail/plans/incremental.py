@@ -142,6 +142,30 @@ def merge_loads_type2(table: Type2Store, feed: DataFrame, loads: list[dt.date])
                        effective_col="load_date")
 
 
+def _pending_loads(done: set[str], loads: list[dt.date], stop_after: dt.date | None
+                   ) -> list[dt.date]:
+    committed = [d for d in loads if load_tag(d) in done]
+    pending = [d for d in loads if load_tag(d) not in done]
+    if committed and pending and min(pending) < max(committed):
+        raise RuntimeError(f"load {min(pending)} is older than committed load {max(committed)}")
+    if stop_after is not None:
+        pending = [d for d in pending if d <= stop_after]
+    return pending
+
+
+def _in_groups(pending: list[dt.date], loads_per_commit: int):
+    step = max(1, loads_per_commit)
+    for i in range(0, len(pending), step):
+        yield pending[i:i + step]
+
+
+def _loads_batch(feed: DataFrame, loads: list[dt.date]) -> DataFrame:
+    rows = feed.where((F.col("load_date") >= F.lit(min(loads)))
+                      & (F.col("load_date") <= F.lit(max(loads))))
+    return feed_batch(rows, TYPE2_SCHEMA, ATTRIBUTES, ("Customer_id",),
+                      order_by=("load_date", "seq"))
+
+
 def apply_loads_type2(table: Type2Store, feed: DataFrame, loads: Iterable[dt.date] | None = None,
                       stop_after: dt.date | None = None, loads_per_commit: int = 1
                       ) -> list[dt.date]:
@@ -154,23 +178,13 @@ def apply_loads_type2(table: Type2Store, feed: DataFrame, loads: Iterable[dt.dat
     after committing that load; a commit never extends past it.
     """
     loads = sorted(loads) if loads is not None else feed_loads(feed)
-    done = table.tags()
-    committed = [d for d in loads if load_tag(d) in done]
-    pending = [d for d in loads if load_tag(d) not in done]
-    if committed and pending and min(pending) < max(committed):
-        raise RuntimeError(f"load {min(pending)} is older than committed load {max(committed)}")
-    if stop_after is not None:
-        pending = [d for d in pending if d <= stop_after]
-    applied = []
-    step = max(1, loads_per_commit)
-    for i in range(0, len(pending), step):
-        group = pending[i:i + step]
+    pending = _pending_loads(table.tags(), loads, stop_after)
+    for group in _in_groups(pending, loads_per_commit):
         if len(group) == 1:
             merge_load_type2(table, feed, group[0])
         else:
             merge_loads_type2(table, feed, group)
-        applied.extend(group)
-    return applied
+    return pending
 
 
 def replace_with_merge(table: Type2Store, feed: DataFrame, load_date: dt.date,
@@ -218,6 +232,18 @@ def merge_load_type3(table: TableLog, feed: DataFrame, load_date: dt.date) -> bo
     return True
 
 
+def apply_loads_type3(table: TableLog, feed: DataFrame, loads: Iterable[dt.date] | None = None,
+                      stop_after: dt.date | None = None, loads_per_commit: int = 1
+                      ) -> list[dt.date]:
+    """Apply loads to a Type 3 table in order, committing each load (or group of loads)."""
+    loads = sorted(loads) if loads is not None else feed_loads(feed)
+    pending = _pending_loads(table.tags(), loads, stop_after)
+    for group in _in_groups(pending, loads_per_commit):
+        nxt = type3_merge(table.read(), _loads_batch(feed, group), order_by=("load_date", "seq"))
+        table.replace(nxt, tags=tuple(load_tag(d) for d in group))
+    return pending
+
+
 # ---------------------------------------------------------------- Type 4
 
 
@@ -243,6 +269,24 @@ def publish_load_type4(current: TableLog, history: TableLog, feed: DataFrame,
     return True
 
 
+def apply_loads_type4(current: TableLog, history: TableLog, feed: DataFrame,
+                      loads: Iterable[dt.date] | None = None, stop_after: dt.date | None = None,
+                      loads_per_commit: int = 1) -> list[dt.date]:
+    """Apply loads to the Type 4 tables in order: per load (or group of loads) append the
+    archived rows to history, then replace the current table, both from one snapshot."""
+    loads = sorted(loads) if loads is not None else feed_loads(feed)
+    pending = _pending_loads(current.tags(), loads, stop_after)
+    for group in _in_groups(pending, loads_per_commit):
+        tags = tuple(load_tag(d) for d in group)
+        parts = type4_parts(current.read(), _loads_batch(feed, group),
+                            order_by=("load_date", "seq"), effective_col="load_date")
+        cur_path = current.stage(parts.current())
+        if not set(tags) <= history.tags():
+            history.commit(APPEND, [history.stage(parts.history())], tags=tags)
+        current.commit(REPLACE, [cur_path], tags=tags)
+    return pending
+
+
 def append_load_history(current: TableLog, history: TableLog, feed: DataFrame,
                         load_date: dt.date, effective_date: dt.date | None = None) -> DataFrame:
     """Append one load's archived rows to history (never rewriting it); return the history."""

@@ -114,6 +114,32 @@ def test_csv_drop_job_quarantines_and_merges(spark, work_dir):
                      "table")
 
 
+def test_type3_and_type4_load_jobs_match_backfills(spark, work_dir):
+    from dimtrail.operators.type3 import type3_merge
+    from dimtrail.operators.type4 import type4_parts
+    from dimtrail.sources.feed import feed_batch
+    from dimtrail.sources.tables import TYPE3_SCHEMA
+    f = feed(spark, FEED_ROWS)
+    all_rows = feed_batch(f, TYPE2_SCHEMA, ("Name", "Address"), ("Customer_id",),
+                          order_by=("load_date", "seq"))
+    stored3 = spark.createDataFrame([(1, "a0", "x0", None), (7, "g", "h", "i")], TYPE3_SCHEMA)
+    t3 = inc.type3_table(spark, f"{work_dir}/t3")
+    inc.create_table(t3, stored3)
+    assert inc.apply_loads_type3(t3, f, stop_after=D2) == [D1, D2]
+    assert inc.apply_loads_type3(t3, f, loads_per_commit=5) == [D3]
+    assert_same_rows(t3.read().collect(),
+                     type3_merge(stored3, all_rows, order_by=("load_date", "seq")).collect(), "t3")
+    stored4 = spark.createDataFrame([(1, "a0", "x0"), (5, "e0", "w0")], TYPE4_CURRENT_SCHEMA)
+    cur, hist = inc.type4_tables(spark, f"{work_dir}/c4", f"{work_dir}/h4")
+    inc.create_table(cur, stored4)
+    inc.create_table(hist, spark.createDataFrame([], TYPE4_HISTORY_SCHEMA))
+    assert inc.apply_loads_type4(cur, hist, f) == [D1, D2, D3]
+    p = type4_parts(stored4, all_rows, order_by=("load_date", "seq"), effective_col="load_date")
+    assert_same_rows(cur.read().collect(), p.current().collect(), "t4 current")
+    assert_same_rows(hist.read().collect(), p.history().collect(), "t4 history")
+    assert [c.mode for c in hist.commits()] == ["replace", "append", "append", "append"]
+
+
 def test_publish_after_failed_attempt_writes_history_once(spark, work_dir):
     cur, hist = inc.type4_tables(spark, f"{work_dir}/c", f"{work_dir}/h")
     inc.create_table(cur, spark.createDataFrame([(1, "a0", "x0")], TYPE4_CURRENT_SCHEMA))
