@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
 from dimtrail.functions.columns import (all_not_null, any_null, check_unique, date_literal,
-                                        fail_when, is_true, pick, resolve, same_values)
+                                        is_true, pick, resolve, same_values)
 from dimtrail.operators.timeline import END, EFF, version_ends, with_previous
 
 SEVERAL_CURRENT = "batch touches a key with several current rows"

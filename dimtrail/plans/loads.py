@@ -20,8 +20,7 @@ from dimtrail.operators.type3 import type3_parts
 from dimtrail.operators.type4 import type4_parts
 from dimtrail.sources.feed import (FEED_KEY_MAP, conform_batch, dedupe_deliveries, feed_batch,
                                    load_batch)
-from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
-                                     CustomerTables)
+from dimtrail.sources.tables import TYPE2_SCHEMA, TYPE4_CURRENT_SCHEMA, CustomerTables
 
 LOAD_DATE = dt.date(2024, 2, 1)
 TYPE2_ATTRIBUTES = ("Name", "Address")

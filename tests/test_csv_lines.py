@@ -5,11 +5,10 @@ import os
 
 import duckdb
 import pyarrow.parquet as pq
-import pytest
 
 from dimtrail.plans import inspect
 from dimtrail.sources.csv_lines import parse_csv_lines
-from tests.compare import assert_same_rows, duck_rows, sql_file
+from tests.compare import assert_same_rows, sql_file
 
 INT64_MIN, INT64_MAX = -(1 << 63), (1 << 63) - 1
 

@@ -1,8 +1,6 @@
 """Approximate profiles checked against exact answers within their stated bounds, and the
 Type 4 to Type 2 rebuild checked by a round trip."""
 
-import pytest
-
 from dimtrail.operators.convert import type2_to_type4
 from dimtrail.plans import inspect
 from dimtrail.sources.tables import CustomerTables

@@ -5,11 +5,8 @@ All inputs are small tables built here; locations live below the session's check
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from dimtrail.operators.type2 import type2_merge
 from dimtrail.plans import incremental as inc
 from dimtrail.sinks.table_log import TableLog
 from dimtrail.sources.tables import (FEED_SCHEMA, TYPE2_SCHEMA, TYPE4_CURRENT_SCHEMA,
