@@ -147,6 +147,39 @@ def test_type2_replay_equals_load_by_load(spark, stored, feed):
     assert_same_rows(got.collect(), expected, "replay")
 
 
+@FAST
+@given(stored=keyed_tables(3), feed=loads)
+def test_type3_replay_equals_load_by_load(spark, stored, feed):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * i) for i in range(4)]
+    rows = [(i + 1, days[d], k, n, a) for i, (d, k, n, a) in enumerate(feed)]
+    expected = stored
+    for d in days:
+        for r in [r for r in rows if r[1] == d]:
+            expected = type3_apply_one(expected, r[2:])
+    schema = "seq bigint, load_date date, Customer_id bigint, Name string, Address string"
+    f = spark.createDataFrame(rows, schema)
+    got = type3_merge(spark.createDataFrame(stored, TYPE3_SCHEMA), f,
+                      order_by=("load_date", "seq"))
+    assert_same_rows(got.collect(), expected, "type3 replay")
+
+
+@FAST
+@given(stored=keyed_tables(2), feed=loads)
+def test_type4_replay_equals_load_by_load(spark, stored, feed):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * i) for i in range(4)]
+    rows = [(i + 1, days[d], k, n, a) for i, (d, k, n, a) in enumerate(feed)]
+    cur, hist = stored, []
+    for d in days:
+        for r in [r for r in rows if r[1] == d]:
+            cur, hist = type4_apply_one(cur, hist, r[2:], d)
+    schema = "seq bigint, load_date date, Customer_id bigint, Name string, Address string"
+    f = spark.createDataFrame(rows, schema)
+    got_cur, got_hist = type4_merge(spark.createDataFrame(stored, TYPE4_CURRENT_SCHEMA), f,
+                                    order_by=("load_date", "seq"), effective_col="load_date")
+    assert_same_rows(got_cur.collect(), cur, "type4 replay current")
+    assert_same_rows(got_hist.collect(), hist, "type4 replay history")
+
+
 # ------------------------------------------------------------------ edge cases
 
 
