@@ -82,22 +82,50 @@ class FeedApplier:
 
 
 class Type2StreamApplier(FeedApplier):
-    """Keeps a Type 2 table equal to applying every delivery seen so far in order."""
+    """Keeps a Type 2 table equal to applying every delivery seen so far in order.
 
-    def __init__(self, base: DataFrame, table: TableLog, ledger: TableLog):
+    The table is a ``Type2Store``: rows that can no longer change are appended, current rows
+    are replaced.  When every new delivery of a key comes after the key's deliveries applied
+    before (the usual case), the micro-batch is an ordinary merge of its new deliveries into
+    the current rows.  When some arrive late, the touched keys are rebuilt from the base
+    table and all their applied deliveries, and both parts are rewritten for those keys.
+    """
+
+    def __init__(self, base: DataFrame, table, ledger: TableLog):
         super().__init__(ledger)
         self.base, self.table = base, table
 
+    def _late_keys(self, s: _Step) -> DataFrame:
+        order = F.struct("load_date", "seq")
+        new_b = _as_batch(s.new).where(F.col(KEY).isNotNull())
+        earlier = (s.deliveries.where(F.col(KEY).isNotNull())
+                   .join(new_b.select("seq"), on="seq", how="left_anti")
+                   .groupBy(KEY).agg(F.max(order).alias("_old")))
+        first_new = new_b.groupBy(KEY).agg(F.min(order).alias("_new"))
+        return first_new.join(earlier, on=KEY).where(F.col("_new") < F.col("_old")).select(KEY)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if f"batch:{batch_id}" in self.table.tags():
+        tag = f"batch:{batch_id}"
+        self.table.create(self.base)
+        if tag in self.table.tags():
             return
         s = self._step(batch, batch_id)
-        current = self.table.read() if self.table.exists() else self.base
+        if self._late_keys(s).isEmpty():
+            self.table.commit_merge(_as_batch(s.new), (tag,), order_by=FEED_ORDER,
+                                    effective_col="load_date", strict=False)
+            return
         rebuilt = type2_parts(self.base.join(s.affected, on=KEY, how="left_semi"), s.deliveries,
                               order_by=FEED_ORDER, effective_col="load_date",
                               strict=False).table()
-        nxt = current.join(s.affected, on=KEY, how="left_anti").unionByName(rebuilt)
-        self.table.replace(nxt, s.tag)
+        is_cur = F.col("Is_current").eqNullSafe(True)
+        cur_path = self.table.current.stage(
+            self.table.current.read().join(s.affected, on=KEY, how="left_anti")
+            .unionByName(rebuilt.where(is_cur)))
+        if tag not in self.table.settled.tags():
+            settled = (self.table.settled.read().join(s.affected, on=KEY, how="left_anti")
+                       .unionByName(rebuilt.where(~is_cur)))
+            self.table.settled.commit(REPLACE, [self.table.settled.stage(settled)], tag)
+        self.table.current.commit(REPLACE, [cur_path], tag)
 
 
 class Type3StreamApplier(FeedApplier):

@@ -159,8 +159,21 @@ def _land(spark, rows, landing):
         .coalesce(1).write.mode("append").parquet(landing)
 
 
+def test_type2_stream_in_order_appends_closed_rows(spark, work_dir):
+    table = inc.type2_table(spark, f"{work_dir}/t")
+    ledger = TableLog(spark, f"{work_dir}/ledger", LEDGER_SCHEMA)
+    applier = Type2StreamApplier(spark.createDataFrame(STORED, TYPE2_SCHEMA), table, ledger)
+    landing = f"{work_dir}/landing"
+    for drop in (FEED_ROWS[:2], FEED_ROWS[2:5], FEED_ROWS[5:]):
+        _land(spark, drop, landing)
+        run_stream(spark, feed_stream(spark, landing), applier,
+                   f"{work_dir}/ckpt").awaitTermination()
+    assert_same_rows(table.read().collect(), expected_type2(), "stream in order")
+    assert [c.mode for c in table.settled.commits()] == ["replace", "append", "append", "append"]
+
+
 def test_type2_stream_out_of_order_and_repeated(spark, work_dir):
-    table = TableLog(spark, f"{work_dir}/t", TYPE2_SCHEMA)
+    table = inc.type2_table(spark, f"{work_dir}/t")
     ledger = TableLog(spark, f"{work_dir}/ledger", LEDGER_SCHEMA)
     applier = Type2StreamApplier(spark.createDataFrame(STORED, TYPE2_SCHEMA), table, ledger)
     landing = f"{work_dir}/landing"
