@@ -111,3 +111,17 @@ def test_csv_drop_merge_matches_sql(spark, sf01):
     sql = sql_file("type2_after_csv_drop")
     expected = [tuple(r) for r in con.execute(sql).fetchall()]
     assert_same_rows(inspect.type2_after_csv_drop(spark, sf01).collect(), expected, "csv load")
+
+
+def test_read_csv_files_with_declared_schema(spark, work_dir):
+    from dimtrail.sources.csv_lines import read_csv_files
+    path = f"{work_dir}/drop.csv"
+    # Made-up rows for the test.
+    with open(path, "w") as f:
+        f.write('CustomerID,Name,Address\n1,Ann,"1 Main St, Apt 2"\n2,"Bo ""B""",\nx,Cy,Z\n')
+    rows = read_csv_files(spark, path).select("CustomerID", "Name", "Address",
+                                              "_corrupt_record").collect()
+    got = sorted((tuple(r) for r in rows), key=lambda r: str(r))
+    assert (1, "Ann", "1 Main St, Apt 2", None) in got
+    assert (2, 'Bo "B"', None, None) in got
+    assert any(r[3] is not None and r[3].startswith("x,") for r in got)
