@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the merge plans: adaptive execution picks broadcast versus
 # shuffle joins from measured sizes and splits skewed join partitions of hot keys.
@@ -34,10 +36,21 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs stage results and keep their commit logs below it, so it must be a location every
-    executor can reach (HDFS, object store, shared mount).  It is read from the session and
-    never invented here.
+    executor can reach (HDFS, object store, shared mount).  It is read from the session.  Only
+    a session that runs in one process, where every folder is shared, gets a new one if unset.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not sc._jsc.sc().isLocal():
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        d = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` read back from the shared folder: computed once, lineage cut."""
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint()
