@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimtrail.llm.joins import measured
 from dimtrail.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICES = 1024               # parts of the hash range in which a source's cut-off is looked up
-BROADCAST_SOURCES = 100_000  # sources up to which the plan is sent to every executor
+SLICES = 1024   # parts of the hash range in which a source's cut-off is looked up
 
 
 def word_count(text: str = "text") -> Column:
@@ -97,8 +97,7 @@ def mixed_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def _with_copies(docs: DataFrame, plan: DataFrame, source: str) -> DataFrame:
     """Join the plan and count each document's copies; ``docs`` has a column ``position``."""
-    plan = checkpointed(plan.withColumnRenamed("source", "of"))
-    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+    plan = measured(plan.withColumnRenamed("source", "of"))
     more = (F.col("position") < F.col("cutoff")).cast("long")
     return (docs.join(plan, docs[source].eqNullSafe(plan["of"]))
             .withColumn("n_copies", F.col("copies") + more))
