@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1 << 14
 WINDOW = 5
+PRIOR = 10.0
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,16 +83,16 @@ def bucket_weights(texts: DataFrame, text: str, trusted: Column, buckets: int =
     """Log ratio of each bucket's share in trusted texts to its share in all texts.
 
     Counts cover every n-gram of every text.  They are added up by bucket before the shuffle;
-    the result has ``buckets`` numbers at any input size.  Buckets start at one half, which
-    keeps unseen ones finite; with no trusted text at all every weight is near zero.
+    the result has ``buckets`` numbers at any input size.  Both shares start from the corpus
+    with a weight of PRIOR n-grams, so that buckets with few trusted n-grams say little; with no
+    trusted text at all every weight is zero.
     """
     counts = (texts.select(trusted.alias("trusted"),
                            F.explode(ngram_buckets(words_of(F.col(text)), buckets)).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("trusted").alias("good")))
     share = F.broadcast(counts.agg(F.sum("n").alias("all_n"), F.sum("good").alias("all_good")))
-    half = 0.5
-    ratio = (F.log((F.col("good") + half) / (F.col("all_good") + half * buckets))
-             - F.log((F.col("n") + half) / (F.col("all_n") + half * buckets)))
+    expected = F.col("n") * F.col("all_good") / F.col("all_n")
+    ratio = F.log((F.col("good") + PRIOR) / (expected + PRIOR))
     known = dict(counts.join(share).select("bucket", ratio).collect())
     return [round(known.get(b, 0.0), 6) for b in range(buckets)]
 
