@@ -106,7 +106,7 @@ def likeness(words: Column, weights: list[float]) -> Column:
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text",
-           least: float = -0.1) -> DataFrame:
+           least: float = -0.15) -> DataFrame:
     """Counts, score and verdict for every document.
 
     ``trusted_ids`` has one column with the ids of trusted documents.  A text fails the fixed
