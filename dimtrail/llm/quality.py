@@ -12,10 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimtrail.llm.joins import measured
+
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 1 << 14
 WINDOW = 5
 PRIOR = 10.0
+IDS_SENT = 1_000_000   # trusted ids up to which they go to the texts instead of both being shuffled
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -115,7 +118,7 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text
     Repeated rows are judged alike; an empty table gives an empty result.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    good = trusted_ids.toDF("good").where("good IS NOT NULL").distinct()
+    good = measured(trusted_ids.toDF("good").where("good IS NOT NULL").distinct(), IDS_SENT)
     marked = rows.join(good, rows["id"] == good["good"], "left")
     weights = bucket_weights(marked, "text", F.col("good").isNotNull())
 
