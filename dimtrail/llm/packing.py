@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,11 +26,11 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 WINDOW = 1 << 21        # tokens that are packed together
-KNOWN_PIECES = 600_000  # text pieces whose ids a Python worker remembers
+KNOWN_PIECES = 1_000_000  # text pieces whose ids a Python worker remembers
 #: Split pattern of byte-level vocabularies of this kind.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-BESIDE_SPACE = re.compile(r"\s | \s|^ | $")
+OTHER_SPACE = re.compile(r"[^\S \n]")
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -50,6 +51,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class _Pieces(dict):
+    """Ids by piece; those of a new piece are worked out when it is first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > KNOWN_PIECES:
+            self.clear()
+        ids = self[piece] = array("I", self.encode(" " + piece)).tobytes()
+        return ids
+
+
 class Tokenizer:
     """Ids of a byte-level BPE vocabulary given as the JSON text of its tokenizer file.
 
@@ -64,24 +79,15 @@ class Tokenizer:
                  for token, i in spec["model"]["vocab"].items() if token not in special}
         self._encode = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
-        self._known: dict[str, bytes] = {}
+        self._known = _Pieces(self._encode)
 
     def ids(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        pieces = LONE_SPACE.split(text) if BESIDE_SPACE.search(text) else text.split(" ")
-        first, known = self._piece(pieces[0]), self._known
-        found = list(map(known.get, pieces[1:]))
-        if None in found:
-            if len(known) > KNOWN_PIECES:
-                known.clear()
-            for i, ids in enumerate(found):
-                if ids is None:
-                    piece = pieces[i + 1]
-                    found[i] = known.get(piece) or known.setdefault(piece, self._piece(" " + piece))
-        return first + b"".join(found)
-
-    def _piece(self, piece: str) -> bytes:
-        return np.array(self._encode(piece), "<u4").tobytes()
+        """The ids as 32-bit numbers."""
+        single = not (text.startswith(" ") or text.endswith(" ") or "  " in text or " \n" in text
+                      or "\n " in text or OTHER_SPACE.search(text))
+        pieces = text.split(" ") if single else LONE_SPACE.split(text)
+        return array("I", self._encode(pieces[0])).tobytes() + b"".join(
+            map(self._known.__getitem__, pieces[1:]))
 
 
 @lru_cache(1)
