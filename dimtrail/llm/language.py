@@ -55,7 +55,7 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
     """Moves of the automaton that accepts every substring of ``codes``.
 
     Row ``state``, column ``code`` holds 2 * next state, plus 1 where the substring ends and a
-    new phrase begins with this code.  State 0 is the empty substring.
+    new phrase begins with this code.  State 0 is the start of a text.
     """
     moves, link, length, last = [{}], [-1], [0], 0
     for c in codes:
@@ -80,10 +80,12 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
                     moves[p][c] = clone
                     p = link[p]
         last = state
-    first = np.zeros(width, np.int32)
+    strange = len(moves)   # after a character that no phrase holds
+    first = np.full(width, 2 * strange, np.int32)
     for c, to in moves[0].items():
         first[c] = 2 * to
-    table = np.tile(first | 1, (len(moves), 1))
+    table = np.tile(first | 1, (strange + 1, 1))
+    table[0] = first
     for state, out in enumerate(moves):
         for c, to in out.items():
             table[state, c] = 2 * to

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 WINDOW = 1 << 21        # tokens that are packed together
-KNOWN_PIECES = 1_000_000  # text pieces whose ids a Python worker remembers
+KNOWN_PIECES = 500_000  # text pieces whose ids a Python worker remembers
 #: Split pattern of byte-level vocabularies of this kind.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -89,6 +89,10 @@ class Tokenizer:
         return array("I", self._encode(pieces[0])).tobytes() + b"".join(
             map(self._known.__getitem__, pieces[1:]))
 
+    def forget(self) -> None:
+        """Free the memory that known pieces take."""
+        self._known.clear()
+
 
 @lru_cache(1)
 def tokenizer(definition: str) -> Tokenizer:
@@ -190,7 +194,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
                        (F.col(prompt) if prompt else F.lit(None).cast("string")).alias("prompt"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(definition.value).ids
+        tokens_of = tokenizer(definition.value)
+        encode = tokens_of.ids
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         tokens: list[int] = []   # by number of the document within the task
         names: list[int | None] = []
@@ -219,6 +224,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
                 if size >= WINDOW:
                     yield from packed(False)
                     window, size = [], 0
+        tokens_of.forget()
         yield from packed(True)
 
     return rows.mapInPandas(pack, PIECES)
