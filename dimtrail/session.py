@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,10 @@ def shared_work_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows of ``df`` read back from the shared folder: computed once, lineage cut."""
-    shared_work_dir(df.sparkSession)
-    return df.checkpoint()
+    """The rows of ``df`` as a table in the shared folder: computed once, lineage cut.
+
+    Unlike a cached result it outlives lost executors, and its files tell the planner its size.
+    """
+    path = f"{shared_work_dir(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
