@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimtrail.llm.batches import bounded_batches
+
 OPEN, ROLE_END, CLOSE = "<|turn|>", "<|text|>", "<|end|>"
 #: Strings that chat formats use to steer a model; texts must not be able to write them.
 CONTROLS = (OPEN, ROLE_END, CLOSE, "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>",
@@ -319,7 +321,7 @@ def formatted_conversations(turns: DataFrame, template: str = TEMPLATE, conv_id:
     must fit is the text it writes.
     """
     compiled(template)
-    rows = (turns.select(F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).alias("turn"),
+    rows = (bounded_batches(turns).select(F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).alias("turn"),
                          F.coalesce(role, F.lit("")).alias("role"),
                          F.coalesce(text, F.lit("")).alias("text"))
             .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))

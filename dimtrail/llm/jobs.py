@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimtrail.llm.batches import bounded_batches
 from dimtrail.llm.chat import formatted_conversations, read_turns, unescape
 from dimtrail.llm.html_text import extracted_text
 from dimtrail.llm.language import held_out, language_samples, predicted_language
@@ -103,7 +104,7 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
-    return (table(spark, folder, "pages").select("page_id", "url", extracted_text("html").alias("text"))
+    return (bounded_batches(table(spark, folder, "pages")).select("page_id", "url", extracted_text("html").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

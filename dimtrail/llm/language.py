@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from dimtrail.llm.batches import bounded_batches
+
 UNKNOWN = "und"
 END, STRANGE, GAP = 0, 1, 2   # codes: filling, a letter in no sample, anything between words
 LANE = 512                    # characters that one lane reads
-CHUNK = 1 << 21               # characters that are parsed side by side
+CHUNK = 1 << 20               # characters that are parsed side by side
 
 Samples = tuple[tuple[str, str], ...]
 
@@ -32,7 +34,7 @@ def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang", or
     ``order``, so reruns agree; rows without a text or a label are not used.
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "t"))
-    rows = (docs.select(F.col(lang).alias("lang"), F.substring(text, 1, chars).alias("t"),
+    rows = (bounded_batches(docs).select(F.col(lang).alias("lang"), F.substring(text, 1, chars).alias("t"),
                         F.xxhash64(order).alias("h"))
             .where(r"lang IS NOT NULL AND t RLIKE '\\p{L}'").withColumn("n", rank)
             .where(F.col("n") <= texts).orderBy("lang", "n").collect())
@@ -93,7 +95,7 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
     return table
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _model(samples: Samples) -> tuple[np.ndarray, list[np.ndarray]]:
     """Code of every character, and each language's automaton."""
     letters = _letters()

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimtrail.llm.batches import bounded_batches
 from dimtrail.llm.components import connected_components
 from dimtrail.session import checkpointed
 
@@ -193,7 +194,8 @@ def near_text_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     An empty table gives an empty result.
     """
     prints = checkpointed(with_fingerprint(
-        docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), "text", shingle)
+        bounded_batches(docs).select(F.col(doc_id).alias("id"), F.col(text).alias("text")),
+        "text", shingle)
         .select("id", "print"))
     firsts = checkpointed(prints.where("id is not null").groupBy("print")
                           .agg(F.min("id").alias("id")))

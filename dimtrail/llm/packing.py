@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimtrail.llm.batches import bounded_batches
+
 END_ID = 1
 WINDOW = 1 << 21        # tokens that are packed together
 KNOWN_PIECES = 500_000  # text pieces whose ids a Python worker remembers
@@ -190,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+    rows = bounded_batches(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        (F.col(prompt) if prompt else F.lit(None).cast("string")).alias("prompt"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimtrail.llm.batches import bounded_batches
 from dimtrail.llm.joins import measured
 from dimtrail.session import checkpointed
 
@@ -132,7 +133,7 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     patterns and ``terms``, both arrays of (start, end, kind) in code points, end exclusive.
     Null and empty texts have none; repeated rows get the same spans.
     """
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    texts = bounded_batches(docs).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     scanned = checkpointed(texts.select("id", text_key("id", "text").alias("text_key"),
                                         _scan(texts, "text", reach).alias("s"))
                            .select("id", "text_key", "s.*"))
