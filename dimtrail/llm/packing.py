@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from dimtrail.llm.batches import bounded_batches
 
 END_ID = 1
-WINDOW = 1 << 21        # tokens that are packed together
-KNOWN_PIECES = 500_000  # text pieces whose ids a Python worker remembers
+WINDOW = 1 << 20        # tokens that are packed together
+KNOWN_PIECES = 250_000  # text pieces whose ids a Python worker remembers
 #: Split pattern of byte-level vocabularies of this kind.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -205,8 +205,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
 
         def packed(last: bool) -> Iterator[pd.DataFrame]:
             found = packer.pack(window, last)
-            for i in range(0, len(found), 4096):
-                part = found[i:i + 4096]
+            for i in range(0, len(found), 512):
+                part = found[i:i + 512]
                 doc, start, ids, sequence, offset = zip(*part)
                 yield pd.DataFrame({
                     "doc_id": pd.array([names[d] for d in doc], "Int64"), "start": start,
