@@ -8,8 +8,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
 
@@ -22,11 +23,12 @@ def typed_null(data_type: DataType) -> Column:
 def date_literal(value: dt.date | str | Column | None) -> Column:
     """One effective date for a whole run.
 
-    A ``date`` or ISO string becomes a literal; ``None`` resolves ``current_date()`` once per
-    query (Spark folds it at planning time), never per row.
+    A ``date`` or ISO string becomes a literal; ``None`` is today in the session's time zone,
+    resolved when this is called, so several writes of one merge carry the same date.
     """
     if value is None:
-        return F.current_date()
+        zone = SparkSession.active().conf.get("spark.sql.session.timeZone")
+        value = dt.datetime.now(ZoneInfo(zone)).date()
     if isinstance(value, Column):
         return value.cast(DateType())
     if isinstance(value, str):

@@ -161,7 +161,7 @@ def overlapping_pairs(dim: DataFrame, key: str = "Customer_id", start: str = "St
                 .agg(F.sum("_ends_before").alias("_disjoint")))
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     pairs = (sizes.join(disjoint, on=key, how="left")
-             .select(key, ((F.col("_n") * (F.col("_n") - 1) / 2)
+             .select(key, ((F.expr("_n * (_n - 1) div 2"))
                            - F.coalesce(F.col("_disjoint"), F.lit(0))).cast("bigint")
                      .alias("pairs")))
     return pairs.where(F.col("pairs") > 0)

@@ -147,7 +147,8 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
     extra = [effective_col] if effective_col else []
     batch = pick(batch, [*key, *attrs, *order_by, *extra])
     if skip_unchanged:
-        b = bucket if bucket is not None else F.floor(F.col(order_by[-1]) / F.lit(1 << 16))
+        b = bucket if bucket is not None else F.struct(
+            *order_by[:-1], F.floor(F.col(order_by[-1]) / F.lit(1 << 16)).alias("_block"))
         batch = skip_unchanged_rows(dim, batch, cols, attrs, order_by, b)
     b = _with_eff(batch.select(*key, *attrs, *[c for c in order_by if c not in key],
                                *([effective_col] if effective_col and

@@ -93,7 +93,8 @@ def type4_parts(current: DataFrame, batch: DataFrame, effective_date: dt.date |
     versions = check_unique(versions, keyed, [*key, EFF, *within],
                             "batch rows of one key tie on the ordering columns")
     last = versions.where(F.col(END).isNull())
-    superseded = versions.where(F.col(END).isNotNull()).select(
+    superseded = check_unique(versions.where(F.col(END).isNotNull()), keyed, [*key, EFF, *within],
+                              "batch rows of one key tie on the ordering columns").select(
         *columns, F.col(END).alias(cols.modified))
 
     hits = first_eff.select(*key, F.col(EFF).alias("_hit_eff"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from dimtrail.operators.type2 import type2_parts
 from dimtrail.operators.type3 import type3_merge
-from dimtrail.operators.type4 import type4_parts
-from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog
+from dimtrail.operators.type4 import Type4Parts, type4_parts
+from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog, commit_together
 from dimtrail.sources.feed import feed_batch
 from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
                                      TYPE4_HISTORY_SCHEMA)
@@ -49,14 +49,15 @@ class Type2Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self.settled = TableLog(spark, f"{self.location}/settled", TYPE2_SCHEMA)
         self.current = TableLog(spark, f"{self.location}/current", TYPE2_SCHEMA)
+        self.settled = TableLog(spark, f"{self.location}/settled", TYPE2_SCHEMA,
+                                sealed_by=self.current)
 
     def exists(self) -> bool:
         return self.current.exists()
 
     def tags(self) -> set[str]:
-        """Loads whose commit completed (the current rows are committed last)."""
+        """Loads whose commit completed."""
         return self.current.tags()
 
     def read(self) -> DataFrame:
@@ -69,25 +70,22 @@ class Type2Store:
         if self.exists():
             return
         is_cur = F.col("Is_current").eqNullSafe(True)
-        if tag not in self.settled.tags():
-            self.settled.replace(initial.where(~is_cur), tag)
-        self.current.replace(initial.where(is_cur), tag)
+        commit_together((self.settled, REPLACE, [self.settled.stage(initial.where(~is_cur))]),
+                        (self.current, REPLACE, [self.current.stage(initial.where(is_cur))]), (tag,))
 
     def commit_merge(self, batch: DataFrame, tags: tuple[str, ...], **merge_options) -> None:
         """Merge ``batch`` into the current rows; append what closes, replace what stays open.
 
-        Both outputs are staged from one snapshot of the current rows before either commit;
-        the settled append is committed first and skipped on a rerun that finds its tags.
+        Both outputs are staged from one snapshot of the current rows and committed in one
+        step, so readers see the table before or after the merge and never a mixture.
         """
         parts = type2_parts(self.current.read(), batch, **merge_options)
         is_cur = F.col("Is_current").eqNullSafe(True)
         versions = parts.all_versions()
         closing = parts.expired.unionByName(versions.where(~is_cur))
         staying = parts.untouched.unionByName(versions.where(is_cur))
-        cur_path = self.current.stage(staying)
-        if not set(tags) <= self.settled.tags():
-            self.settled.commit(APPEND, [self.settled.stage(closing)], tags=tags)
-        self.current.commit(REPLACE, [cur_path], tags=tags)
+        commit_together((self.settled, APPEND, [self.settled.stage(closing)]),
+                        (self.current, REPLACE, [self.current.stage(staying)]), tags)
 
 
 def type2_table(spark: SparkSession, location: str) -> Type2Store:
@@ -100,8 +98,22 @@ def type3_table(spark: SparkSession, location: str) -> TableLog:
 
 def type4_tables(spark: SparkSession, current_location: str, history_location: str
                  ) -> tuple[TableLog, TableLog]:
-    return (TableLog(spark, current_location, TYPE4_CURRENT_SCHEMA),
-            TableLog(spark, history_location, TYPE4_HISTORY_SCHEMA))
+    current = TableLog(spark, current_location, TYPE4_CURRENT_SCHEMA)
+    return current, TableLog(spark, history_location, TYPE4_HISTORY_SCHEMA, sealed_by=current)
+
+
+def commit_type4(current: TableLog, history: TableLog, parts: Type4Parts, tags: tuple[str, ...]
+                 ) -> None:
+    """Append archived rows and replace the current table in one step.
+
+    Loads whose history rows were appended on their own before are not archived again.
+    """
+    cur_path = current.stage(parts.current())
+    if set(tags) <= history.tags():
+        current.commit(REPLACE, [cur_path], tags=tags)
+    else:
+        commit_together((history, APPEND, [history.stage(parts.history())]),
+                        (current, REPLACE, [cur_path]), tags)
 
 
 def create_table(table: TableLog | Type2Store, initial: DataFrame, tag: str = "initial"
@@ -251,10 +263,8 @@ def publish_load_type4(current: TableLog, history: TableLog, feed: DataFrame,
                        load_date: dt.date, effective_date: dt.date | None = None) -> bool:
     """Archive old values to history, then replace the current table, for one load.
 
-    Both outputs come from the same committed snapshot of the current table and are staged
-    before either commit.  History is appended first; a rerun after a failure between the
-    two commits finds the history tag and only commits the current table, so no history row
-    is written twice.
+    Both outputs come from the same committed snapshot of the current table and count from
+    the same moment, so a rerun after a stop at any point writes no history row twice.
     """
     tag = load_tag(load_date)
     if tag in current.tags():
@@ -262,10 +272,7 @@ def publish_load_type4(current: TableLog, history: TableLog, feed: DataFrame,
     snapshot = current.read()
     batch = feed_batch(feed, TYPE2_SCHEMA, ATTRIBUTES, ("Customer_id",), load_date=load_date)
     parts = type4_parts(snapshot, batch, effective_date or load_date)
-    cur_path = current.stage(parts.current())
-    if tag not in history.tags():
-        history.commit(APPEND, [history.stage(parts.history())], tag)
-    current.commit(REPLACE, [cur_path], tag)
+    commit_type4(current, history, parts, (tag,))
     return True
 
 
@@ -280,10 +287,7 @@ def apply_loads_type4(current: TableLog, history: TableLog, feed: DataFrame,
         tags = tuple(load_tag(d) for d in group)
         parts = type4_parts(current.read(), _loads_batch(feed, group),
                             order_by=("load_date", "seq"), effective_col="load_date")
-        cur_path = current.stage(parts.current())
-        if not set(tags) <= history.tags():
-            history.commit(APPEND, [history.stage(parts.history())], tags=tags)
-        current.commit(REPLACE, [cur_path], tags=tags)
+        commit_type4(current, history, parts, tags)
     return pending
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from dimtrail.operators.type2 import type2_parts
 from dimtrail.operators.type3 import type3_parts
 from dimtrail.operators.type4 import type4_parts
-from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog
+from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog, commit_together
 from dimtrail.sources.feed import dedupe_deliveries
 from dimtrail.sources.tables import FEED_SCHEMA
 
@@ -53,6 +53,16 @@ class _Step:
     deliveries: DataFrame  # every applied delivery of the affected keys, plus new NULL keys
 
 
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch by its stream and number.
+
+    A stream keeps its id in its checkpoint, so a restart finds what it committed, and another
+    stream, whose numbers start at 0 again, never passes for it.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"batch:{stream or 'direct'}:{batch_id}"
+
+
 class FeedApplier:
     """Shared micro-batch bookkeeping; subclasses say how affected keys are rebuilt."""
 
@@ -60,7 +70,7 @@ class FeedApplier:
         self.ledger = ledger
 
     def _step(self, batch: DataFrame, batch_id: int) -> _Step:
-        tag = f"batch:{batch_id}"
+        tag = batch_tag(batch, batch_id)
         recorded = [c for c in self.ledger.commits() if c.tag == tag]
         if recorded:
             new = self.ledger.spark.read.schema(LEDGER_SCHEMA).parquet(*recorded[0].paths)
@@ -105,7 +115,7 @@ class Type2StreamApplier(FeedApplier):
         return first_new.join(earlier, on=KEY).where(F.col("_new") < F.col("_old")).select(KEY)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
+        tag = batch_tag(batch, batch_id)
         self.table.create(self.base)
         if tag in self.table.tags():
             return
@@ -121,11 +131,10 @@ class Type2StreamApplier(FeedApplier):
         cur_path = self.table.current.stage(
             self.table.current.read().join(s.affected, on=KEY, how="left_anti")
             .unionByName(rebuilt.where(is_cur)))
-        if tag not in self.table.settled.tags():
-            settled = (self.table.settled.read().join(s.affected, on=KEY, how="left_anti")
-                       .unionByName(rebuilt.where(~is_cur)))
-            self.table.settled.commit(REPLACE, [self.table.settled.stage(settled)], tag)
-        self.table.current.commit(REPLACE, [cur_path], tag)
+        settled = (self.table.settled.read().join(s.affected, on=KEY, how="left_anti")
+                   .unionByName(rebuilt.where(~is_cur)))
+        commit_together((self.table.settled, REPLACE, [self.table.settled.stage(settled)]),
+                        (self.table.current, REPLACE, [cur_path]), (tag,))
 
 
 class Type3StreamApplier(FeedApplier):
@@ -136,7 +145,7 @@ class Type3StreamApplier(FeedApplier):
         self.base, self.table = base, table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if f"batch:{batch_id}" in self.table.tags():
+        if batch_tag(batch, batch_id) in self.table.tags():
             return
         s = self._step(batch, batch_id)
         current = self.table.read() if self.table.exists() else self.base
@@ -161,7 +170,7 @@ class Type4StreamApplier(FeedApplier):
         self.base, self.current, self.history = base_current, current, feed_history
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
+        tag = batch_tag(batch, batch_id)
         if tag in self.current.tags():
             return
         s = self._step(batch, batch_id)

@@ -5,13 +5,15 @@ All inputs are small tables built here; locations live below the session's check
 
 import datetime as dt
 
+import pytest
 from pyspark.sql.types import LongType
 
 from dimtrail.plans import incremental as inc
 from dimtrail.sinks.table_log import TableLog
-from dimtrail.sources.tables import (FEED_SCHEMA, TYPE2_SCHEMA, TYPE4_CURRENT_SCHEMA,
+from dimtrail.sources.tables import (FEED_SCHEMA, TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
                                      TYPE4_HISTORY_SCHEMA)
-from dimtrail.streaming.apply import (LEDGER_SCHEMA, Type2StreamApplier, Type4StreamApplier,
+from dimtrail.streaming.apply import (LEDGER_SCHEMA, Type2StreamApplier, Type3StreamApplier,
+                                      Type4StreamApplier,
                                       feed_stream, run_stream)
 from tests.compare import assert_same_rows
 
@@ -61,7 +63,10 @@ def test_rerun_after_settled_append_does_not_repeat_it(spark, work_dir):
     b = feed_batch(f, TYPE2_SCHEMA, ("Name", "Address"), ("Customer_id",), load_date=D1)
     p = type2_parts(table.current.read(), b, D1)
     closing = p.expired.unionByName(p.all_versions().where("NOT Is_current"))
-    table.settled.commit(APPEND, [table.settled.stage(closing)], tags=(inc.load_tag(D1),))
+    before = sorted(table.read().collect(), key=str)
+    table.settled.commit(APPEND, [table.settled.stage(closing)], tags=(inc.load_tag(D1),),
+                         pair="stopped")
+    assert sorted(table.read().collect(), key=str) == before
     assert inc.merge_load_type2(table, f, D1)
     assert len(table.settled.commits()) == 2
     assert table.read().count() == 4
@@ -147,7 +152,9 @@ def test_publish_after_failed_attempt_writes_history_once(spark, work_dir):
     from dimtrail.sources.feed import feed_batch
     from dimtrail.sinks.table_log import APPEND
     b = feed_batch(f, TYPE2_SCHEMA, ("Name", "Address"), ("Customer_id",), load_date=D1)
-    hist.commit(APPEND, [hist.stage(type4_parts(cur.read(), b, D1).history())], inc.load_tag(D1))
+    hist.commit(APPEND, [hist.stage(type4_parts(cur.read(), b, D1).history())], inc.load_tag(D1),
+                pair="stopped")
+    assert hist.read().isEmpty()
     assert inc.publish_load_type4(cur, hist, f, D1)
     assert not inc.publish_load_type4(cur, hist, f, D1)
     assert_same_rows(hist.read().collect(), [(1, "a0", "x0", D1)], "history")
@@ -203,3 +210,56 @@ def test_type4_stream_history(spark, work_dir):
                                             (5, "e0", "w0"), (None, "n", "m")], "current")
     assert_same_rows(hist.read().collect(), [(1, "a0", "x0", D1), (1, "a1", "x1", D2),
                                              (1, "a2", "x2", D3)], "history")
+
+
+@pytest.mark.parametrize("stop_at", [0, 1])
+def test_stop_at_either_entry_then_restart_with_other_groups(spark, work_dir, monkeypatch, stop_at):
+    """The job stops before writing an entry and restarts with all loads in one commit."""
+    cur, hist = inc.type4_tables(spark, f"{work_dir}/c", f"{work_dir}/h")
+    table = inc.type2_table(spark, f"{work_dir}/t")
+    inc.create_table(cur, spark.createDataFrame([(1, "a0", "x0")], TYPE4_CURRENT_SCHEMA))
+    inc.create_table(table, spark.createDataFrame(STORED, TYPE2_SCHEMA))
+    f, write = feed(spark, FEED_ROWS), TableLog.commit
+    for job in (lambda n: inc.apply_loads_type2(table, f, loads_per_commit=n),
+                lambda n: inc.apply_loads_type4(cur, hist, f, loads_per_commit=n)):
+        calls = []
+
+        def stopping(log, *args, **options):
+            calls.append(log)
+            if len(calls) > stop_at:
+                raise InterruptedError
+            return write(log, *args, **options)
+
+        before = [sorted(x.read().collect(), key=str) for x in (table, cur, hist)]
+        monkeypatch.setattr(TableLog, "commit", stopping)
+        with pytest.raises(InterruptedError):
+            job(1)
+        monkeypatch.setattr(TableLog, "commit", write)
+        assert [sorted(x.read().collect(), key=str) for x in (table, cur, hist)] == before
+        job(3)
+    assert_same_rows(table.read().collect(), expected_type2(), "type 2")
+    assert_same_rows(hist.read().collect(), [(1, "a0", "x0", D1), (1, "a1", "x1", D2),
+                                             (1, "a2", "x2", D3)], "type 4 history")
+
+
+def test_second_stream_with_its_own_checkpoint_loses_nothing(spark, work_dir):
+    ledgers = [TableLog(spark, f"{work_dir}/ledger{i}", LEDGER_SCHEMA) for i in range(3)]
+    table = inc.type2_table(spark, f"{work_dir}/t2")
+    three = inc.type3_table(spark, f"{work_dir}/t3")
+    cur, hist = inc.type4_tables(spark, f"{work_dir}/c", f"{work_dir}/h")
+    appliers = [
+        Type2StreamApplier(spark.createDataFrame(STORED, TYPE2_SCHEMA), table, ledgers[0]),
+        Type3StreamApplier(spark.createDataFrame([(1, "a0", "x0", None)], TYPE3_SCHEMA), three,
+                           ledgers[1]),
+        Type4StreamApplier(spark.createDataFrame([(1, "a0", "x0")], TYPE4_CURRENT_SCHEMA), cur, hist,
+                           ledgers[2])]
+    for i, drop in enumerate((FEED_ROWS[:3], FEED_ROWS[3:])):
+        _land(spark, drop, f"{work_dir}/landing{i}")
+        for k, applier in enumerate(appliers):
+            run_stream(spark, feed_stream(spark, f"{work_dir}/landing{i}"), applier,
+                       f"{work_dir}/ckpt{i}-{k}").awaitTermination()
+    assert_same_rows(table.read().collect(), expected_type2(), "type 2")
+    assert_same_rows(three.read().collect(), [(1, "a0", "x3", "x2"), (2, "b1", "y1", None),
+                                              (3, "c1", "z1", None), (None, "n", "m", None)], "type 3")
+    assert_same_rows(cur.read().collect(), [(1, "a3", "x3"), (2, "b1", "y1"), (3, "c1", "z1"),
+                                            (None, "n", "m")], "type 4")
