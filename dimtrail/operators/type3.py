@@ -131,3 +131,14 @@ def type3_merge(dim: DataFrame, batch: DataFrame, **kw) -> DataFrame:
 def type3_changes(dim: DataFrame, batch: DataFrame, **kw) -> DataFrame:
     """Only the rows a merge changes: ``op`` is 'update' or 'insert'."""
     return type3_parts(dim, batch, **kw).changes()
+
+
+def apply_type3_changes(dim: DataFrame, changes: DataFrame, key: Sequence[str] = ("Customer_id",)
+                        ) -> DataFrame:
+    """Apply a Type 3 change set by key: its updates replace the stored rows of their keys.
+
+    A change set has one update per stored row, so a key stored twice keeps two rows.
+    """
+    updated = changes.where(F.col("op") == "update").select(*key).distinct()
+    return (dim.join(updated, on=list(key), how="left_anti").select(*dim.columns)
+            .unionByName(changes.select(*dim.columns)))

@@ -120,3 +120,14 @@ def type4_merge(current: DataFrame, batch: DataFrame, effective_date=None, **kw
 def type4_changes(current: DataFrame, batch: DataFrame, effective_date=None, **kw) -> DataFrame:
     """Only the rows a merge changes: ``op`` is 'archive', 'update' or 'insert'."""
     return type4_parts(current, batch, effective_date, **kw).changes()
+
+
+def apply_type4_changes(current: DataFrame, changes: DataFrame, cols: Type4Columns = Type4Columns()
+                        ) -> tuple[DataFrame, DataFrame]:
+    """Apply a Type 4 change set by key: (next current table, rows to append to history)."""
+    key = [resolve(current, k) for k in cols.key]
+    updated = changes.where(F.col("op") == "update").select(*key).distinct()
+    new = changes.where(F.col("op").isin("update", "insert")).select(*current.columns)
+    kept = current.join(updated, on=key, how="left_anti").select(*current.columns)
+    archived = changes.where(F.col("op") == "archive").select(*current.columns, cols.modified)
+    return kept.unionByName(new), archived

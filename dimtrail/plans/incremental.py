@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimtrail.operators.type2 import type2_parts
-from dimtrail.operators.type3 import type3_merge
-from dimtrail.operators.type4 import Type4Parts, type4_parts
+from dimtrail.operators.type3 import apply_type3_changes, type3_merge
+from dimtrail.operators.type4 import Type4Parts, apply_type4_changes, type4_parts
 from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog, commit_together
 from dimtrail.sources.feed import feed_batch
 from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
@@ -256,9 +256,26 @@ def apply_loads_type3(table: TableLog, feed: DataFrame, loads: Iterable[dt.date]
     return pending
 
 
+def apply_change_set_type3(table: TableLog, changes: DataFrame, tag: str) -> DataFrame:
+    """Replace a Type 3 table with the result of a change set; re-read it."""
+    if tag not in table.tags():
+        table.replace(apply_type3_changes(table.read(), changes), tag)
+    return table.read()
+
+
 # ---------------------------------------------------------------- Type 4
 
 
+def apply_change_set_type4(current: TableLog, history: TableLog, changes: DataFrame, tag: str
+                           ) -> DataFrame:
+    """Apply a change set to both Type 4 tables in one step; re-read them, tagged by target."""
+    if tag not in current.tags():
+        rows, archived = apply_type4_changes(current.read(), changes)
+        commit_together((history, APPEND, [history.stage(archived)]),
+                        (current, REPLACE, [current.stage(rows)]), (tag,))
+    return tagged_type4(current, history)
+
+
 def publish_load_type4(current: TableLog, history: TableLog, feed: DataFrame,
                        load_date: dt.date, effective_date: dt.date | None = None) -> bool:
     """Archive old values to history, then replace the current table, for one load.

@@ -10,8 +10,10 @@ time when each load must become visible on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from dimtrail.operators.timeline import split_last
 from dimtrail.operators.type2 import type2_parts
 from dimtrail.operators.type3 import type3_parts
 from dimtrail.operators.type4 import type4_parts
@@ -93,3 +95,35 @@ def type3_from_feed_only(spark: SparkSession, folder: str) -> DataFrame:
     """A Type 3 table built from the feed alone into an empty target."""
     t = CustomerTables(spark, folder)
     return replay_type3(_empty(spark, TYPE3_SCHEMA), whole_feed(t)).table()
+
+
+def type2_change_sets_of_all_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """What every load changes in the Type 2 table, labelled by load date, to audit a backfill.
+
+    Each load closes the version that its key had open before: the key's last delivery of an
+    earlier load, or the stored current rows.  Its deliveries open versions as the load leaves
+    them, so a later load's changes do not show.
+    """
+    t = CustomerTables(spark, folder)
+    feed = whole_feed(t)
+    last, replaced = split_last(feed.where("Customer_id IS NOT NULL"), ["Customer_id", "load_date"],
+                                ["seq"])
+    loads = Window.partitionBy("Customer_id").orderBy("load_date")
+    last = (last.withColumn("next_load", F.lead("load_date").over(loads))
+            .withColumn("first_load", F.lag("load_date").over(loads).isNull()))
+
+    def rows(df: DataFrame, op: str, load: str, start: str, end: Column, current: bool) -> DataFrame:
+        return df.select(F.col(load).alias("load_date"), F.lit(op).alias("op"), "Customer_id",
+                         "Name", "Address", F.col(start).alias("Start_date"), end.alias("End_date"),
+                         F.lit(current).alias("Is_current"))
+
+    never = F.lit(None).cast("date")
+    stored = t.scd2.where("Is_current").join(
+        last.where("first_load").select("Customer_id", "load_date"), "Customer_id")
+    return (rows(last.where("next_load IS NOT NULL"), "expire", "next_load", "load_date",
+                 F.col("next_load"), False)
+            .unionByName(rows(stored, "expire", "load_date", "Start_date", F.col("load_date"), False))
+            .unionByName(rows(last, "insert", "load_date", "load_date", never, True))
+            .unionByName(rows(replaced, "insert", "load_date", "load_date", F.col("load_date"), False))
+            .unionByName(rows(feed.where("Customer_id IS NULL"), "insert", "load_date", "load_date",
+                              never, True)))

@@ -216,6 +216,21 @@ def test_skip_unchanged_ignores_repeats(spark):
         (None, "n", "n", D, None, True)], "skip unchanged")
 
 
+def test_skip_unchanged_orders_by_all_columns(spark):
+    """A, B and A again: line numbers restart in the second file, so neither column suffices."""
+    dim = spark.createDataFrame([(1, "n", "A", dt.date(2020, 1, 1), None, True)], TYPE2_SCHEMA)
+    b = spark.createDataFrame([("f1", 70_000, 1, "n", "B"), ("f2", 2, 1, "n", "A"), ("f2", 3, 1, "n", "A")],
+                              "file_name string, line_no long, Customer_id long, Name string, Address string")
+    got = type2_merge(dim, b, D, order_by=("file_name", "line_no"), skip_unchanged=True).collect()
+    assert sorted((r["Address"], r["Is_current"]) for r in got) == [("A", False), ("A", True), ("B", False)]
+
+
+def test_ties_fail_in_archived_rows_too(spark):
+    b = spark.createDataFrame([(1, 1, "a", "x"), (1, 1, "b", "y")], BATCH)
+    with pytest.raises(Exception, match="tie"):
+        type4_merge(spark.createDataFrame([], TYPE4_CURRENT_SCHEMA), b, D)[1].collect()
+
+
 def test_tied_order_fails(spark):
     dim = spark.createDataFrame([], TYPE2_SCHEMA)
     b = spark.createDataFrame([(1, 1, "a", "x"), (1, 1, "b", "y")], BATCH)
