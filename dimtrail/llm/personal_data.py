@@ -103,7 +103,7 @@ def revealing_terms(near: DataFrame, texts: DataFrame, total: int, contexts: int
                     general: float = 0.6, removed: float = 0.9) -> DataFrame:
     """(entity, term, kind) for terms that disclose an entity.
 
-    ``near`` has a row per text_key, entity, context and term; equal contexts, as in copies of a text,
+    ``near`` has a row per entity, context and term; equal contexts, as in copies of a text,
     count once.  With n(e) contexts of an entity, n(e, t) of them holding the term, and df(t) of
     N texts holding it, the term discloses log(n(e, t) / n(e) / (df(t) / N)) / log(N / n(e)).
     Only terms in at least ``contexts`` different contexts of an entity are judged.
@@ -111,23 +111,17 @@ def revealing_terms(near: DataFrame, texts: DataFrame, total: int, contexts: int
     seen = near.select("entity", "context", "term").distinct()
     of_entity = near.select("entity", "context").distinct().groupBy("entity").agg(
         F.count("*").alias("n_entity"))
-    n = F.lit(float(max(total, 2)))
-
-    def part(df: str) -> Column:
-        gain = F.log(F.col("n_both") / F.col("n_entity") * n / F.col(df))
-        return gain / F.log(F.greatest(n / F.col("n_entity"), F.lit(2.0)))
-
-    # Texts that hold a term near an entity are some of all that hold it: what discloses too
-    # little by their number does so by df(t), and common words need not be counted.
-    some = near.select("term", "text_key").distinct().groupBy("term").agg(F.count("*").alias("some"))
-    pairs = measured(seen.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-                     .where(F.col("n_both") >= contexts).join(of_entity, "entity")
-                     .join(some, "term").where(part("some") >= general))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
-                         .alias("term"))
-    spread = (words.join(measured(pairs.select("term").distinct()), "term")
+    pairs = (seen.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+             .where(F.col("n_both") >= contexts).join(of_entity, "entity"))
+    # Counted before the join, so that a common word is one row there and not one per text.
+    spread = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
+                           .alias("term"))
               .groupBy("term").agg(F.count("*").alias("df")))
-    return (pairs.join(spread, "term").withColumn("part", part("df")).where(F.col("part") >= general)
+    n = F.lit(float(max(total, 2)))
+    gain = F.log(F.col("n_both") / F.col("n_entity") * n / F.col("df"))
+    part = gain / F.log(F.greatest(n / F.col("n_entity"), F.lit(2.0)))
+    return (spread.join(measured(pairs), "term").withColumn("part", part)
+            .where(F.col("part") >= general)
             .select("entity", "term", F.when(F.col("part") >= removed, "removed")
                     .otherwise("general").alias("kind")))
 
