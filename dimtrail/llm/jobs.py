@@ -16,6 +16,7 @@ from dimtrail.llm.batches import bounded_batches
 from dimtrail.llm.chat import formatted_conversations, read_turns, unescape
 from dimtrail.llm.html_text import extracted_text
 from dimtrail.llm.language import held_out, language_samples, predicted_language
+from dimtrail.llm.licences import licence_notices
 from dimtrail.llm.mixing import mixed_copies
 from dimtrail.llm.near_text import near_text_groups
 from dimtrail.llm.near_vectors import near_vector_groups
@@ -65,6 +66,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licence_notices(table(spark, folder, "documents"))
+
+
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every embedding."""
     return near_vector_groups(table(spark, folder, "embeddings"))
