@@ -36,14 +36,14 @@ def best_licence(line: str, templates: dict[str, Counter], least: float) -> tupl
     With a and b bigrams the coefficient is at most 2 min(a, b) / (a + b), so templates of a
     very different size are not compared.  The first name wins a tie.
     """
-    pairs = bigrams(line)
-    size, found = pairs.total(), None
-    for name, template in sorted(templates.items()):
-        other = template.total()
-        if size and 2 * min(size, other) >= least * (size + other):
-            dice = 2 * (pairs & template).total() / (size + other)
-            if dice >= least and (found is None or dice > found[1]):
-                found = name, dice
+    size, found = len(WORD.findall(line.lower())) - 1, None
+    close = [name for name, t in sorted(templates.items())
+             if size > 0 and 2 * min(size, t.total()) >= least * (size + t.total())]
+    pairs = bigrams(line) if close else Counter()
+    for name in close:
+        dice = 2 * (pairs & templates[name]).total() / (size + templates[name].total())
+        if dice >= least and (found is None or dice > found[1]):
+            found = name, dice
     return found
 
 
