@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimtrail.functions.columns import date_literal, is_true
-from dimtrail.operators.timeline import with_previous
+from dimtrail.operators.timeline import split_first
 
 
 def type2_to_type4(dim: DataFrame, key: str = "Customer_id", current: str = "Is_current",
@@ -64,13 +64,15 @@ def type4_to_type2(current: DataFrame, history: DataFrame, key: str = "Customer_
     key's last ``Modify_on`` (or ``earliest``).  NULL-key rows are kept as they are.
     """
     hist = history.where(F.col(key).isNotNull()).distinct()
-    hist = hist.withColumn("_rk", F.xxhash64(*attributes))
-    prev = with_previous(hist, [key], [modified, "_rk", *attributes], [modified],
-                         F.col(modified), prefix="_p_")
     early = date_literal(earliest)
-    closed = prev.select(key, *attributes,
-                         F.coalesce(F.col(f"_p_{modified}"), early).alias("Start_date"),
-                         F.col(modified).alias("End_date"), F.lit(False).alias("Is_current"))
+    # All but one of the rows that a key closed on one day started on that day, too.
+    first, same_day = split_first(hist.withColumn("_rk", F.struct(*attributes)), [key, modified],
+                                  ["_rk"])
+    before = F.lag(modified).over(Window.partitionBy(key).orderBy(modified))
+    closed = (first.withColumn("Start_date", F.coalesce(before, early))
+              .unionByName(same_day.withColumn("Start_date", F.col(modified)))
+              .select(key, *attributes, "Start_date", F.col(modified).alias("End_date"),
+                      F.lit(False).alias("Is_current")))
     last_mod = hist.groupBy(key).agg(F.max(modified).alias("_last"))
     cur = (current.join(last_mod, on=key, how="left")
            .select(key, *attributes, F.coalesce(F.col("_last"), early).alias("Start_date"),

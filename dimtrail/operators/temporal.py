@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimtrail.functions.columns import date_literal, same_values
@@ -36,18 +36,20 @@ def as_of_join(events: DataFrame, dim: DataFrame, event_key: str, event_day: Col
                prefix: str = "stored_") -> DataFrame:
     """Attach to each event every distinct stored version valid on the event's day.
 
-    An equi-join on the key with the validity range as a join condition; the stored side is
-    reduced to its distinct rows first.  Events matching nothing keep one row
-    with NULL stored columns.  A hot event key is split by adaptive skew-join handling.
-    Each distinct stored row counts once.
+    Events matching nothing keep one row with NULL stored columns; each distinct stored row
+    counts once.  Versions are looked up once per key and day, not per event, and those that
+    lasted no day are left out first, so what a hot key compares is bounded by the days its
+    history spans.  The events then join on key and day.
     """
     wanted = list(dict.fromkeys([key, start, end, *take]))
-    versions = (dim.where(F.col(key).isNotNull()).distinct()
+    lasting = F.col(end).isNull() | (F.col(end) > F.col(start))
+    versions = (dim.where(F.col(key).isNotNull() & lasting).distinct()
                 .select(*[F.col(c).alias(f"_v_{c}") for c in wanted]))
     e = events.withColumn("_day", event_day)
-    cond = ((F.col(event_key) == F.col(f"_v_{key}")) & (F.col(f"_v_{start}") <= F.col("_day"))
-            & (F.col(f"_v_{end}").isNull() | (F.col(f"_v_{end}") > F.col("_day"))))
-    j = e.join(versions, cond, "left")
+    days = e.select(F.col(event_key).alias("_k"), F.col("_day").alias("_d")).distinct()
+    found = days.join(versions, (F.col("_k") == F.col(f"_v_{key}"))
+                      & valid_on(F.col("_d"), f"_v_{start}", f"_v_{end}"))
+    j = e.join(found, (F.col(event_key) == F.col("_k")) & (F.col("_day") == F.col("_d")), "left")
     return j.select(*events.columns, *[F.col(f"_v_{c}").alias(prefix + c) for c in take])
 
 
@@ -142,26 +144,20 @@ def overlapping_pairs(dim: DataFrame, key: str = "Customer_id", start: str = "St
     Empty intervals (end <= start) overlap nothing; an open end is unbounded.  Two non-empty
     intervals are disjoint exactly when one ends at or before the other starts, so with ``n``
     intervals the overlapping pairs are ``n(n-1)/2`` minus the pairs (i, j) with
-    ``end_i <= start_j``.  Those are counted with a sweep: every end and start becomes an
-    event, ends sort before starts on the same day, and each start counts the ends before it
-    (a two-level running sum).  No pair is ever materialised.
+    ``end_i <= start_j``.  Those are counted per day: the intervals that start on a day times
+    those that ended by then.  Starts and ends are first counted per key and day, so the per-key
+    window holds one row per day however many intervals a key has.
     """
     rows = dim.where(F.col(key).isNotNull()
                      & (F.col(end).isNull() | (F.col(end) > F.col(start))))
-    ends = rows.where(F.col(end).isNotNull()).select(
-        key, F.col(end).alias("_day"), F.lit(0).alias("_kind"), F.lit(1).alias("_is_end"))
-    starts = rows.select(key, F.col(start).alias("_day"), F.lit(1).alias("_kind"),
-                         F.lit(0).alias("_is_end"))
-    events = ends.unionByName(starts)
-    # Ties within (day, kind) do not matter: the sum is read only at start events, and every
-    # end of that day sorts before them.
-    counted = running_sum(events, [key], ["_day", "_kind"], "_is_end", F.col("_day"),
-                          "_ends_before")
-    disjoint = (counted.where(F.col("_kind") == 1).groupBy(key)
-                .agg(F.sum("_ends_before").alias("_disjoint")))
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    pairs = (sizes.join(disjoint, on=key, how="left")
-             .select(key, ((F.expr("_n * (_n - 1) div 2"))
-                           - F.coalesce(F.col("_disjoint"), F.lit(0))).cast("bigint")
-                     .alias("pairs")))
+    events = rows.select(key, F.explode(F.array(
+        F.struct(F.col(start).alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col(end).alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
+        .alias("_e")).where(F.col("_e.day").isNotNull())
+    days = events.groupBy(key, F.col("_e.day").alias("_day")).agg(
+        F.sum("_e.starts").alias("_starts"), F.sum("_e.ends").alias("_ends"))
+    ended = F.sum("_ends").over(Window.partitionBy(key).orderBy("_day"))
+    pairs = (days.withColumn("_disjoint", F.col("_starts") * ended).groupBy(key)
+             .agg(F.sum("_starts").alias("_n"), F.sum("_disjoint").alias("_disjoint"))
+             .select(key, F.expr("_n * (_n - 1) div 2 - _disjoint").alias("pairs")))
     return pairs.where(F.col("pairs") > 0)

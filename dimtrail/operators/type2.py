@@ -121,6 +121,16 @@ def skip_unchanged_rows(dim: DataFrame, batch: DataFrame, cols: Type2Columns,
     return kept.unionByName(batch.where(any_null(key)))
 
 
+def as_versions(rows: DataFrame, dim: DataFrame, cols: Type2Columns) -> DataFrame:
+    """Rows with the days they start and end on, as rows of ``dim``; those without an end are open."""
+    types = {f.name: f.dataType for f in dim.schema.fields}
+    return rows.select(*[F.col(c).cast(types[c]).alias(c) for c in [*cols.key, *cols.attributes(dim)]],
+                       F.col(EFF).cast(types[cols.start]).alias(cols.start),
+                       F.col(END).cast(types[cols.end]).alias(cols.end),
+                       F.col(END).isNull().cast(BooleanType()).alias(cols.current)
+                       ).select(*dim.columns)
+
+
 def _within_load(order_by: Sequence[str], effective_col: str | None) -> list[str]:
     """Order columns within one effective date (the date itself is constant there)."""
     within = [c for c in order_by if c != effective_col]
@@ -181,11 +191,7 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
         expired = check_unique(expired, expired.select(*key), key, SEVERAL_CURRENT)
 
     v = versions.unionByName(unkeyed.withColumn(END, F.lit(None).cast(DateType())))
-    v = v.select(*[F.col(c).cast(types[c]).alias(c) for c in [*key, *attrs]],
-                 F.col(EFF).cast(types[cols.start]).alias(cols.start),
-                 F.col(END).cast(types[cols.end]).alias(cols.end),
-                 F.col(END).isNull().cast(BooleanType()).alias(cols.current))
-    return Type2Parts(untouched, expired, v.select(*columns), columns, key)
+    return Type2Parts(untouched, expired, as_versions(v, dim, cols), columns, key)
 
 
 def type2_merge(dim: DataFrame, batch: DataFrame, effective_date=None, **kw) -> DataFrame:

@@ -10,9 +10,12 @@ time when each load must become visible on its own.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimtrail.operators.corrections import match_extract, merge_backdated, take_back_load
 from dimtrail.operators.timeline import split_last
 from dimtrail.operators.type2 import type2_parts
 from dimtrail.operators.type3 import type3_parts
@@ -23,6 +26,8 @@ from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_S
 
 FEED_ORDER = ("load_date", "seq")
 ATTRIBUTES = ("Name", "Address")
+EXTRACT_DAY = dt.date(2024, 4, 1)
+WRONG_LOAD = dt.date(2024, 2, 1)
 
 
 def whole_feed(t: CustomerTables) -> DataFrame:
@@ -89,8 +94,6 @@ def type4_history_from_feed_only(spark: SparkSession, folder: str) -> DataFrame:
     return replay_type4(_empty(spark, TYPE4_CURRENT_SCHEMA), whole_feed(t)).history()
 
 
-
-
 def type3_from_feed_only(spark: SparkSession, folder: str) -> DataFrame:
     """A Type 3 table built from the feed alone into an empty target."""
     t = CustomerTables(spark, folder)
@@ -127,3 +130,32 @@ def type2_change_sets_of_all_loads(spark: SparkSession, folder: str) -> DataFram
             .unionByName(rows(replaced, "insert", "load_date", "load_date", F.col("load_date"), False))
             .unionByName(rows(feed.where("Customer_id IS NULL"), "insert", "load_date", "load_date",
                               never, True)))
+
+
+# ---------------------------------------------------------------- corrections
+
+
+def type2_by_change_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The Type 2 table with every delivery filed under the day the source changed it."""
+    t = CustomerTables(spark, folder)
+    feed = feed_batch(t.updates, TYPE2_SCHEMA, ATTRIBUTES, ("Customer_id",),
+                      order_by=("changed_at", "seq"))
+    return merge_backdated(t.scd2, feed)
+
+
+def type2_after_full_extract(spark: SparkSession, folder: str, day=EXTRACT_DAY) -> DataFrame:
+    """The Type 2 table brought in line with all customers that the source holds on ``day``.
+
+    The extract is each customer's last delivery.
+    """
+    t = CustomerTables(spark, folder)
+    extract, _ = split_last(whole_feed(t).where("Customer_id IS NOT NULL"), ["Customer_id"],
+                            FEED_ORDER)
+    return match_extract(t.scd2, extract, day)
+
+
+def type2_without_load(spark: SparkSession, folder: str, load_date=WRONG_LOAD) -> DataFrame:
+    """The Type 2 table after all loads, with one of them taken back."""
+    t = CustomerTables(spark, folder)
+    feed = whole_feed(t)
+    return take_back_load(replay_type2(t.scd2, feed).table(), t.scd2, feed, load_date)

@@ -14,6 +14,9 @@ CASES = [
     (loads.next_type3_table, "next_type3_table"),
     (loads.type4_change_set, "type4_change_set"),
     (replay.type2_after_all_loads, "type2_after_all_loads"),
+    (replay.type2_by_change_day, "type2_by_change_day"),
+    (replay.type2_after_full_extract, "type2_after_full_extract"),
+    (replay.type2_without_load, "type2_without_load"),
     (replay.type3_after_all_loads, "type3_after_all_loads"),
     (replay.type4_history_of_all_loads, "type4_history_of_all_loads"),
     (inspect.type2_compacted, "type2_compacted"),
