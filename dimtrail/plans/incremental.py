@@ -19,11 +19,13 @@ from dimtrail.operators.type2 import type2_parts
 from dimtrail.operators.type3 import apply_type3_changes, type3_merge
 from dimtrail.operators.type4 import Type4Parts, apply_type4_changes, type4_parts
 from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog, commit_together
+from dimtrail.sources.csv_lines import parse_csv_lines
 from dimtrail.sources.feed import feed_batch
 from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
                                      TYPE4_HISTORY_SCHEMA)
 
 ATTRIBUTES = ("Name", "Address")
+CSV_ORDER = ("file_name", "line_no")
 
 
 def load_tag(load_date: dt.date) -> str:
@@ -210,24 +212,29 @@ def replace_with_merge(table: Type2Store, feed: DataFrame, load_date: dt.date,
     return table.read()
 
 
+def csv_records(quarantine: TableLog, lines: DataFrame, tag: str) -> DataFrame:
+    """Typed records of dropped CSV lines; malformed lines are added to ``quarantine``.
+
+    They are added once per ``tag``, so a rerun neither loses nor repeats them.
+    """
+    records, rejects = parse_csv_lines(lines)
+    if tag not in quarantine.tags():
+        quarantine.append(rejects, tag)
+    return records
+
+
 def csv_drop_into_type2(table: Type2Store, quarantine: TableLog, lines: DataFrame,
                         load_date: dt.date, effective_date: dt.date | None = None) -> bool:
-    """Parse one day's dropped CSV lines, quarantine the malformed ones, merge the rest.
+    """Quarantine the malformed lines of one day's CSV drop and merge the rest.
 
-    The records apply in (file, line) order as one Type 2 batch.  Rejected lines are appended
-    to ``quarantine`` (schema ``file_name, line_no, line, reason``) under the same tag as the
-    merge, before the table commit, so a rerun neither loses nor repeats them.
+    The records apply in (file, line) order as one Type 2 batch; False when already committed.
     """
-    from dimtrail.sources.csv_lines import parse_csv_lines
     tag = f"csv:{load_date.isoformat()}"
     if tag in table.tags():
         return False
-    day = lines.where(F.col("load_date") == F.lit(load_date))
-    records, rejects = parse_csv_lines(day)
-    if tag not in quarantine.tags():
-        quarantine.append(rejects, tag)
+    records = csv_records(quarantine, lines.where(F.col("load_date") == F.lit(load_date)), tag)
     table.commit_merge(records, (tag,), effective_date=effective_date or load_date,
-                       order_by=("file_name", "line_no"))
+                       order_by=CSV_ORDER)
     return True
 
 
@@ -256,6 +263,17 @@ def apply_loads_type3(table: TableLog, feed: DataFrame, loads: Iterable[dt.date]
     return pending
 
 
+def csv_drop_into_type3(table: TableLog, quarantine: TableLog, lines: DataFrame,
+                        load_date: dt.date) -> bool:
+    """Like ``csv_drop_into_type2``, for a Type 3 table."""
+    tag = f"csv:{load_date.isoformat()}"
+    if tag in table.tags():
+        return False
+    records = csv_records(quarantine, lines.where(F.col("load_date") == F.lit(load_date)), tag)
+    table.replace(type3_merge(table.read(), records, order_by=CSV_ORDER), tag)
+    return True
+
+
 def apply_change_set_type3(table: TableLog, changes: DataFrame, tag: str) -> DataFrame:
     """Replace a Type 3 table with the result of a change set; re-read it."""
     if tag not in table.tags():

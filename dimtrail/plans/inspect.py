@@ -15,7 +15,7 @@ from dimtrail.operators import convert, quality, sketches, temporal
 from dimtrail.operators.type2 import type2_parts
 from dimtrail.sources.csv_lines import parse_csv_lines
 from dimtrail.sources.feed import dedupe_deliveries
-from dimtrail.sources.tables import CustomerTables
+from dimtrail.sources.tables import SCHEMAS, CustomerTables, read_table
 
 AS_OF_DAY = dt.date(2023, 6, 30)
 BEFORE_DAY = dt.date(2023, 1, 1)
@@ -211,13 +211,10 @@ def stored_query_result(spark: SparkSession, folder: str,
     """The result of a caller-supplied query over the stored tables.
 
     Against a database ``dimtrail.sources.jdbc.read_jdbc_query`` hands the query to the
-    database; here the query runs in Spark SQL over the Parquet stand-ins, registered as
-    temporary views under their table names.
+    database; here the query runs in Spark SQL over the Parquet stand-ins, under their table
+    names.  It runs in a session of its own, so the caller's views stay as they are.
     """
-    t = CustomerTables(spark, folder)
-    for name, df in (("customer_scd2", t.scd2), ("customer_scd3", t.scd3),
-                     ("customer_scd4_current", t.scd4_current),
-                     ("customer_scd4_history", t.scd4_history),
-                     ("customer_updates", t.updates)):
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    own = spark.newSession()
+    for name in SCHEMAS:
+        read_table(own, folder, name).createOrReplaceTempView(name)
+    return own.sql(query)

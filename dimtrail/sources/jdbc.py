@@ -1,16 +1,16 @@
 """Relational databases as sources and sinks, through Spark's JDBC data source.
 
 Connection settings (URL, user, password, driver) always come from the caller; nothing here
-stores or derives them.  Reads are parallel: a table is split into ``num_partitions`` ranges of
-a numeric key whose bounds are fetched with one pushed-down ``MIN``/``MAX`` query, and Spark
-adds ``OR key IS NULL`` to the first range so rows with a NULL key are read too.  Writes of a
+stores or derives them.  Reads are parallel: the database splits a table's keys into ranges of
+about as many rows each, so a few very large keys do not leave one task with nearly all rows.
+Rows without a key form a range of their own.  Writes of a
 replaced table go through staged Parquet first (see ``dimtrail.sinks.table_log``), never from
 a plan that still reads the table being overwritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,39 +31,41 @@ class JdbcConnection:
         return opts
 
 
-def partition_options(column: str, lower: int, upper: int, num_partitions: int
-                      ) -> dict[str, str]:
-    """Options that split a read into ``num_partitions`` ranges of ``column``."""
-    if upper < lower:
-        lower, upper = upper, lower
-    return {"partitionColumn": column, "lowerBound": str(lower), "upperBound": str(upper + 1),
-            "numPartitions": str(max(1, num_partitions))}
+def split_points_query(table: str, column: str, num_partitions: int) -> str:
+    """SQL for the first key of each of ``num_partitions`` parts that hold equally many rows."""
+    return (f"SELECT DISTINCT MIN({column}) AS first_key FROM "
+            f"(SELECT {column}, NTILE({max(1, num_partitions)}) OVER (ORDER BY {column}) AS part "
+            f"FROM {table} WHERE {column} IS NOT NULL) parts GROUP BY part")
 
 
-def key_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column: str
-               ) -> tuple[int | None, int | None]:
-    """MIN and MAX of ``column``, computed by the database (one row comes back)."""
-    q = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-    row = spark.read.format("jdbc").options(**conn.options(query=q)).load().first()
-    return (row[0], row[1]) if row is not None else (None, None)
+def range_conditions(column: str, first_keys: Iterable[int]) -> list[str]:
+    """Conditions that each row meets exactly one of: no key, or a key between two first keys."""
+    inner = sorted(set(first_keys))[1:]
+    if not inner:
+        return [f"{column} IS NULL", f"{column} IS NOT NULL"]
+    return [f"{column} IS NULL", f"{column} < {inner[0]}",
+            *[f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(inner, inner[1:])],
+            f"{column} >= {inner[-1]}"]
 
 
 def read_jdbc_table(spark: SparkSession, conn: JdbcConnection, table: str,
                     partition_column: str | None = None, num_partitions: int = 8,
                     schema_ddl: str | None = None) -> DataFrame:
-    """Read a whole table in parallel ranges of ``partition_column``.
+    """Read a whole table in parallel ranges of the integer ``partition_column``.
+
+    Finding the ranges makes the database sort that column once; an index on it saves that.
 
     ``schema_ddl`` (e.g. ``"Customer_id BIGINT, Name STRING"``) fixes the Spark types of the
     columns, so keys above 2^53 stay exact BIGINTs whatever the driver reports.
     """
-    opts = conn.options(dbtable=table)
+    opts = conn.options()
     if schema_ddl:
         opts["customSchema"] = schema_ddl
-    if partition_column:
-        lo, hi = key_bounds(spark, conn, table, partition_column)
-        if lo is not None:
-            opts.update(partition_options(partition_column, int(lo), int(hi), num_partitions))
-    return spark.read.format("jdbc").options(**opts).load()
+    if not partition_column:
+        return spark.read.format("jdbc").options(**opts, dbtable=table).load()
+    points = read_jdbc_query(spark, conn, split_points_query(table, partition_column, num_partitions))
+    conditions = range_conditions(partition_column, [int(r[0]) for r in points.collect()])
+    return spark.read.jdbc(opts.pop("url"), table, predicates=conditions, properties=opts)
 
 
 def read_jdbc_query(spark: SparkSession, conn: JdbcConnection, query: str,

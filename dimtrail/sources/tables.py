@@ -30,6 +30,8 @@ FEED_SCHEMA = _schema(("CustomerID", LongType), ("Name", StringType), ("Address"
                       ("changed_at", TimestampNTZType))
 CSV_LINES_SCHEMA = _schema(("file_name", StringType), ("load_date", DateType),
                            ("line_no", LongType), ("line", StringType))
+QUARANTINE_SCHEMA = _schema(("file_name", StringType), ("line_no", LongType), ("line", StringType),
+                            ("reason", StringType))
 
 SCHEMAS = {
     "customer_scd2": TYPE2_SCHEMA,

@@ -169,6 +169,10 @@ class Type4StreamApplier(FeedApplier):
         super().__init__(ledger)
         self.base, self.current, self.history = base_current, current, feed_history
 
+    def whole_history(self, stored: DataFrame) -> DataFrame:
+        """The history stored before the stream began, and what the stream has added."""
+        return stored.unionByName(self.history.read())
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch, batch_id)
         if tag in self.current.tags():

@@ -9,8 +9,11 @@ import datetime as dt
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from dimtrail.operators.convert import type4_to_type2
+from dimtrail.operators.temporal import as_of_join, overlapping_pairs
 from dimtrail.operators.type2 import apply_type2_changes, type2_changes, type2_merge, type2_parts
 from dimtrail.operators.type3 import type3_merge
 from dimtrail.operators.type4 import type4_merge
@@ -292,3 +295,16 @@ def test_version_ends_single_row_per_load_reaches_window(spark):
     got = sorted((r["seq"], r["_end"]) for r in versions.collect())
     assert got == [(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 8)), (3, None)]
     assert [tuple(r) for r in first.collect()] == [(1, dt.date(2024, 1, 1))]
+
+
+def test_busy_key_in_reads_by_day(spark):
+    """One key has thousands of versions of one day, all but one without length."""
+    rows = [(1, "n", str(i), D, D, False) for i in range(3000)] + [(1, "n", "last", D, None, True)]
+    dim = spark.createDataFrame(rows + rows[-1:], TYPE2_SCHEMA)
+    assert [tuple(r) for r in overlapping_pairs(dim).collect()] == [(1, 1)]
+    events = spark.createDataFrame([(i, 1) for i in range(3000)], "id long, k long")
+    got = as_of_join(events, dim, "k", F.lit(D))
+    assert got.count() == 3000 and got.where("stored_Address = 'last'").count() == 3000
+    history = dim.select("Customer_id", "Name", "Address", F.lit(D).alias("Modify_on"))
+    rebuilt = type4_to_type2(spark.createDataFrame([], TYPE4_CURRENT_SCHEMA), history)
+    assert rebuilt.count() == 3001 and rebuilt.where(F.col("Start_date") < D).count() == 1

@@ -6,12 +6,11 @@ All inputs are small tables built here; locations live below the session's check
 import datetime as dt
 
 import pytest
-from pyspark.sql.types import LongType
 
 from dimtrail.plans import incremental as inc
 from dimtrail.sinks.table_log import TableLog
-from dimtrail.sources.tables import (FEED_SCHEMA, TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
-                                     TYPE4_HISTORY_SCHEMA)
+from dimtrail.sources.tables import (FEED_SCHEMA, QUARANTINE_SCHEMA, TYPE2_SCHEMA, TYPE3_SCHEMA,
+                                     TYPE4_CURRENT_SCHEMA, TYPE4_HISTORY_SCHEMA)
 from dimtrail.streaming.apply import (LEDGER_SCHEMA, Type2StreamApplier, Type3StreamApplier,
                                       Type4StreamApplier,
                                       feed_stream, run_stream)
@@ -94,13 +93,9 @@ def test_several_loads_per_commit_match_single_loads(spark, work_dir):
 
 
 def test_csv_drop_job_quarantines_and_merges(spark, work_dir):
-    from pyspark.sql.types import StringType, StructField, StructType
     table = inc.type2_table(spark, f"{work_dir}/t")
     inc.create_table(table, spark.createDataFrame(STORED, TYPE2_SCHEMA))
-    q_schema = StructType([StructField("file_name", StringType()),
-                           StructField("line_no", LongType()),
-                           StructField("line", StringType()), StructField("reason", StringType())])
-    quarantine = TableLog(spark, f"{work_dir}/q", q_schema)
+    quarantine = TableLog(spark, f"{work_dir}/q", QUARANTINE_SCHEMA)
     lines = spark.createDataFrame(
         [("d/a.csv", D1, 1, "CustomerID,Name,Address"), ("d/a.csv", D1, 2, '1,"A, Jr",x'),
          ("d/a.csv", D1, 3, "1,B,y"), ("d/a.csv", D1, 4, '2,"open'), ("d/b.csv", D1, 1, "h"),
@@ -114,6 +109,13 @@ def test_csv_drop_job_quarantines_and_merges(spark, work_dir):
                      [(1, "a0", "x0", dt.date(2020, 1, 1), D1, False), (1, "A, Jr", "x", D1, D1, False),
                       (1, "B", "y", D1, None, True), (5, "e0", "w0", dt.date(2020, 1, 1), None, True)],
                      "table")
+    three = inc.type3_table(spark, f"{work_dir}/t3")
+    inc.create_table(three, spark.createDataFrame([(1, "a0", "x0", None)], TYPE3_SCHEMA))
+    quarantine3 = TableLog(spark, f"{work_dir}/q3", QUARANTINE_SCHEMA)
+    assert inc.csv_drop_into_type3(three, quarantine3, lines, D1)
+    assert not inc.csv_drop_into_type3(three, quarantine3, lines, D1)
+    assert_same_rows(three.read().collect(), [(1, "a0", "y", "x")], "type 3 table")
+    assert quarantine3.read().count() == 2
 
 
 def test_type3_and_type4_load_jobs_match_backfills(spark, work_dir):
@@ -210,6 +212,8 @@ def test_type4_stream_history(spark, work_dir):
                                             (5, "e0", "w0"), (None, "n", "m")], "current")
     assert_same_rows(hist.read().collect(), [(1, "a0", "x0", D1), (1, "a1", "x1", D2),
                                              (1, "a2", "x2", D3)], "history")
+    before = spark.createDataFrame([(1, "a", "x", dt.date(2020, 1, 1))], TYPE4_HISTORY_SCHEMA)
+    assert applier.whole_history(before).count() == 4
 
 
 @pytest.mark.parametrize("stop_at", [0, 1])
