@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -54,10 +55,12 @@ def _points(text: str) -> np.ndarray:
 
 
 def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
-    """Moves of the automaton that accepts every substring of ``codes``.
+    """Moves of the automaton that accepts every substring of ``codes``, stored sparsely.
 
-    Row ``state``, column ``code`` holds 2 * next state, plus 1 where the substring ends and a
-    new phrase begins with this code.  State 0 is the start of a text.
+    A state is a place in the array, and its move by a code lies that many entries further on.
+    An entry holds the state it belongs to in the upper half and 2 * next state in the lower one.
+    Where the entry belongs to another state, the substring ends and a new phrase begins: the
+    move is that of state 0, whose entries come first and are marked by an added 1.
     """
     moves, link, length, last = [{}], [-1], [0], 0
     for c in codes:
@@ -82,16 +85,35 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
                     moves[p][c] = clone
                     p = link[p]
         last = state
-    strange = len(moves)   # after a character that no phrase holds
-    first = np.full(width, 2 * strange, np.int32)
-    for c, to in moves[0].items():
-        first[c] = 2 * to
-    table = np.tile(first | 1, (strange + 1, 1))
-    table[0] = first
+    return _packed(moves, width)
+
+
+def _packed(moves: list[dict[int, int]], width: int) -> np.ndarray:
+    """Lay the moves of all states into one array, those of states with many moves first.
+
+    A state whose moves fit into none of the places tried gets a new stretch at the end.
+    """
+    taken = bytearray(2 * sum(map(len, moves)) + 2 * width)
+    place, used, pick = {0: 0}, {0}, Random(0)
+    for state in sorted(range(1, len(moves)), key=lambda s: -len(moves[s])):
+        out = moves[state]
+        at, tries = 0, 0
+        while out and (at in used or any(taken[at - width + c] for c in out)):
+            at, tries = width + pick.randrange(len(taken) - width), tries + 1
+            if tries > 50:
+                at = width + len(taken)
+                taken.extend(bytes(width))
+        place[state] = at       # a state without moves is like the start: any code begins a phrase
+        used.add(at)
+        for c in out:
+            taken[at - width + c] = 1
+    table = np.full(width + len(taken), -1 << 32, np.int64)
+    table[:width] = 1
     for state, out in enumerate(moves):
+        at = place[state]
         for c, to in out.items():
-            table[state, c] = 2 * to
-    table[:, END] = 0
+            table[at + c] = (at << 32) + 2 * place[to] + (state == 0)
+    table[END] = 0
     return table
 
 
@@ -99,12 +121,12 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
 def _model(samples: Samples) -> tuple[np.ndarray, list[np.ndarray]]:
     """Code of every character, and each language's automaton."""
     letters = _letters()
-    codes = np.where(letters, STRANGE, GAP).astype(np.uint8)
-    known = sorted({c for _, s in samples for c in s.lower() if c.isalpha()})[:250]
+    codes = np.where(letters, STRANGE, GAP).astype(np.int32)
+    known = sorted({c for _, s in samples for c in s.lower() if c.isalpha()})
     for i, c in enumerate(known):
         codes[[ord(x) for x in {c, *(u for u in (c.upper(), c.title()) if len(u) == 1)}]] = GAP + 1 + i
     width = GAP + 1 + len(known)
-    return codes, [suffix_automaton(_squeezed(codes[_points(s)]).tolist(), width).ravel()
+    return codes, [suffix_automaton(_squeezed(codes[_points(s)]).tolist(), width)
                    for _, s in samples]
 
 
@@ -118,21 +140,23 @@ def _squeezed(codes: np.ndarray) -> np.ndarray:
 def count_phrases(texts: list[np.ndarray], tables: list[np.ndarray], width: int) -> np.ndarray:
     """Phrases per text and language.  Whole texts are cut into lanes that are read in step."""
     lanes = [-(-len(t) // LANE) for t in texts]
-    grid = np.zeros((sum(lanes), LANE), np.uint8)
+    grid = np.zeros((sum(lanes), LANE), np.int32)
     flat, at = grid.ravel(), 0
     for t, n in zip(texts, lanes):
         flat[at:at + len(t)] = t
         at += n * LANE
-    steps = np.ascontiguousarray(grid.T).astype(np.int32)
+    steps = np.ascontiguousarray(grid.T)
     owner = np.repeat(np.arange(len(texts)), lanes)
     found = np.empty((len(texts), len(tables)))
     for k, table in enumerate(tables):
+        first = table[:width]
         state, phrases = np.zeros(len(grid), np.int32), np.zeros(len(grid), np.int32)
         for codes in steps:
-            move = table[state * width + codes]
+            entry = table[state + codes]
+            move = np.where(entry >> 32 == state, entry, first[codes]).astype(np.int32)
             phrases += move & 1
             state = move >> 1
-        found[:, k] = np.bincount(owner, phrases + 1, len(texts))
+        found[:, k] = np.bincount(owner, phrases, len(texts))
     return found
 
 

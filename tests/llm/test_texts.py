@@ -194,3 +194,20 @@ def test_texts_without_a_language(spark):
     got = {r[0]: r[1] for r in docs.select("id", language.predicted_language("t", samples)).collect()}
     assert [got[i]["lang"] for i in (1, 2, 3)] == ["und"] * 3 and got[4]["lang"] == "de"
     assert docs.select(language.predicted_language("t", ())["lang"]).distinct().first()[0] == "und"
+
+
+def test_languages_with_thousands_of_letters():
+    import pandas as pd
+    from random import Random
+
+    # Made-up languages: words from two sets of ideographs that sort after 300 other letters.
+    def words(start, seed, n):
+        pick = Random(seed)
+        known = ["".join(chr(start + 2 * Random(start + w).randrange(1500) + k) for k in (0, 2))
+                 for w in range(400)]
+        return " ".join(pick.choice(known) for _ in range(n))
+
+    many = "".join(map(chr, range(0x1200, 0x1340)))
+    samples = (("a", many), ("b", words(0x5000, 1, 4000)), ("c", words(0x5001, 2, 4000)))
+    texts = pd.Series([words(0x5000 + i % 2, 10 + i, 30) for i in range(20)])
+    assert language.classify(texts, samples)["lang"].tolist() == ["b", "c"] * 10
