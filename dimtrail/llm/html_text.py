@@ -24,14 +24,16 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em",
           "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br", "img"}
-#: Elements that never hold the article's text.
+#: Elements that hold no part of the article, unless they are wrapped around all of it.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "object",
          "audio", "video", "canvas"}
-#: Words in class, id or role that name the parts around an article.
+#: Words in class, id or role that name the parts around an article, or a wrapper of both.
 AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|"
                     r"disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|"
                     r"related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
                     r"(?:$|[\s_-])", re.I)
+ARTICLE = {"article", "main"}
+LITTLE = 250   # characters; an article with less is none if a part left out holds ten times as much
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: An opening tag ends open elements of these names, up to the enclosing element named last.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
@@ -99,7 +101,7 @@ def parse(page: str) -> Element:
                 node = up.parent
             named = " ".join(x for found in NAMED.findall(rest) for x in found)
             around = name in ASIDE or bool(AROUND.search(named)) or (
-                name == "header" and not _inside(node, {"article", "main"}))
+                name == "header" and not _inside(node, ARTICLE))
             child = Element(name, node, around)
             node.children.append(child)
             node.parts.append(child)
@@ -114,6 +116,40 @@ def _inside(node: Element | None, names: set[str]) -> Element | None:
     return node
 
 
+def open_wrappers(root: Element) -> None:
+    """Look into named parts that turn out to be wrapped around the article.
+
+    These hold an article or main element, or most of the page's text outside links, while the
+    rest of the page has next to none.  Their own parts are then judged in the same way.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(node.children)
+    plain, inside = {}, {}   # text outside links; the same within article elements
+    for node in reversed(nodes):
+        plain[node] = node.chars - node.link_chars + sum(plain[c] for c in node.children)
+        inside[node] = (plain[node] if node.name in ARTICLE and not node.around
+                        else sum(inside[c] for c in node.children))
+    while True:
+        shut, article, stack = [], 0, [(root, False)]
+        while stack:
+            node, within = stack.pop()
+            within = within or node.name in ARTICLE
+            article += (node.chars - node.link_chars) * within
+            shut += [c for c in node.children if c.around]
+            stack += [(c, within) for c in node.children if not c.around]
+
+        def missing(size: int) -> bool:
+            return size > 10 * article and article < LITTLE
+
+        wrappers = ([c for c in shut if missing(inside[c])]
+                    or [c for c in shut if missing(plain[c]) and 2 * plain[c] > plain[root]])
+        if not wrappers:
+            return
+        for c in wrappers:
+            c.around = False
+
+
 def _in_order(root: Element) -> list[Element]:
     """Elements that may hold the article, parents first."""
     found, stack = [], [root]
@@ -147,13 +183,14 @@ def measure(nodes: list[Element]) -> None:
 
 def main_elements(root: Element) -> list[Element]:
     """The elements that hold the main text, in page order."""
+    open_wrappers(root)
     nodes = _in_order(root)
     measure(nodes)
     best = max(nodes, key=lambda n: n.total)
     threshold, up = best.density, best
     while up is not None:
         threshold, up = min(threshold, up.density), up.parent
-    article = _inside(best, {"article", "main"})
+    article = _inside(best, ARTICLE)
     if article is not None:
         return [article]
     chosen, stack = [], [root]

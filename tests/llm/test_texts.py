@@ -116,6 +116,22 @@ def test_densest_part_wins_without_telling_names():
     assert main_text(page).count("\n\n") == 3 and "link" not in main_text(page)
 
 
+WORDS = "<p>" + "some words of a long article text " * 9 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<form id=f><nav><p>no</p></nav><div>{}</div><div class=comments><p>no</p></div></form>",
+    "<div class='content-sidebar-wrap'><main>{}</main><div class=sidebar><p>no</p></div></div>",
+    "<main><div class='has-sidebar'><div>{}</div><div class=sidebar><p>no</p></div></div></main>"])
+def test_named_wrappers_of_the_article_are_looked_into(page):
+    assert main_text(page.format(WORDS * 3)) == main_text(f"<article>{WORDS * 3}</article>") != ""
+
+
+def test_long_comments_do_not_count_as_a_wrapper():
+    page = f"<article>{WORDS}</article><div id=comments>{'<p>Nice, said someone.</p>' * 99}</div>"
+    assert main_text(page) == main_text(WORDS) != ""
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<div>" * 5000, "</p></p>", "<!--", "<a b='"])
 def test_broken_pages_have_a_text(page):
     assert isinstance(main_text(page), str)
