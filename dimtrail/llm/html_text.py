@@ -182,21 +182,25 @@ def measure(nodes: list[Element]) -> None:
 
 
 def main_elements(root: Element) -> list[Element]:
-    """The elements that hold the main text, in page order."""
+    """The elements that hold the main text, in page order.
+
+    An article may be cut into several article elements side by side; those that are not mostly
+    links all count, however dense they are.
+    """
     open_wrappers(root)
     nodes = _in_order(root)
     measure(nodes)
     best = max(nodes, key=lambda n: n.total)
+    best = _inside(best, ARTICLE) or best
     threshold, up = best.density, best
     while up is not None:
         threshold, up = min(threshold, up.density), up.parent
-    article = _inside(best, ARTICLE)
-    if article is not None:
-        return [article]
+    parts = [c for c in best.parent.children if c is best or (
+        c.name == best.name == "article" and 2 * c.link_chars < c.chars)] if best.parent else [best]
     chosen, stack = [], [root]
     while stack:
         node = stack.pop()
-        if node is best or (node.density >= threshold and node.parent is not None
+        if node in parts or (node.density >= threshold and node.parent is not None
                             and not _holds(node, best)):
             chosen.append(node)
         else:

@@ -132,6 +132,12 @@ def test_long_comments_do_not_count_as_a_wrapper():
     assert main_text(page) == main_text(WORDS) != ""
 
 
+def test_an_article_in_several_elements_is_whole():
+    parts = [WORDS * 5, "<h2>Short</h2><p>A few words.</p>", WORDS * 2]
+    page = "<main>" + "".join(f"<article>{p}</article>" for p in parts) + "</main><footer>no</footer>"
+    assert main_text(page) == "\n\n".join(main_text(f"<article>{p}</article>") for p in parts)
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<div>" * 5000, "</p></p>", "<!--", "<a b='"])
 def test_broken_pages_have_a_text(page):
     assert isinstance(main_text(page), str)
