@@ -4,12 +4,13 @@ Patterns find the protected entities: email and IP addresses, card and phone num
 that keeps turning up near one entity, and hardly elsewhere, reveals the entity even after it
 is gone.  How much it reveals is its pointwise mutual information with the entity over the
 corpus, as a share of the entity's own information content.  Terms over one threshold are
-generalised, those over a higher one are removed.
+generalised, those over a higher one are removed, wherever they stand in any text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -82,14 +83,29 @@ def nearby_terms(text: str, spans: list[Span], reach: int, width: int = 400) ->
         places = [(s, e) for s, e in places if not any(s < b and a < e for a, b, _ in spans)]
         terms = [text[s:e].lower() for s, e in places]
         context = xxhash.xxh64_intdigest("\n".join(terms)) >> 1
-        found += [{"entity": entity, "context": context, "term": t, "start": s, "end": e}
-                  for t, (s, e) in zip(terms, places)]
+        found += [{"entity": entity, "context": context, "term": t} for t in terms]
+    return found
+
+
+def places_of_terms(text: str, kinds: dict[str, str]) -> list[dict]:
+    """Every place of the terms in a text, but for those inside an entity."""
+    starts, ends = [], []
+    for start, end, _ in entities(text):
+        starts.append(start)
+        ends.append(max(end, ends[-1] if ends else 0))
+    found = []
+    for m in TERM.finditer(text):
+        kind = kinds.get(m[0].lower())
+        if kind:
+            before = bisect_left(starts, m.end())    # entities that start before the term ends
+            if not before or ends[before - 1] <= m.start():
+                found.append({"start": m.start(), "end": m.end(), "kind": kind})
     return found
 
 
 def _scan(docs: DataFrame, text: str, reach: int) -> Column:
     @F.pandas_udf("spans array<struct<start:long,end:long,kind:string>>, near array<struct<"
-                  "entity:long,context:long,term:string,start:long,end:long>>")
+                  "entity:long,context:long,term:string>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spans = [entities(t) if t else [] for t in batch]
@@ -99,6 +115,10 @@ def _scan(docs: DataFrame, text: str, reach: int) -> Column:
     return scan(F.col(text))
 
 
+def distinct_words(text: str) -> Column:
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+
+
 def revealing_terms(near: DataFrame, texts: DataFrame, total: int, contexts: int = 3,
                     general: float = 0.6, removed: float = 0.9) -> DataFrame:
     """(entity, term, kind) for terms that disclose an entity.
@@ -114,8 +134,7 @@ def revealing_terms(near: DataFrame, texts: DataFrame, total: int, contexts: int
     pairs = (seen.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
              .where(F.col("n_both") >= contexts).join(of_entity, "entity"))
     # Counted before the join, so that a common word is one row there and not one per text.
-    spread = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
-                           .alias("term"))
+    spread = (texts.select(F.explode(distinct_words("text")).alias("term"))
               .groupBy("term").agg(F.count("*").alias("df")))
     n = F.lit(float(max(total, 2)))
     gain = F.log(F.col("n_both") / F.col("n_entity") * n / F.col("df"))
@@ -126,6 +145,26 @@ def revealing_terms(near: DataFrame, texts: DataFrame, total: int, contexts: int
                     .otherwise("general").alias("kind")))
 
 
+def disclosing_places(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """(text_key, terms) for every text that holds a disclosing term, near an entity or not.
+
+    A term that is generalised for one entity and removed for another is removed.
+    """
+    kinds = measured(telling.groupBy("term").agg(F.max("kind").alias("kind")))
+    keyed = texts.select(text_key("id", "text").alias("text_key"), "text")
+    held = (keyed.select("text_key", F.explode(distinct_words("text")).alias("term"))
+            .join(kinds, "term").groupBy("text_key")
+            .agg(F.collect_set(F.struct("term", "kind")).alias("held")))
+
+    @F.pandas_udf("array<struct<start:long,end:long,kind:string>>")
+    def places(texts: pd.Series, held: pd.Series) -> pd.Series:
+        return pd.Series([places_of_terms(t, {h["term"]: h["kind"] for h in x})
+                          for t, x in zip(texts, held)], dtype=object)
+
+    return (keyed.join(measured(held), "text_key").dropDuplicates(["text_key"])
+            .select("text_key", places("text", "held").alias("terms")))
+
+
 def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = 8
                    ) -> DataFrame:
     """Where each document holds personal data or terms that disclose it.
@@ -140,9 +179,7 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            .select("id", "text_key", "s.*"))
     near = scanned.where(F.size("near") > 0).select("text_key", F.inline("near"))
     telling = revealing_terms(near, texts, scanned.count())
-    terms = (near.join(measured(telling), ["entity", "term"])
-             .groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind")))
-                                      .alias("terms")))
+    terms = disclosing_places(texts, telling)
     return (scanned.select("id", "text_key", "spans").join(measured(terms), "text_key", "left")
             .select(F.col("id").alias(doc_id), "text_key", "spans",
                     F.coalesce("terms", F.expr("array()").cast(

@@ -57,6 +57,18 @@ def test_terms_that_give_an_entity_away_are_found_and_removed(spark):
     assert personal_spans(docs.limit(0)).collect() == []
 
 
+def test_disclosing_terms_go_from_whole_texts_and_all_texts(spark):
+    far = " and more words about bread" * 30
+    rows = [(i, f"note {i} from Zorblat the baker at z@example.org about {i * 7}{far} by ZORBLAT, {i}")
+            for i in range(5)]
+    rows += [(5, "Only Zorblat was here, not zorblat@example.org"), (6, "Zorblatt is another word")]
+    rows += [(100 + i, f"note {i} from the baker about bread at number {i}") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in sanitised(docs).collect()}
+    assert not any("zorblat" in clean[i].lower() for i in range(6))
+    assert clean[5].count("[EMAIL]") == 1 and clean[6] == rows[6][1] and clean[100] == rows[7][1]
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     docs = spark.createDataFrame([(i, "Zorblat wrote z@example.org today") for i in range(20)]
                                  + [(99, "other words")], "doc_id long, text string")
