@@ -2,9 +2,9 @@
 
 Every vector keeps a short list of its nearest neighbours.  The lists start from windows over
 vectors sorted by the signs of random projections, and improve by comparing the neighbours of
-each vector with one another.  A list that holds nothing but links may be too short: the whole
-group around it is then compared tile by tile.  A brute-force search for some vectors tells
-which share of the links was found, and the search goes on until it is high enough.
+each vector with one another.  A list that ends in a link may be too short: its vector is then
+compared with all others.  A brute-force search for some vectors tells which share of the other
+links was found, and the search goes on until it is high enough.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from dimtrail.session import checkpointed
 NEIGHBOURS = 10     # length of a list
 ORDERS = 4          # random orders that lists start from
 SIGNS = 24          # projections whose signs make up an order
-SPAN = 1024         # vectors of an order, or of a tile, that are compared with each other
-AUDITED = 256       # vectors searched for by brute force
+SPAN = 1024         # vectors of an order that are compared with each other
+BLOCK = 8192        # vectors that one pass over the table compares with all others
+AUDITED = 256       # vectors with links, and as many others, searched for by brute force
 ROUNDS = 20
 FOUND = "src long, dst long, sim double, link boolean"
 
@@ -134,25 +135,47 @@ def neighbours_of_neighbours(lists: DataFrame, points: DataFrame, threshold: flo
     return rows.select("at", "id", "vec", "least").mapInPandas(introduce, FOUND)
 
 
-def recall(points: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of the links of some vectors, found by brute force, that lie within one group."""
-    asked = points.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "vec").collect()
+def marked(points: DataFrame, lists: DataFrame) -> DataFrame:
+    """The vectors with ``full``, true if the list may lack links, and ``some``, if it has any."""
+    ends = lists.select(F.col("src").alias("id"), F.element_at("near", -1)["link"].alias("full"),
+                        F.element_at("near", 1)["link"].alias("some"))
+    return checkpointed(points.join(ends, "id", "left").select(
+        *points.columns, F.coalesce("full", F.lit(True)).alias("full"),
+        F.coalesce("some", F.lit(False)).alias("some")))
+
+
+def listed_links(lists: DataFrame) -> DataFrame:
+    """Links (src, dst) that some list holds, in both directions."""
+    one = lists.select("src", F.inline("near")).where("link").select("src", "dst")
+    return one.unionByName(one.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+
+
+def recall(points: DataFrame, lists: DataFrame, threshold: float) -> float:
+    """Share of the links of some vectors, found by brute force, that the lists hold.
+
+    Half of the vectors have links in their lists, so that there are links to ask for.  Vectors
+    with full lists are left out, as they are compared with all others anyway.
+    """
+    rest = points.where("NOT full")
+    asked = [r for some in ("some", "NOT some") for r in rest.where(some).orderBy(
+        F.xxhash64("id"), "id").limit(AUDITED).select("id", "vec").collect()]
+    if not asked:
+        return 1.0
     names, x = np.array([r["id"] for r in asked], np.int64), unit([r["vec"] for r in asked])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             i, j = np.nonzero(cosines(x, unit(batch["vec"])) >= threshold)
-            yield pd.DataFrame({"a": names[i], "b": batch["id"].to_numpy()[j]})
+            yield pd.DataFrame({"src": names[i], "dst": batch["id"].to_numpy()[j]})
 
-    true = (points.select("id", "vec").mapInPandas(search, "a long, b long").where("a != b")
-            .join(groups.select(F.col("node").alias("a"), F.col("component").alias("ga")), "a", "left")
-            .join(groups.select(F.col("node").alias("b"), F.col("component").alias("gb")), "b", "left"))
-    links, met = true.agg(F.count("*"), F.count_if(F.col("ga") == F.col("gb"))).first()
+    true = rest.select("id", "vec").mapInPandas(search, "src long, dst long").where("src != dst")
+    known = listed_links(lists).withColumn("met", F.lit(1))
+    links, met = true.join(known, ["src", "dst"], "left").agg(F.count("*"), F.count("met")).first()
     return met / links if links else 1.0
 
 
 def descend(points: DataFrame, threshold: float, least_recall: float) -> tuple[DataFrame, DataFrame]:
-    """Neighbour lists, and the groups that their links form, once enough links are found."""
+    """Neighbour lists and the marked vectors, once enough links are found."""
     def written(found: DataFrame) -> tuple[DataFrame, int]:
         lists = checkpointed(best_lists(found))
         links = lists.agg(F.sum(F.size(F.filter("near", lambda x: x["link"])))).first()[0]
@@ -165,57 +188,90 @@ def descend(points: DataFrame, threshold: float, least_recall: float) -> tuple[D
         grown, links = now - links, now
         if grown > 0.01 * links:
             continue
-        groups = checkpointed(connected_components(
-            lists.select("src", F.inline("near")).where("link"), "src", "dst"))
-        if recall(points, groups, threshold) >= least_recall:
-            return lists, groups
+        known = marked(points, lists)
+        if recall(known, lists, threshold) >= least_recall:
+            return lists, known
         flat = lists.select("src", F.inline("near")).select("src", "dst", "sim", "link")
         lists, links = written(flat.unionByName(first_neighbours(points, threshold, step * ORDERS)))
     raise RuntimeError(f"less than {least_recall:.0%} of the links found in {ROUNDS} rounds")
 
 
-def linked_copies(points: DataFrame, lists: DataFrame, groups: DataFrame, threshold: float
-                  ) -> DataFrame:
-    """(id, linked): how many vectors, copies counted, link with each vector of a group.
+def pivots(x: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Parts of the rows, each of them linked with the part's first row."""
+    left, parts = np.arange(len(x)), []
+    while len(left):
+        near = x[left] @ x[left[0]] >= threshold
+        near[0] = True
+        parts.append(left[near])
+        left = left[~near]
+    return parts
+
 
-    Lists with an entry that is no link hold every link of their vector.  Groups in which some
-    list is full of links are compared whole, tile against tile.
+def links_of_full_lists(points: DataFrame, threshold: float) -> DataFrame:
+    """Compare the vectors with full lists with all vectors.
+
+    Returns rows (id, linked, peer): ``linked`` adds up to the vectors, copies counted, that link
+    with a vector of a full list, or to those with full lists that link with another one.  ``peer``
+    is a vector of the same group.  A vector is only compared with a part if its angle to the
+    part's first row is small enough for a link with any row of the part.
     """
-    full = lists.where((F.size("near") >= NEIGHBOURS) & F.element_at("near", -1)["link"])
-    wide = (full.join(groups, full["src"] == groups["node"]).select("component").distinct()
-            .withColumn("wide", F.lit(True)))
-    grouped = (groups.join(wide, "component", "left")
-               .select(F.col("node").alias("id"), "component", "wide"))
-    listed = lists.select("src", F.inline("near")).where("link").select("src", "dst")
-    listed = listed.unionByName(listed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    short = (listed.distinct().join(grouped.where("wide IS NULL"), F.col("src") == F.col("id"))
-             .select("src", "dst").join(points.select(F.col("id").alias("dst"), "copies"), "dst")
-             .select(F.col("src").alias("id"), F.col("copies").alias("linked")))
+    full = points.where("full").select("id", "vec", "copies")
+    blocks = -(-full.count() // BLOCK)
+    found = points.sparkSession.createDataFrame([], "id long, linked long, peer long")
+    for block in range(blocks):
+        rows = full.where(F.expr(f"pmod(xxhash64(id), {blocks}) = {block}")).orderBy("id").collect()
+        if rows:
+            found = found.unionByName(_compared_with_all(points, rows, threshold))
+    return checkpointed(found)
+
+
+def _compared_with_all(points: DataFrame, rows: list, threshold: float) -> DataFrame:
+    names, x = np.array([r["id"] for r in rows], np.int64), unit([r["vec"] for r in rows])
+    weight = np.array([r["copies"] for r in rows], np.int64)
+    parts = pivots(x, threshold)
+    first = np.array([p[0] for p in parts])
+    angle = np.arccos(min(1.0, threshold))
+    reach = np.array([np.cos(min(np.pi, angle + np.arccos(np.clip(x[p] @ x[p[0]], -1, 1)).max()))
+                      for p in parts]) - 1e-6
 
-    members = grouped.where("wide").join(points, "id")
-    tiles = (grouped.where("wide").groupBy("component")
-             .agg(F.ceil(F.count("*") / SPAN).cast("long").alias("tiles")))
-    met = (members.join(tiles, "component")
-           .withColumn("tile", F.expr("pmod(xxhash64(id), tiles)"))
-           .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)")))
-           .select("id", "vec", "copies", "component", "tile", F.least("tile", "other").alias("lo"),
-                   F.greatest("tile", "other").alias("hi")))
-
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        x, copies = unit(pdf["vec"]), pdf["copies"].to_numpy()
-        own = (pdf["tile"] == pdf["lo"]).to_numpy()
-        near = x @ x.T >= threshold
-        if not own.all():                 # two tiles: only pairs across are counted here
-            near &= own[:, None] != own[None, :]
-        elif pdf["lo"].iloc[0] == pdf["hi"].iloc[0]:
-            np.fill_diagonal(near, False)
-        else:                             # the other tile has no rows
-            near[:] = False
-        return pd.DataFrame({"id": pdf["id"], "linked": near @ copies})
-
-    whole = (met.groupBy("component", "lo", "hi")
-             .applyInPandas(compare, "id long, linked long"))
-    return short.unionByName(whole).groupBy("id").agg(F.sum("linked").alias("linked"))
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        linked = np.zeros(len(names), np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), SPAN):
+                some = batch.iloc[at:at + SPAN]
+                y, ids, copies = unit(some["vec"]), some["id"].to_numpy(), some["copies"].to_numpy()
+                others = np.zeros(len(ids), np.int64)
+                close = cosines(x[first], y) >= reach[:, None]
+                for k in np.flatnonzero(close.any(axis=1)):
+                    part, j = parts[k], np.flatnonzero(close[k])
+                    near = cosines(x[part], y[j]) >= threshold
+                    near &= names[part][:, None] != ids[j]
+                    linked[part] += near @ copies[j]
+                    others[j] += weight[part] @ near
+                    met = ids[j][near.any(axis=0)]
+                    yield pd.DataFrame({"id": met, "linked": 0, "peer": names[part[0]]})
+                own = (others > 0) & ~some["full"].to_numpy(bool)
+                yield pd.DataFrame({"id": ids[own], "linked": others[own], "peer": ids[own]})
+        own = linked > 0
+        yield pd.DataFrame({"id": names[own], "linked": linked[own], "peer": names[own]})
+
+    return points.select("id", "vec", "copies", "full").mapInPandas(
+        search, "id long, linked long, peer long")
+
+
+def linked_groups(points: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+    """(id, linked, component) of every vector with links; copies count in ``linked``."""
+    found, listed = links_of_full_lists(points, threshold), checkpointed(listed_links(lists))
+    groups = connected_components(listed.unionByName(
+        found.where("id != peer").select(F.col("id").alias("src"), F.col("peer").alias("dst"))),
+        "src", "dst")
+    rest = points.where("NOT full")
+    short = (listed.join(rest.select(F.col("id").alias("src")), "src")
+             .join(rest.select(F.col("id").alias("dst"), "copies"), "dst")
+             .select(F.col("src").alias("id"), F.col("copies").alias("linked")))
+    linked = short.unionByName(found.select("id", "linked")).groupBy("id").agg(
+        F.sum("linked").alias("linked"))
+    return groups.withColumnRenamed("node", "id").join(linked, "id")
 
 
 def near_vector_groups(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding",
@@ -238,9 +294,8 @@ def near_vector_groups(vectors: DataFrame, vec_id: str = "vec_id", vector: str =
         found = firsts.select("id", F.lit(0).cast("long").alias("linked"),
                               F.col("id").alias("component"))
     else:
-        lists, groups = descend(firsts, threshold, least_recall)
-        found = groups.withColumnRenamed("node", "id").join(
-            linked_copies(firsts, lists, groups, threshold), "id")
+        lists, points = descend(firsts, threshold, least_recall)
+        found = linked_groups(points, lists, threshold)
     known = firsts.join(found, "id", "left").select(
         F.col("vec").alias("v"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n"),
         F.coalesce("component", "id").alias("c"))

@@ -31,3 +31,18 @@ def test_single_vector_and_empty_table(spark):
     one = spark.createDataFrame([(4, [1.0, 2.0], 1)], SCHEMA)
     assert [tuple(r) for r in near_vector_groups(one).collect()] == [(4, 0, 4, True)]
     assert near_vector_groups(one.limit(0)).collect() == []
+
+
+def test_links_between_tight_clusters(spark):
+    rng = np.random.default_rng(5)
+    axes = np.linalg.qr(rng.standard_normal((48, 48)))[0]
+    # Cosines are about 0.99 inside each cluster of 15 and 0.96 across the two.
+    centres = [axes[0] + 0.125 * axes[1], axes[0] - 0.125 * axes[1]]
+    tight = [c + 0.1 * axes[2 + i] for c in centres for i in range(15)]
+    vectors = np.concatenate([tight, rng.standard_normal((300, 48))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    got = {r["vec_id"]: tuple(r)[1:] for r in
+           near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, l int"))
+           .collect()}
+    assert all(got[i] == (29, 0, i == 0) for i in range(30))
+    assert all(got[i] == (0, i, True) for i in range(30, 330))
