@@ -86,3 +86,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     odd = spark.createDataFrame([(7, 7), (None, 3)], "a long, b long")
     got = dict(connected_components(chain.unionByName(star).unionByName(odd)).collect())
     assert got == {i: 0 for i in range(60)} | {i: 100 for i in range(100, 160)}
+
+
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    from corpus_pipeline import drop_near_duplicates
+    a, b, c = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "green", "blue"))
+    rows = [(1, a), (1, a), (2, a), (None, a), (3, b), (3, c), (None, "x y z"), (None, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (3, b), (3, c), (None, "x y z")], key=str)
