@@ -1,7 +1,7 @@
 """Jobs over a folder of Parquet tables: each applies one operator to its whole table.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``pages`` (page_id, url, html), ``benchmark`` (text) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from dimtrail.llm.near_vectors import near_vector_groups
 from dimtrail.llm.packing import pack_documents
 from dimtrail.llm.personal_data import KINDS, personal_spans
 from dimtrail.llm.quality import judged
+from dimtrail.llm.resampling import resampled
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +122,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", held_out().alias("held_out"),
                         predicted_language("text", samples).alias("p"))
             .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the drawn quarter."""
+    return resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
