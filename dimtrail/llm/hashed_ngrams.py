@@ -59,7 +59,12 @@ def crc32(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, before: np.
     return out
 
 
-def stretches(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of the longest runs of true values."""
+def words_in(inside: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, length, text) of every longest run of word bytes, none of which crosses two texts."""
     edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
-    return edges[::2], edges[1::2] - edges[::2]
+    starts, ends = edges[::2], edges[1::2]
+    joined = np.unique(places[1:-1])
+    joined = joined[(joined > 0) & (joined < len(inside))]
+    joined = joined[inside[joined] & inside[joined - 1]]
+    starts, ends = np.sort(np.append(starts, joined)), np.sort(np.append(ends, joined))
+    return starts, ends - starts, np.searchsorted(places, starts, side="right") - 1

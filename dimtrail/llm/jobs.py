@@ -24,6 +24,7 @@ from dimtrail.llm.packing import pack_documents
 from dimtrail.llm.personal_data import KINDS, personal_spans
 from dimtrail.llm.quality import judged
 from dimtrail.llm.resampling import resampled
+from dimtrail.llm.text_classifier import rated
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -127,3 +128,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Weight of every document by its likeness to the benchmark texts, and the drawn quarter."""
     return resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str, least: float = 0.3) -> DataFrame:
+    """Score of every document, learned from the labels of four fifths of the ids."""
+    left_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, folder, "labels").where(~left_out).select("doc_id", F.expr("quality = 1"))
+    return (rated(table(spark, folder, "documents"), labels)
+            .select("doc_id", left_out.alias("held_out"), "score",
+                    (F.col("score") >= least).cast("int").alias("predicted")))

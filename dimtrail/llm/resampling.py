@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimtrail.llm.batches import bounded_batches
-from dimtrail.llm.hashed_ngrams import crc32, stretches, utf8
+from dimtrail.llm.hashed_ngrams import crc32, utf8, words_in
 from dimtrail.operators.numbering import numbered
 from dimtrail.session import checkpointed
 
@@ -41,16 +41,7 @@ def ngram_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     """(words per text, text of each n-gram, bucket of each n-gram) for all words and word pairs."""
     data, places = utf8(texts)
     data = _folded()[data]
-    inside = data > 0
-    starts, lengths = stretches(inside)
-    # A word character at the end of one text does not join the next text's first word.
-    joined = np.setdiff1d(places[1:-1], [0, len(data)])
-    joined = joined[inside[joined] & inside[joined - 1]]
-    if len(joined):
-        ends = np.sort(np.concatenate([starts + lengths, joined]))
-        starts = np.sort(np.concatenate([starts, joined]))
-        lengths = ends - starts
-    owner = np.searchsorted(places, starts, side="right") - 1
+    starts, lengths, owner = words_in(data > 0, places)
     words = crc32(data, starts, lengths)
     second = np.flatnonzero(owner[1:] == owner[:-1]) + 1
     space, one = np.array([32], np.uint8), np.ones(len(second), np.int64)
