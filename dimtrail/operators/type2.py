@@ -101,8 +101,8 @@ def skip_unchanged_rows(dim: DataFrame, batch: DataFrame, cols: Type2Columns,
     """Drop batch rows that repeat the key's state before them.
 
     The state before a row is the key's previous batch row, or for its first row the key's
-    single stored current row.  Keys without exactly one current row, and NULL keys, keep
-    all their rows.  Values compare exactly with NULL equal to NULL.
+    single stored current row.  Keys without exactly one current row keep their first row, and
+    NULL keys keep all rows.  Values compare exactly with NULL equal to NULL.
     """
     key = list(cols.key)
     keyed = batch.where(all_not_null(key))
@@ -116,7 +116,7 @@ def skip_unchanged_rows(dim: DataFrame, batch: DataFrame, cols: Type2Columns,
     same_prev = same_values([F.col(a) for a in attributes], [F.col(f"_p_{a}") for a in attributes])
     same_stored = same_values([F.col(a) for a in attributes],
                               [F.col(f"_s_{a}") for a in attributes])
-    skip = (F.col("_ncur") == 1) & F.when(F.col("_has_prev"), same_prev).otherwise(same_stored)
+    skip = F.when(F.col("_has_prev"), same_prev).otherwise((F.col("_ncur") == 1) & same_stored)
     kept = j.where(~F.coalesce(skip, F.lit(False))).select(*batch.columns)
     return kept.unionByName(batch.where(any_null(key)))
 
@@ -152,7 +152,6 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
     """
     cols = cols.resolve(dim)
     key = list(cols.key)
-    columns = list(dim.columns)
     attrs = cols.attributes(dim)
     extra = [effective_col] if effective_col else []
     batch = pick(batch, [*key, *attrs, *order_by, *extra])
@@ -171,6 +170,20 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
     versions, first_eff = version_ends(keyed, key, within, single_load=effective_col is None)
     versions = check_unique(versions, keyed, [*key, EFF, *within], ORDER_TIE)
 
+    v = versions.unionByName(unkeyed.withColumn(END, F.lit(None).cast(DateType())))
+    return parts_of_versions(dim, v, first_eff, cols, keep_untouched, strict)
+
+
+def parts_of_versions(dim: DataFrame, versions: DataFrame, first_eff: DataFrame,
+                      cols: Type2Columns = Type2Columns(), keep_untouched: bool = True,
+                      strict: bool = True) -> Type2Parts:
+    """The parts of a merge whose batch rows already know the day that ends them.
+
+    ``versions`` holds the batch rows with their effective and end days, ``first_eff`` one row per
+    batch key with the day on which its stored current row closes.
+    """
+    cols = cols.resolve(dim)
+    key, columns = list(cols.key), list(dim.columns)
     types = {f.name: f.dataType for f in dim.schema.fields}
     hits = first_eff.select(*key, F.col(EFF).alias("_hit_eff"))
     # Only current rows can change: closed history and NULL-flag rows bypass the join, so
@@ -190,8 +203,7 @@ def type2_parts(dim: DataFrame, batch: DataFrame, effective_date: dt.date | str
     if strict:
         expired = check_unique(expired, expired.select(*key), key, SEVERAL_CURRENT)
 
-    v = versions.unionByName(unkeyed.withColumn(END, F.lit(None).cast(DateType())))
-    return Type2Parts(untouched, expired, as_versions(v, dim, cols), columns, key)
+    return Type2Parts(untouched, expired, as_versions(versions, dim, cols), columns, key)
 
 
 def type2_merge(dim: DataFrame, batch: DataFrame, effective_date=None, **kw) -> DataFrame:

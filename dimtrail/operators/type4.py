@@ -81,7 +81,6 @@ def type4_parts(current: DataFrame, batch: DataFrame, effective_date: dt.date |
                 effective_col: str | None = None) -> Type4Parts:
     key = [resolve(current, k) for k in cols.key]
     columns = list(current.columns)
-    types = {f.name: f.dataType for f in current.schema.fields}
     extra = [effective_col] if effective_col and effective_col not in order_by else []
     b = pick(batch, [*columns, *[c for c in order_by if c not in columns], *extra])
     b = b.withColumn(EFF, F.col(effective_col).cast(DateType()) if effective_col
@@ -90,23 +89,36 @@ def type4_parts(current: DataFrame, batch: DataFrame, effective_date: dt.date |
 
     within = _within_load(order_by, effective_col)
     versions, first_eff = version_ends(keyed, key, within, single_load=effective_col is None)
-    versions = check_unique(versions, keyed, [*key, EFF, *within],
-                            "batch rows of one key tie on the ordering columns")
-    last = versions.where(F.col(END).isNull())
-    superseded = check_unique(versions.where(F.col(END).isNotNull()), keyed, [*key, EFF, *within],
-                              "batch rows of one key tie on the ordering columns").select(
+    unkeyed = b.where(any_null(key)).withColumn(END, F.lit(None).cast(DateType()))
+    parts = parts_of_versions(current, versions.unionByName(unkeyed), first_eff, cols)
+    parts.last, parts.superseded = (check_unique(
+        rows, keyed, [*key, EFF, *within], "batch rows of one key tie on the ordering columns")
+        for rows in (parts.last, parts.superseded))
+    return parts
+
+
+def parts_of_versions(current: DataFrame, versions: DataFrame, first_eff: DataFrame,
+                      cols: Type4Columns = Type4Columns()) -> Type4Parts:
+    """The parts of a merge whose batch rows already know the day that ends them.
+
+    ``versions`` holds the batch rows with their end days, ``first_eff`` one row per batch key with
+    the day on which its stored row is archived.
+    """
+    key = [resolve(current, k) for k in cols.key]
+    columns = list(current.columns)
+    types = {f.name: f.dataType for f in current.schema.fields}
+    superseded = versions.where(F.col(END).isNotNull()).select(
         *columns, F.col(END).alias(cols.modified))
+    staying = versions.where(F.col(END).isNull()).select(
+        *[F.col(c).cast(types[c]).alias(c) for c in columns])
 
     hits = first_eff.select(*key, F.col(EFF).alias("_hit_eff"))
     marked = current.join(hits, on=key, how="left")
     hit = F.col("_hit_eff").isNotNull()
     untouched = marked.where(~hit).select(*columns)
     archived = marked.where(hit).select(*columns, F.col("_hit_eff").alias(cols.modified))
-
-    touched_keys = marked.where(hit).select(*key)
-    last = last.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
-    unkeyed = b.where(any_null(key)).select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
-    return Type4Parts(untouched, archived, superseded, last, unkeyed, touched_keys, columns, key,
+    return Type4Parts(untouched, archived, superseded, staying.where(all_not_null(key)),
+                      staying.where(any_null(key)), marked.where(hit).select(*key), columns, key,
                       cols.modified)
 
 

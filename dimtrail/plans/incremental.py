@@ -10,15 +10,20 @@ exactly once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimtrail.operators.type2 import type2_parts
+from dimtrail.functions.columns import check_unique
+from dimtrail.operators import type2, type4
+from dimtrail.operators.timeline import EFF, END, split_last
+from dimtrail.operators.type2 import ORDER_TIE, Type2Parts, type2_parts
 from dimtrail.operators.type3 import apply_type3_changes, type3_merge
 from dimtrail.operators.type4 import Type4Parts, apply_type4_changes, type4_parts
-from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog, commit_together
+from dimtrail.sinks.table_log import (APPEND, REPLACE, TableLog, commit_together,
+                                      stage_together)
 from dimtrail.sources.csv_lines import parse_csv_lines
 from dimtrail.sources.feed import feed_batch
 from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
@@ -72,8 +77,9 @@ class Type2Store:
         if self.exists():
             return
         is_cur = F.col("Is_current").eqNullSafe(True)
-        commit_together((self.settled, REPLACE, [self.settled.stage(initial.where(~is_cur))]),
-                        (self.current, REPLACE, [self.current.stage(initial.where(is_cur))]), (tag,))
+        closed, open_ = stage_together([(self.settled, initial.where(~is_cur)),
+                                        (self.current, initial.where(is_cur))])
+        commit_together((self.settled, REPLACE, closed), (self.current, REPLACE, open_), (tag,))
 
     def commit_merge(self, batch: DataFrame, tags: tuple[str, ...], **merge_options) -> None:
         """Merge ``batch`` into the current rows; append what closes, replace what stays open.
@@ -81,13 +87,16 @@ class Type2Store:
         Both outputs are staged from one snapshot of the current rows and committed in one
         step, so readers see the table before or after the merge and never a mixture.
         """
-        parts = type2_parts(self.current.read(), batch, **merge_options)
+        self.commit_parts(type2_parts(self.current.read(), batch, **merge_options), tags)
+
+    def commit_parts(self, parts: Type2Parts, tags: tuple[str, ...]) -> None:
+        """Commit a merge of the current rows, written in one job."""
         is_cur = F.col("Is_current").eqNullSafe(True)
         versions = parts.all_versions()
         closing = parts.expired.unionByName(versions.where(~is_cur))
         staying = parts.untouched.unionByName(versions.where(is_cur))
-        commit_together((self.settled, APPEND, [self.settled.stage(closing)]),
-                        (self.current, REPLACE, [self.current.stage(staying)]), tags)
+        closed, open_ = stage_together([(self.settled, closing), (self.current, staying)])
+        commit_together((self.settled, APPEND, closed), (self.current, REPLACE, open_), tags)
 
 
 def type2_table(spark: SparkSession, location: str) -> Type2Store:
@@ -110,12 +119,11 @@ def commit_type4(current: TableLog, history: TableLog, parts: Type4Parts, tags:
 
     Loads whose history rows were appended on their own before are not archived again.
     """
-    cur_path = current.stage(parts.current())
     if set(tags) <= history.tags():
-        current.commit(REPLACE, [cur_path], tags=tags)
+        current.commit(REPLACE, [current.stage(parts.current())], tags=tags)
     else:
-        commit_together((history, APPEND, [history.stage(parts.history())]),
-                        (current, REPLACE, [cur_path]), tags)
+        archived, rows = stage_together([(history, parts.history()), (current, parts.current())])
+        commit_together((history, APPEND, archived), (current, REPLACE, rows), tags)
 
 
 def create_table(table: TableLog | Type2Store, initial: DataFrame, tag: str = "initial"
@@ -180,6 +188,28 @@ def _loads_batch(feed: DataFrame, loads: list[dt.date]) -> DataFrame:
                       order_by=("load_date", "seq"))
 
 
+def _each_load(feed: DataFrame, loads: list[dt.date], location: str
+               ) -> Iterator[tuple[dt.date, DataFrame, DataFrame]]:
+    """(load, versions, first_eff) of consecutive loads, as the merges take them.
+
+    One pass over the feed prepares all loads and writes them, one folder per load, so that a load
+    reads its own deliveries only and knows already which of them stay open.
+    """
+    rows = _loads_batch(feed, loads).withColumn(EFF, F.col("load_date"))
+    keyed = rows.where("Customer_id IS NOT NULL")
+    last, replaced = split_last(keyed, ["Customer_id", EFF], ["seq"])
+    never = F.lit(None).cast("date")
+    ends = (last.withColumn(END, never).unionByName(replaced.withColumn(END, F.col(EFF)))
+            .unionByName(rows.where("Customer_id IS NULL").withColumn(END, never)))
+    ends = check_unique(ends, keyed, ["Customer_id", EFF, "seq"], ORDER_TIE)
+    path = f"{location}/loads/{uuid.uuid4().hex}"
+    ends.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(path)
+    schema = ends.drop("load_date").schema
+    for day in loads:
+        versions = feed.sparkSession.read.schema(schema).parquet(f"{path}/load_date={day}")
+        yield day, versions, versions.where(f"{END} IS NULL AND Customer_id IS NOT NULL")
+
+
 def apply_loads_type2(table: Type2Store, feed: DataFrame, loads: Iterable[dt.date] | None = None,
                       stop_after: dt.date | None = None, loads_per_commit: int = 1
                       ) -> list[dt.date]:
@@ -193,11 +223,13 @@ def apply_loads_type2(table: Type2Store, feed: DataFrame, loads: Iterable[dt.dat
     """
     loads = sorted(loads) if loads is not None else feed_loads(feed)
     pending = _pending_loads(table.tags(), loads, stop_after)
-    for group in _in_groups(pending, loads_per_commit):
-        if len(group) == 1:
-            merge_load_type2(table, feed, group[0])
-        else:
+    if loads_per_commit > 1:
+        for group in _in_groups(pending, loads_per_commit):
             merge_loads_type2(table, feed, group)
+    elif pending:
+        for day, versions, first_eff in _each_load(feed, pending, table.location):
+            parts = type2.parts_of_versions(table.current.read(), versions, first_eff, strict=False)
+            table.commit_parts(parts, (load_tag(day),))
     return pending
 
 
@@ -289,8 +321,8 @@ def apply_change_set_type4(current: TableLog, history: TableLog, changes: DataFr
     """Apply a change set to both Type 4 tables in one step; re-read them, tagged by target."""
     if tag not in current.tags():
         rows, archived = apply_type4_changes(current.read(), changes)
-        commit_together((history, APPEND, [history.stage(archived)]),
-                        (current, REPLACE, [current.stage(rows)]), (tag,))
+        old, new = stage_together([(history, archived), (current, rows)])
+        commit_together((history, APPEND, old), (current, REPLACE, new), (tag,))
     return tagged_type4(current, history)
 
 
@@ -318,6 +350,11 @@ def apply_loads_type4(current: TableLog, history: TableLog, feed: DataFrame,
     archived rows to history, then replace the current table, both from one snapshot."""
     loads = sorted(loads) if loads is not None else feed_loads(feed)
     pending = _pending_loads(current.tags(), loads, stop_after)
+    if loads_per_commit == 1 and pending:
+        for day, versions, first_eff in _each_load(feed, pending, current.location):
+            parts = type4.parts_of_versions(current.read(), versions, first_eff)
+            commit_type4(current, history, parts, (load_tag(day),))
+        return pending
     for group in _in_groups(pending, loads_per_commit):
         tags = tuple(load_tag(d) for d in group)
         parts = type4_parts(current.read(), _loads_batch(feed, group),

@@ -1,6 +1,6 @@
 -- Next Type 2 table after load 2024-02-01, ignoring rows that repeat the key's state before
 -- them (its previous batch row, else its single current row); keys without exactly one
--- current row and NULL keys keep every row.
+-- current row keep their first row, and NULL keys keep every row.
 WITH b AS (SELECT DISTINCT ON (seq) seq, CustomerID AS Customer_id, Name, Address
            FROM customer_updates WHERE load_date = DATE '2024-02-01'),
 cur AS (SELECT Customer_id, count(*) AS n, min(Name) AS nm, min(Address) AS ad
@@ -8,9 +8,9 @@ cur AS (SELECT Customer_id, count(*) AS n, min(Name) AS nm, min(Address) AS ad
 l AS (SELECT *, lag(Name) OVER w AS pn, lag(Address) OVER w AS pa, row_number() OVER w AS rn
       FROM b WHERE Customer_id IS NOT NULL WINDOW w AS (PARTITION BY Customer_id ORDER BY seq)),
 kept AS (SELECT l.seq, l.Customer_id, l.Name, l.Address FROM l LEFT JOIN cur USING (Customer_id)
-         WHERE NOT coalesce(cur.n = 1 AND CASE WHEN l.rn > 1
+         WHERE NOT coalesce(CASE WHEN l.rn > 1
                    THEN l.Name IS NOT DISTINCT FROM l.pn AND l.Address IS NOT DISTINCT FROM l.pa
-                   ELSE l.Name IS NOT DISTINCT FROM cur.nm AND l.Address IS NOT DISTINCT FROM cur.ad END,
+                   ELSE cur.n = 1 AND l.Name IS NOT DISTINCT FROM cur.nm AND l.Address IS NOT DISTINCT FROM cur.ad END,
                    false)
          UNION ALL SELECT seq, Customer_id, Name, Address FROM b WHERE Customer_id IS NULL),
 k AS (SELECT Customer_id, max(seq) AS last_seq FROM kept WHERE Customer_id IS NOT NULL GROUP BY 1)
