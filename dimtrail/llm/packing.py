@@ -39,9 +39,9 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold.  By default only its tokens count."""
     tokens: int = 2048
-    segments: int = 256
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -76,7 +76,10 @@ class Tokenizer:
 
     def __init__(self, definition: str):
         spec, letters = json.loads(definition), _byte_letters()
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self._added = {t: array("I", [i]).tobytes() for t, i in special.items()}
+        longest = sorted(map(re.escape, special), key=len, reverse=True)
+        self._at_added = re.compile(f"({'|'.join(longest)})" if special else r"(?!)()")
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
         self._encode = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks,
@@ -84,7 +87,14 @@ class Tokenizer:
         self._known = _Pieces(self._encode)
 
     def ids(self, text: str) -> bytes:
-        """The ids as 32-bit numbers."""
+        """The ids as 32-bit numbers.  Tokens added to the vocabulary cut the text first."""
+        if not any(token in text for token in self._added):
+            return self._plain_ids(text)
+        parts = self._at_added.split(text)
+        return b"".join(self._added[part] if i % 2 else self._plain_ids(part)
+                        for i, part in enumerate(parts) if part)
+
+    def _plain_ids(self, text: str) -> bytes:
         single = not (text.startswith(" ") or text.endswith(" ") or "  " in text or " \n" in text
                       or "\n " in text or OTHER_SPACE.search(text))
         pieces = text.split(" ") if single else LONE_SPACE.split(text)
@@ -101,6 +111,40 @@ def tokenizer(definition: str) -> Tokenizer:
     return Tokenizer(definition)
 
 
+class _Stock:
+    """Examples by what they need, so that choosing one does not take longer the more there are."""
+
+    def __init__(self, need_of: Callable[[tuple], tuple]):
+        self.need_of, self.place, self.kinds = need_of, {}, []
+        self._need, self._count = np.zeros((64, 3)), np.zeros(64)
+
+    @property
+    def need(self) -> np.ndarray:
+        return self._need[:len(self.kinds)]
+
+    @property
+    def count(self) -> np.ndarray:
+        return self._count[:len(self.kinds)]
+
+    def add(self, part: tuple) -> None:
+        need = self.need_of(part)
+        i = self.place.setdefault(need, len(self.kinds))
+        if i == len(self.kinds):
+            self.kinds.append([])
+            if i == len(self._count):
+                self._need = np.concatenate([self._need, np.zeros_like(self._need)])
+                self._count = np.concatenate([self._count, np.zeros_like(self._count)])
+            self._need[i] = need
+        self.kinds[i].append(part)
+        self._count[i] += 1
+
+    def take(self, i: int, n: int) -> list[tuple]:
+        taken = self.kinds[i][-n:]
+        del self.kinds[i][-n:]
+        self._count[i] -= n
+        return taken
+
+
 class Packer:
     """Places examples of one task into sequences; examples are (doc, start, ids, prompt)."""
 
@@ -122,29 +166,38 @@ class Packer:
                     start, ids = start + size, ids[size:]
             if len(ids):
                 parts.append((doc, start, ids, prompt))
-        need = np.array([self._need(p) for p in parts], float).reshape(-1, 3)
         limit = np.array([size, self.limits.segments, self.limits.loss_tokens], float)
-        weight = need.mean(axis=0) / limit ** 2 if len(need) else limit
-        while len(parts) and need[:, 0].any():
+        stock = _Stock(self._need)
+        for part in parts:
+            stock.add(part)
+        need, count = stock.need, stock.count
+        weight = count @ need / max(1, count.sum()) / limit ** 2
+        while stock.count.any():
             room, chosen = limit.copy(), []
             while room[0] > 0 and room[1] > 0:
-                fits = (need <= room).all(axis=1) & (need[:, 0] > 0)
+                need, count = stock.need, stock.count
+                fits = (need <= room).all(axis=1) & (count > 0)
                 if fits.any():
                     i = int(np.where(fits, need @ (weight * room), -1).argmax())
-                    chosen.append(parts[i])
-                    room -= need[i]
-                    need[i] = 0
+                    # Where many of a kind fit, half of them go in before looking again.
+                    fit = (room[need[i] > 0] // need[i][need[i] > 0]).min()
+                    taken = stock.take(i, max(1, int(min(count[i], fit // 2))))
+                    chosen += taken
+                    room -= len(taken) * need[i]
                     continue
-                i = int(need[:, 0].argmax())
-                doc, start, ids, prompt = parts[i]
+                i = int(np.where(count > 0, need[:, 0], 0).argmax())
+                if not count[i]:
+                    break
+                doc, start, ids, prompt = stock.kinds[i][-1]
                 cut = int(min(room[0], len(ids), max(0, prompt - start) + room[2]))
-                if not need[i, 0] or not cut:
+                if not cut:
                     break
+                stock.take(i, 1)
                 chosen.append((doc, start, ids[:cut], prompt))
                 room -= self._need(chosen[-1])
-                parts[i] = (doc, start + cut, ids[cut:], prompt)
-                need[i] = self._need(parts[i]) if len(ids) > cut else 0
-            if room[0] > 0 and not need[:, 0].any():
+                if len(ids) > cut:
+                    stock.add((doc, start + cut, ids[cut:], prompt))
+            if room[0] > 0 and not stock.count.any():
                 if not last:
                     self.left = chosen
                     break

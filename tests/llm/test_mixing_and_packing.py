@@ -1,4 +1,5 @@
 import os
+import time
 
 import numpy as np
 import pytest
@@ -64,7 +65,8 @@ def test_token_ids_equal_the_tokenizers_library():
         ours = Tokenizer(f.read())
     theirs = ReferenceTokenizer.from_file(tokenizer_file())
     for text in ["It's  two   spaces", " lead and trail ", "a\n b \nc\t\td", "é ü 漢字 🙂🙂", "x  y",
-                 "don't 12 345,6 !!", "tab\t end", " ", "\n", "a" * 3000, "one two one two"]:
+                 "don't 12 345,6 !!", "tab\t end", " ", "\n", "a" * 3000, "one two one two",
+                 "<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>\n c", "<|endoftext| >"]:
         ids = np.frombuffer(ours.ids(text), "<u4").tolist()
         assert ids == theirs.encode(text, add_special_tokens=False).ids, text
 
@@ -88,6 +90,17 @@ def test_sequences_hold_all_ids_within_every_limit():
     assert sum(len(r[2]) for r in rows) == sum(len(e[2]) for e in examples)
 
 
+@pytest.mark.parametrize("length", [1, 3, 7])
+def test_many_short_documents_fill_their_sequences_quickly(length):
+    n = (1 << 20) // length
+    began = time.monotonic()
+    rows = Packer(Limits(), 0).pack([(i, 0, np.arange(length), 0) for i in range(n)], True)
+    assert time.monotonic() - began < 30
+    held = np.bincount([r[3] for r in rows], [len(r[2]) for r in rows])
+    assert held.sum() == n * length
+    assert all(int(h) == 2048 or int(h).bit_count() == 1 for h in held) and (held < 2048).sum() < 12
+
+
 def test_packed_documents_read_back(spark):
     texts = ["word " * 3000, None, "", "short one", "short one", "ü" * 500]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS).repartition(2)
