@@ -10,14 +10,19 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-                   r"|<[!?][^>]*>", re.S)
+#: A comment, tag or declaration.  Quotes enclose a value only right after "=" and if the tag goes
+#: on or ends behind them.  What has begun always matches, so no stretch is read again and again.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+                   r"""((?:[^=>]++|=\s*+(?:(?:"[^"]*+"|'[^']*+')(?=[\s/>])|[^\s>]*+))*+)(?:>|\Z)|<[!?][^>]*+>""", re.S)
 RAW = ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
@@ -41,12 +46,33 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
         "th": ({"td", "th"}, {"tr"}), "option": ({"option"}, {"select"})}
 
 
+class Open:
+    """The open elements, also by name, so that a tag finds the one it closes at once."""
+
+    def __init__(self, root: Element):
+        self.path, self.named = [root], defaultdict(list)
+
+    def innermost(self, names: set[str]) -> Element | None:
+        return max((self.named[n][-1] for n in names if self.named[n]), key=lambda e: e.depth,
+                   default=None)
+
+    def enter(self, element: Element) -> None:
+        self.path.append(element)
+        self.named[element.name].append(element)
+
+    def close(self, element: Element) -> None:
+        while self.path[-1] is not element:
+            self.named[self.path.pop().name].pop()
+        self.named[self.path.pop().name].pop()
+
+
 class Element:
-    __slots__ = ("name", "parent", "children", "parts", "around", "tags", "chars", "link_tags",
-                 "link_chars", "density", "total")
+    __slots__ = ("name", "parent", "depth", "children", "parts", "around", "tags", "chars",
+                 "link_tags", "link_chars", "density", "total")
 
     def __init__(self, name: str, parent: Element | None, around: bool = False):
         self.name, self.parent, self.around = name, parent, around
+        self.depth = parent.depth + 1 if parent else 0
         self.children: list[Element] = []
         self.parts: list[Element | str] = []   # child elements and texts in page order
         self.tags = self.chars = self.link_tags = self.link_chars = 0
@@ -56,8 +82,9 @@ class Element:
 def parse(page: str) -> Element:
     """The block elements of a page; inline elements only count as links or not."""
     root = node = Element("body", None)
+    opened = Open(root)
     at, link = 0, 0
-    position, size = 0, len(page)
+    position, size = 0, page.rfind(">") + 1   # no tag ends behind the last ">"
 
     def text(piece: str) -> None:
         if piece:
@@ -67,17 +94,19 @@ def parse(page: str) -> Element:
             node.link_chars += n if link else 0
 
     while position < size:
-        m = TOKEN.search(page, position)
+        m = TOKEN.search(page, position, size)
         if not m:
             break
         text(page[at:m.start()])
         at = position = m.end()
         closing, name, rest = m[1], (m[2] or "").lower(), m[3] or ""
         if not name:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(page)
             continue
         if name in RAW and not closing:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-            at = position = end.end() if end else size
+            at = position = end.end() if end else len(page)
         elif name in INLINE:
             if name == "a":
                 link = 0 if closing else 1
@@ -85,26 +114,26 @@ def parse(page: str) -> Element:
             elif name == "br":
                 node.parts.append(" ")
         elif closing:
-            up = node
-            while up is not root and up.name != name:
-                up = up.parent
-            if up is not root:
-                node, link = up.parent, 0
+            if found := opened.innermost({name}):
+                opened.close(found)
+                node, link = found.parent, 0
         elif name in ("html", "body") or name in VOID:
             node.tags += name in VOID
         else:
-            ends, within = ENDS.get(name, ({"p"}, {"body"}))
-            up = node
-            while up is not root and up.name not in ends and up.name not in within:
-                up = up.parent if name in ENDS else root
-            if up is not root and up.name in ends:
-                node = up.parent
+            ends, within = ENDS.get(name, (set(), set()))
+            ended, limit = opened.innermost(ends), opened.innermost(within)
+            if name not in ENDS and node.name == "p":
+                ended = node
+            if ended and (limit is None or limit.depth < ended.depth):
+                opened.close(ended)
+                node = ended.parent
             named = " ".join(x for found in NAMED.findall(rest) for x in found)
             around = name in ASIDE or bool(AROUND.search(named)) or (
-                name == "header" and not _inside(node, ARTICLE))
+                name == "header" and not opened.innermost(ARTICLE))
             child = Element(name, node, around)
             node.children.append(child)
             node.parts.append(child)
+            opened.enter(child)
             node, link = child, 0
     text(page[at:])
     return root
@@ -130,24 +159,40 @@ def open_wrappers(root: Element) -> None:
         plain[node] = node.chars - node.link_chars + sum(plain[c] for c in node.children)
         inside[node] = (plain[node] if node.name in ARTICLE and not node.around
                         else sum(inside[c] for c in node.children))
-    while True:
-        shut, article, stack = [], 0, [(root, False)]
+    article, turn = 0, count()
+    by_article, by_text = [], []   # parts left out, those with most text first
+
+    def look_into(top: Element, within: bool) -> None:
+        nonlocal article
+        stack = [(top, within)]
         while stack:
             node, within = stack.pop()
             within = within or node.name in ARTICLE
             article += (node.chars - node.link_chars) * within
-            shut += [c for c in node.children if c.around]
-            stack += [(c, within) for c in node.children if not c.around]
-
-        def missing(size: int) -> bool:
-            return size > 10 * article and article < LITTLE
-
-        wrappers = ([c for c in shut if missing(inside[c])]
-                    or [c for c in shut if missing(plain[c]) and 2 * plain[c] > plain[root]])
-        if not wrappers:
+            for c in node.children:
+                if c.around:
+                    heappush(by_article, (-inside[c], next(turn), c, within))
+                    heappush(by_text, (-plain[c], next(turn), c, within))
+                else:
+                    stack.append((c, within))
+
+    def wrappers(parts: list, least: int) -> list[tuple[Element, bool]]:
+        found = []
+        while parts and (-parts[0][0] > max(10 * article, least) or not parts[0][2].around):
+            _, _, c, within = heappop(parts)
+            if c.around:
+                found.append((c, within))
+        return found
+
+    look_into(root, False)
+    while article < LITTLE:
+        found = wrappers(by_article, 0) or wrappers(by_text, plain[root] // 2)
+        if not found:
             return
-        for c in wrappers:
+        for c, _ in found:
             c.around = False
+        for c, within in found:
+            look_into(c, within)
 
 
 def _in_order(root: Element) -> list[Element]:
@@ -197,23 +242,20 @@ def main_elements(root: Element) -> list[Element]:
         threshold, up = min(threshold, up.density), up.parent
     parts = [c for c in best.parent.children if c is best or (
         c.name == best.name == "article" and 2 * c.link_chars < c.chars)] if best.parent else [best]
-    chosen, stack = [], [root]
+    holders, up = set(), best
+    while up is not None:
+        holders.add(up)
+        up = up.parent
+    chosen, stack, parts = [], [root], set(parts)
     while stack:
         node = stack.pop()
-        if node in parts or (node.density >= threshold and node.parent is not None
-                            and not _holds(node, best)):
+        if node in parts or (node.density >= threshold and node not in holders):
             chosen.append(node)
         else:
             stack.extend(reversed(node.children))
     return chosen
 
 
-def _holds(node: Element, inner: Element | None) -> bool:
-    while inner is not None and inner is not node:
-        inner = inner.parent
-    return inner is node
-
-
 def main_text(page: str | None) -> str:
     """Blocks of the main text joined by empty lines; empty if there is none."""
     blocks: list[str] = []
