@@ -33,6 +33,9 @@ CSV_LINES_SCHEMA = _schema(("file_name", StringType), ("load_date", DateType),
 QUARANTINE_SCHEMA = _schema(("file_name", StringType), ("line_no", LongType), ("line", StringType),
                             ("reason", StringType))
 
+REGISTRATIONS_SCHEMA = _schema(("registration_id", LongType), ("Name", StringType),
+                               ("Address", StringType))
+
 SCHEMAS = {
     "customer_scd2": TYPE2_SCHEMA,
     "customer_scd3": TYPE3_SCHEMA,
@@ -40,6 +43,7 @@ SCHEMAS = {
     "customer_scd4_history": TYPE4_HISTORY_SCHEMA,
     "customer_updates": FEED_SCHEMA,
     "batch_csv_lines": CSV_LINES_SCHEMA,
+    "customer_registrations": REGISTRATIONS_SCHEMA,
 }
 
 
@@ -85,3 +89,7 @@ class CustomerTables:
     @property
     def csv_lines(self) -> DataFrame:
         return self._read("batch_csv_lines")
+
+    @property
+    def registrations(self) -> DataFrame:
+        return self._read("customer_registrations")

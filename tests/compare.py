@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("customer_scd2", "customer_scd3", "customer_scd4_current", "customer_scd4_history",
-          "customer_updates", "batch_csv_lines")
+          "customer_updates", "batch_csv_lines", "customer_registrations")
 SQL_DIR = Path(__file__).resolve().parent.parent / "dimtrail" / "plans"
 
 
