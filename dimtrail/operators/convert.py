@@ -81,3 +81,16 @@ def type4_to_type2(current: DataFrame, history: DataFrame, key: str = "Customer_
         key, *attributes, early.alias("Start_date"), F.col(modified).alias("End_date"),
         F.lit(False).alias("Is_current"))
     return closed.unionByName(cur).unionByName(nulls)
+
+
+def type2_to_type6(dim: DataFrame, key: str = "Customer_id", current: str = "Is_current",
+                   attribute: str = "Address", out: str = "Current_Address") -> DataFrame:
+    """The Type 2 table with each key's current ``attribute`` on all of its versions.
+
+    It is NULL for keys without a current row or with several.  Rows without a key carry their own.
+    """
+    now = (dim.where(is_true(current) & F.col(key).isNotNull()).groupBy(key)
+           .agg(F.count("*").alias("_n"), F.first(attribute).alias(out)).where("_n = 1").drop("_n"))
+    keyed = dim.where(F.col(key).isNotNull()).join(now, key, "left")
+    alone = dim.where(F.col(key).isNull()).withColumn(out, F.col(attribute))
+    return keyed.select(*dim.columns, out).unionByName(alone)

@@ -15,9 +15,11 @@ from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dimtrail.functions.columns import check_unique
 from dimtrail.operators import type2, type4
+from dimtrail.operators.numbering import numbered
 from dimtrail.operators.timeline import EFF, END, split_last
 from dimtrail.operators.type2 import ORDER_TIE, Type2Parts, type2_parts
 from dimtrail.operators.type3 import apply_type3_changes, type3_merge
@@ -31,6 +33,7 @@ from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_S
 
 ATTRIBUTES = ("Name", "Address")
 CSV_ORDER = ("file_name", "line_no")
+NUMBERED_TYPE2_SCHEMA = StructType([StructField("version_key", LongType()), *TYPE2_SCHEMA.fields])
 
 
 def load_tag(load_date: dt.date) -> str:
@@ -54,11 +57,10 @@ class Type2Store:
     and appends the versions it closes.  The table is the union of both.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType = TYPE2_SCHEMA):
         self.location = location.rstrip("/")
-        self.current = TableLog(spark, f"{self.location}/current", TYPE2_SCHEMA)
-        self.settled = TableLog(spark, f"{self.location}/settled", TYPE2_SCHEMA,
-                                sealed_by=self.current)
+        self.current = TableLog(spark, f"{self.location}/current", schema)
+        self.settled = TableLog(spark, f"{self.location}/settled", schema, sealed_by=self.current)
 
     def exists(self) -> bool:
         return self.current.exists()
@@ -188,14 +190,14 @@ def _loads_batch(feed: DataFrame, loads: list[dt.date]) -> DataFrame:
                       order_by=("load_date", "seq"))
 
 
-def _each_load(feed: DataFrame, loads: list[dt.date], location: str
+def _each_load(rows: DataFrame, loads: list[dt.date], location: str
                ) -> Iterator[tuple[dt.date, DataFrame, DataFrame]]:
     """(load, versions, first_eff) of consecutive loads, as the merges take them.
 
-    One pass over the feed prepares all loads and writes them, one folder per load, so that a load
+    One pass over their deliveries prepares all loads and writes them, one folder per load, so that a load
     reads its own deliveries only and knows already which of them stay open.
     """
-    rows = _loads_batch(feed, loads).withColumn(EFF, F.col("load_date"))
+    rows = rows.withColumn(EFF, F.col("load_date"))
     keyed = rows.where("Customer_id IS NOT NULL")
     last, replaced = split_last(keyed, ["Customer_id", EFF], ["seq"])
     never = F.lit(None).cast("date")
@@ -206,7 +208,7 @@ def _each_load(feed: DataFrame, loads: list[dt.date], location: str
     ends.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(path)
     schema = ends.drop("load_date").schema
     for day in loads:
-        versions = feed.sparkSession.read.schema(schema).parquet(f"{path}/load_date={day}")
+        versions = rows.sparkSession.read.schema(schema).parquet(f"{path}/load_date={day}")
         yield day, versions, versions.where(f"{END} IS NULL AND Customer_id IS NOT NULL")
 
 
@@ -227,9 +229,37 @@ def apply_loads_type2(table: Type2Store, feed: DataFrame, loads: Iterable[dt.dat
         for group in _in_groups(pending, loads_per_commit):
             merge_loads_type2(table, feed, group)
     elif pending:
-        for day, versions, first_eff in _each_load(feed, pending, table.location):
-            parts = type2.parts_of_versions(table.current.read(), versions, first_eff, strict=False)
-            table.commit_parts(parts, (load_tag(day),))
+        _commit_each_load(table, _loads_batch(feed, pending), pending)
+    return pending
+
+
+def _commit_each_load(table: Type2Store, rows: DataFrame, loads: list[dt.date]) -> None:
+    for day, versions, first_eff in _each_load(rows, loads, table.location):
+        parts = type2.parts_of_versions(table.current.read(), versions, first_eff, strict=False)
+        table.commit_parts(parts, (load_tag(day),))
+
+
+def numbered_type2_table(spark: SparkSession, location: str, initial: DataFrame) -> Type2Store:
+    """A Type 2 table whose versions carry lasting numbers, ``version_key``, from 1 without gaps."""
+    table = Type2Store(spark, location, NUMBERED_TYPE2_SCHEMA)
+    if not table.exists():
+        table.create(numbered(initial, "version_key"))
+    return table
+
+
+def apply_loads_to_numbered(table: Type2Store, feed: DataFrame, stop_after: dt.date | None = None
+                            ) -> list[dt.date]:
+    """Apply loads to a numbered Type 2 table and commit each; returns the loads applied now.
+
+    The versions that a load opens take the next numbers.  All pending loads are numbered in one
+    pass, in load order, so a run that stops leaves neither gaps nor numbers given twice.
+    """
+    pending = _pending_loads(table.tags(), feed_loads(feed), stop_after)
+    if pending:
+        used = table.read().agg(F.max("version_key")).first()[0] or 0
+        rows = numbered(_loads_batch(feed, pending), "version_key", used + 1,
+                        [F.col("load_date"), F.col("seq")])
+        _commit_each_load(table, rows, pending)
     return pending
 
 
@@ -351,7 +381,8 @@ def apply_loads_type4(current: TableLog, history: TableLog, feed: DataFrame,
     loads = sorted(loads) if loads is not None else feed_loads(feed)
     pending = _pending_loads(current.tags(), loads, stop_after)
     if loads_per_commit == 1 and pending:
-        for day, versions, first_eff in _each_load(feed, pending, current.location):
+        for day, versions, first_eff in _each_load(_loads_batch(feed, pending), pending,
+                                                   current.location):
             parts = type4.parts_of_versions(current.read(), versions, first_eff)
             commit_type4(current, history, parts, (load_tag(day),))
         return pending

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimtrail.operators.convert import type2_to_type6
 from dimtrail.operators.corrections import match_extract, merge_backdated, take_back_load
 from dimtrail.operators.timeline import split_last
 from dimtrail.operators.type2 import type2_parts
@@ -58,6 +59,11 @@ def type2_after_all_loads(spark: SparkSession, folder: str) -> DataFrame:
     return replay_type2(t.scd2, whole_feed(t)).table()
 
 
+def type6_after_all_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The Type 2 table after all loads, each version with the customer's address of today."""
+    return type2_to_type6(type2_after_all_loads(spark, folder))
+
+
 def type2_from_feed_only(spark: SparkSession, folder: str) -> DataFrame:
     """A Type 2 table built from the feed alone into an empty target."""
     t = CustomerTables(spark, folder)

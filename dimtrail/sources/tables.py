@@ -19,6 +19,7 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 TYPE2_SCHEMA = _schema(("Customer_id", LongType), ("Name", StringType), ("Address", StringType),
                        ("Start_date", DateType), ("End_date", DateType),
                        ("Is_current", BooleanType))
+TYPE6_SCHEMA = StructType([*TYPE2_SCHEMA.fields, StructField("Current_Address", StringType(), True)])
 TYPE3_SCHEMA = _schema(("Customer_id", LongType), ("Name", StringType),
                        ("Current_Address", StringType), ("Previous_Address", StringType))
 TYPE4_CURRENT_SCHEMA = _schema(("Customer_id", LongType), ("Name", StringType),
