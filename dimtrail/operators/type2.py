@@ -65,6 +65,7 @@ class Type2Parts:
     untouched: DataFrame   # stored rows passed through unchanged
     expired: DataFrame     # stored current rows of batch keys, now closed
     versions: DataFrame    # one new version per batch row
+    stored: DataFrame      # stored rows after the merge, from one look at each: what the first two hold
     columns: list[str]
     key: list[str]
 
@@ -200,10 +201,14 @@ def parts_of_versions(dim: DataFrame, versions: DataFrame, first_eff: DataFrame,
                .withColumn(cols.end, F.col("_hit_eff").cast(types[cols.end]))
                .withColumn(cols.current, F.lit(False))
                .select(*columns))
+    changed = {cols.end: F.when(expire, F.col("_hit_eff").cast(types[cols.end])).otherwise(F.col(cols.end)),
+               cols.current: ~expire}
+    stored = settled.unionByName(marked.select(*[changed.get(c, F.col(c)).alias(c) for c in columns]))
     if strict:
-        expired = check_unique(expired, expired.select(*key), key, SEVERAL_CURRENT)
+        touched = expired.select(*key)
+        expired, stored = (check_unique(rows, touched, key, SEVERAL_CURRENT) for rows in (expired, stored))
 
-    return Type2Parts(untouched, expired, as_versions(versions, dim, cols), columns, key)
+    return Type2Parts(untouched, expired, as_versions(versions, dim, cols), stored, columns, key)
 
 
 def type2_merge(dim: DataFrame, batch: DataFrame, effective_date=None, **kw) -> DataFrame:

@@ -25,7 +25,7 @@ from dimtrail.operators.type2 import ORDER_TIE, Type2Parts, type2_parts
 from dimtrail.operators.type3 import apply_type3_changes, type3_merge
 from dimtrail.operators.type4 import Type4Parts, apply_type4_changes, type4_parts
 from dimtrail.sinks.table_log import (APPEND, REPLACE, TableLog, commit_together,
-                                      stage_together)
+                                      stage_split, stage_together)
 from dimtrail.sources.csv_lines import parse_csv_lines
 from dimtrail.sources.feed import feed_batch
 from dimtrail.sources.tables import (TYPE2_SCHEMA, TYPE3_SCHEMA, TYPE4_CURRENT_SCHEMA,
@@ -93,11 +93,9 @@ class Type2Store:
 
     def commit_parts(self, parts: Type2Parts, tags: tuple[str, ...]) -> None:
         """Commit a merge of the current rows, written in one job."""
-        is_cur = F.col("Is_current").eqNullSafe(True)
-        versions = parts.all_versions()
-        closing = parts.expired.unionByName(versions.where(~is_cur))
-        staying = parts.untouched.unionByName(versions.where(is_cur))
-        closed, open_ = stage_together([(self.settled, closing), (self.current, staying)])
+        # The store merges current rows only, so all rows that are not current now have just closed.
+        rows = parts.stored.unionByName(parts.all_versions())
+        closed, open_ = stage_split([self.settled, self.current], rows, F.col("Is_current").cast("int"))
         commit_together((self.settled, APPEND, closed), (self.current, REPLACE, open_), tags)
 
 
