@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -15,6 +17,8 @@ def bounded_batches(texts: DataFrame) -> DataFrame:
     size.  A smaller bound that the session already has stays.
     """
     conf = texts.sparkSession.conf
-    if int((conf.get(BATCH) or "").rstrip("b") or MOST_BYTES + 1) > MOST_BYTES:
+    size = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", (conf.get(BATCH) or "-1").strip().lower())
+    bound = int(size[1]) << 10 * " kmgtp".index(size[2] or " ")
+    if not 0 < bound <= MOST_BYTES:
         conf.set(BATCH, f"{MOST_BYTES}b")
     return texts

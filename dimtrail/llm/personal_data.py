@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W_]+")
 NOT_DIGIT = re.compile(r"[^0-9]")
+TERMS_SENT = 500_000       # most disclosing terms, and most letters in them, that every task gets;
+LETTERS_SENT = 16 << 20    # beyond that, texts are joined with the terms they hold
 
 Span = tuple[int, int, str]
 
@@ -87,10 +90,13 @@ def nearby_terms(text: str, spans: list[Span], reach: int, width: int = 400) ->
     return found
 
 
-def places_of_terms(text: str, kinds: dict[str, str]) -> list[dict]:
+def places_of_terms(text: str, spans: list[Span], kinds: dict[str, str]) -> list[dict]:
     """Every place of the terms in a text, but for those inside an entity."""
+    # Only "İ" turns into letters that are cut differently.
+    if "İ" not in text and kinds.keys().isdisjoint(TERM.findall(text.lower())):
+        return []
     starts, ends = [], []
-    for start, end, _ in entities(text):
+    for start, end, _ in spans:
         starts.append(start)
         ends.append(max(end, ends[-1] if ends else 0))
     found = []
@@ -103,16 +109,12 @@ def places_of_terms(text: str, kinds: dict[str, str]) -> list[dict]:
     return found
 
 
-def _scan(docs: DataFrame, text: str, reach: int) -> Column:
-    @F.pandas_udf("spans array<struct<start:long,end:long,kind:string>>, near array<struct<"
-                  "entity:long,context:long,term:string>>")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _near(text: str, reach: int) -> Column:
+    @F.pandas_udf("array<struct<entity:long,context:long,term:string>>")
+    def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            spans = [entities(t) if t else [] for t in batch]
-            yield pd.DataFrame({
-                "spans": [[{"start": s, "end": e, "kind": k} for s, e, k in x] for x in spans],
-                "near": [nearby_terms(t, x, reach) if x else [] for t, x in zip(batch, spans)]})
-    return scan(F.col(text))
+            yield pd.Series([nearby_terms(t, entities(t), reach) if t else [] for t in batch], dtype=object)
+    return near(F.col(text))
 
 
 def distinct_words(text: str) -> Column:
@@ -145,24 +147,45 @@ def revealing_terms(near: DataFrame, texts: DataFrame, total: int, contexts: int
                     .otherwise("general").alias("kind")))
 
 
-def disclosing_places(texts: DataFrame, telling: DataFrame) -> DataFrame:
-    """(text_key, terms) for every text that holds a disclosing term, near an entity or not.
+def disclosing_terms(docs: DataFrame, doc_id: str, text: str, reach: int) -> DataFrame:
+    """(term, kind) of all terms that disclose an entity anywhere.
 
     A term that is generalised for one entity and removed for another is removed.
     """
-    kinds = measured(telling.groupBy("term").agg(F.max("kind").alias("kind")))
-    keyed = texts.select(text_key("id", "text").alias("text_key"), "text")
-    held = (keyed.select("text_key", F.explode(distinct_words("text")).alias("term"))
-            .join(kinds, "term").groupBy("text_key")
-            .agg(F.collect_set(F.struct("term", "kind")).alias("held")))
+    texts = bounded_batches(docs).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    near = checkpointed(texts.select(_near("text", reach).alias("near")).where(F.size("near") > 0)
+                        .select(F.inline("near")))
+    telling = revealing_terms(near, texts, texts.count())
+    return checkpointed(telling.groupBy("term").agg(F.max("kind").alias("kind")))
+
+
+def _sent(terms: DataFrame) -> Broadcast | None:
+    """The terms as a dictionary for every task, unless there are too many."""
+    rows, letters = terms.agg(F.count("*"), F.coalesce(F.sum(F.length("term")), F.lit(0))).first()
+    if rows > TERMS_SENT or letters > LETTERS_SENT:
+        return None
+    return terms.sparkSession.sparkContext.broadcast({r["term"]: r["kind"] for r in terms.collect()})
 
-    @F.pandas_udf("array<struct<start:long,end:long,kind:string>>")
-    def places(texts: pd.Series, held: pd.Series) -> pd.Series:
-        return pd.Series([places_of_terms(t, {h["term"]: h["kind"] for h in x})
-                          for t, x in zip(texts, held)], dtype=object)
 
-    return (keyed.join(measured(held), "text_key").dropDuplicates(["text_key"])
-            .select("text_key", places("text", "held").alias("terms")))
+def _held_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(key, held) for every text that holds some of the terms, which are too many to send."""
+    words = texts.select(text_key("id", "text").alias("key"), F.explode(distinct_words("text")).alias("term"))
+    return words.join(terms, "term").groupBy("key").agg(
+        F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("held"))
+
+
+def _with_terms(docs: DataFrame, doc_id: str, text: str, reach: int) -> tuple[DataFrame, Broadcast | None]:
+    """(row, text, held): each document as a struct, its text, and the disclosing terms it holds.
+
+    As a rule the tasks know all terms, ``held`` is null and texts stay where they are read.
+    """
+    terms = disclosing_terms(docs, doc_id, text, reach)
+    rows = bounded_batches(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                                        F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    sent = _sent(terms)
+    if sent is not None:
+        return rows.withColumn("held", F.lit(None).cast("map<string,string>")), sent
+    return rows.join(_held_terms(rows, terms), text_key("id", "text") == F.col("key"), "left").drop("key"), None
 
 
 def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = 8
@@ -173,56 +196,50 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     patterns and ``terms``, both arrays of (start, end, kind) in code points, end exclusive.
     Null and empty texts have none; repeated rows get the same spans.
     """
-    texts = bounded_batches(docs).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    scanned = checkpointed(texts.select("id", text_key("id", "text").alias("text_key"),
-                                        _scan(texts, "text", reach).alias("s"))
-                           .select("id", "text_key", "s.*"))
-    near = scanned.where(F.size("near") > 0).select("text_key", F.inline("near"))
-    telling = revealing_terms(near, texts, scanned.count())
-    terms = disclosing_places(texts, telling)
-    return (scanned.select("id", "text_key", "spans").join(measured(terms), "text_key", "left")
-            .select(F.col("id").alias(doc_id), "text_key", "spans",
-                    F.coalesce("terms", F.expr("array()").cast(
-                        "array<struct<start:long,end:long,kind:string>>")).alias("terms")))
+    place = "array<struct<start:long,end:long,kind:string>>"
+    rows, sent = _with_terms(docs, doc_id, text, reach)
+
+    @F.pandas_udf(f"spans {place}, terms {place}")
+    def places(texts: pd.Series, held: pd.Series) -> pd.DataFrame:
+        found = [entities(t) if t else [] for t in texts]
+        return pd.DataFrame({
+            "spans": [[{"start": s, "end": e, "kind": k} for s, e, k in x] for x in found],
+            "terms": [places_of_terms(t, x, _kinds(sent, h)) if t else []
+                      for t, x, h in zip(texts, found, held)]})
+
+    return rows.select(F.col("id").alias(doc_id), text_key("id", "text").alias("text_key"),
+                       places("text", "held").alias("p")).select(doc_id, "text_key", "p.*")
+
+
+def _kinds(sent: Broadcast | None, held: dict | list | None) -> dict[str, str]:
+    return sent.value if sent is not None else dict(held or {})
 
 
 def text_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def redact(text: str | None, terms: list[dict] | None) -> str | None:
-    """Replace every entity by its kind, generalise or remove the disclosing terms.
-
-    A term may occur both generalised and removed, for two entities; the stricter one counts.
-    """
+def redact(text: str | None, kinds: dict[str, str]) -> str | None:
+    """Replace every entity by its kind, generalise or remove the disclosing terms."""
     if not text:
         return text
-    spans = [(s, e, k) for s, e, k in entities(text)]
-    spans += [(t["start"], t["end"], t["kind"]) for t in (terms if terms is not None else ())]
+    found = entities(text)
+    terms = [(t["start"], t["end"], t["kind"]) for t in places_of_terms(text, found, kinds)]
     out, at = [], 0
-    for start, end, kind in sorted(spans, key=lambda s: (s[0], s[2] != "removed")):
+    for start, end, kind in sorted(found + terms, key=lambda s: (s[0], s[2] != "removed")):
         if start >= at:
             out += [text[at:start], LABELS[kind]]
         at = max(at, end)
     return "".join(out) + text[at:]
 
 
-def sanitised(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with personal data taken out of their texts; other columns unchanged.
-
-    Only the texts that hold disclosing terms are looked up by key, so while these are few no
-    text is shuffled.
-    """
-    found = personal_spans(docs, doc_id, text).where(F.size("terms") > 0)
-    found = measured(found.select(F.col("text_key").alias("key"), "terms").dropDuplicates(["key"]))
+def sanitised(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = 8) -> DataFrame:
+    """The documents with personal data taken out of their texts; other columns unchanged."""
+    rows, sent = _with_terms(docs, doc_id, text, reach)
 
     @F.pandas_udf("string")
-    def clean(texts: pd.Series, terms: pd.Series) -> pd.Series:
-        return pd.Series([redact(t, x) for t, x in zip(texts, terms)], dtype=object)
-
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                      text_key(doc_id, text).alias("text_key"))
-    joined = row.join(found, row["text_key"] == found["key"], "left")
-    return joined.select(*[
-        (clean(F.col(f"row.`{c}`"), F.col("terms")) if c == text else F.col(f"row.`{c}`")).alias(c)
-        for c in docs.columns])
+    def clean(texts: pd.Series, held: pd.Series) -> pd.Series:
+        return pd.Series([redact(t, _kinds(sent, h)) for t, h in zip(texts, held)], dtype=object)
+
+    return rows.select(*[(clean("text", "held") if c == text else F.col(f"row.`{c}`")).alias(c)
+                         for c in docs.columns])
