@@ -35,16 +35,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     while groups are formed, so each group keeps one row and unlike texts stay apart.
     """
     own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
-    repeated = measured(docs.select("doc_id", own.alias("own")).where("doc_id IS NOT NULL")
-                        .groupBy("doc_id").agg(F.min("own").alias("first"), F.count("*").alias("n"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text",
+                       own.alias("own"))
+    repeated = measured(rows.where("doc_id IS NOT NULL").groupBy("doc_id")
+                        .agg(F.min("own").alias("first"), F.count("*").alias("n"))
                         .where("n > 1").select("doc_id", "first"))
-    rows = docs.join(repeated, "doc_id", "left").withColumn("row_id", F.when(
-        F.col("doc_id").isNull() | (F.col("first") != own), own).otherwise(F.col("doc_id")))
+    rows = rows.join(repeated, "doc_id", "left").withColumn("row_id", F.when(
+        F.col("doc_id").isNull() | (F.col("first") != F.col("own")), F.col("own")).otherwise(F.col("doc_id")))
     copies = near_text_groups(rows, "row_id").where("row_id != component_id").select("row_id")
     kept = rows.join(measured(copies.distinct(), rows=1_000_000), "row_id", "left_anti")
     plain = F.col("doc_id").isNotNull() & F.col("first").isNull()
-    return (kept.where(plain).select(docs.columns)
-            .unionByName(kept.where(~plain).dropDuplicates(["row_id"]).select(docs.columns)))
+    return (kept.where(plain).select("row.*")
+            .unionByName(kept.where(~plain).dropDuplicates(["row_id"]).select("row.*")))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
