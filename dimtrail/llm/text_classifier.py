@@ -91,7 +91,7 @@ def support_vectors(rows: list[np.ndarray], good: np.ndarray, ratio: np.ndarray,
     Every text has unit length plus a constant 1 for the bias.  Both classes weigh the same in
     total, however rare one of them is.
     """
-    x = [ratio[f] / max(float(np.linalg.norm(ratio[f])), 1e-9) for f in rows]
+    scale = [1 / max(float(np.linalg.norm(ratio[f])), 1e-9) for f in rows]
     sign = np.where(good, 1.0, -1.0)
     most = COST * len(rows) / (2 * np.where(good, good.sum(), (~good).sum()))
     weight, bias, alpha = np.zeros(FEATURES), 0.0, np.zeros(len(rows))
@@ -99,11 +99,12 @@ def support_vectors(rows: list[np.ndarray], good: np.ndarray, ratio: np.ndarray,
     for _ in range(PASSES):
         moved = 0.0
         for i in order.permutation(len(rows)):
-            slack = sign[i] * (x[i] @ weight[rows[i]] + bias) - 1
+            x = ratio[rows[i]] * scale[i]
+            slack = sign[i] * (x @ weight[rows[i]] + bias) - 1
             new = min(max(alpha[i] - slack / 2, 0.0), most[i])
             if new != alpha[i]:
                 step = (new - alpha[i]) * sign[i]
-                weight[rows[i]] += step * x[i]
+                weight[rows[i]] += step * x
                 bias += step
                 moved = max(moved, abs(step))
                 alpha[i] = new

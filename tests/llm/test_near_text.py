@@ -95,3 +95,14 @@ def test_one_row_stays_of_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (3, b), (3, c), (None, "x y z")], key=str)
+
+
+def test_pipeline_keeps_extra_columns_whatever_their_names(spark):
+    from corpus_pipeline import drop_near_duplicates
+    text = "one two three four five six seven eight"
+    rows = [(1, text, "a", 7, "k"), (2, text, "b", 8, "l"), (3, "quite another text of other words", "c", 9, "m"),
+            (3, "a third one with the same id", "d", 10, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first string, row_id int, own string")
+    got = drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [rows[0], *sorted(rows[2:])]
