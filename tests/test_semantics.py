@@ -215,7 +215,7 @@ def test_skip_unchanged_ignores_repeats(spark):
     assert_same_rows(got, [
         (1, "a", "x", dt.date(2020, 1, 1), D, False), (1, "a", "y", D, None, True),
         (2, "b", None, dt.date(2020, 1, 1), None, True),
-        (3, "c", "z", D, D, False), (3, "c", "z", D, None, True),
+        (3, "c", "z", D, None, True),
         (None, "n", "n", D, None, True)], "skip unchanged")
 
 
