@@ -2,9 +2,10 @@
 
 Every vector keeps a short list of its nearest neighbours.  The lists start from windows over
 vectors sorted by the signs of random projections, and improve by comparing the neighbours of
-each vector with one another.  A list that ends in a link may be too short: its vector is then
-compared with all others.  A brute-force search for some vectors tells which share of the other
-links was found, and the search goes on until it is high enough.
+each vector with one another.  A list that ends in a link may be too short: it is made longer
+and filled again.  Only vectors whose longest list still ends in a link, members of large groups,
+are compared with all others.  A brute-force search for some vectors tells which share of the
+other links was found, and the search goes on until it is high enough.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 from dimtrail.llm.components import connected_components
 from dimtrail.session import checkpointed
 
-NEIGHBOURS = 10     # length of a list
+NEIGHBOURS = 10     # length of a list at first
+LONGEST = 40        # length of a list that was full of links
 ORDERS = 4          # random orders that lists start from
 SIGNS = 24          # projections whose signs make up an order
 SPAN = 1024         # vectors of an order that are compared with each other
 BLOCK = 8192        # vectors that one pass over the table compares with all others
 AUDITED = 256       # vectors with links, and as many others, searched for by brute force
 ROUNDS = 20
-FOUND = "src long, dst long, sim double, link boolean"
+FOUND = "src long, dst long, sim double, link boolean, room int"
 
 
 def unit(vectors: pd.Series | list) -> np.ndarray:
@@ -46,15 +48,19 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             @ np.pad(b, ((0, 0), (0, width - b.shape[1]))).T)
 
 
-def _found(ids: np.ndarray, i: np.ndarray, j: np.ndarray, sims: np.ndarray, threshold: float
-           ) -> pd.DataFrame:
-    """Neighbour rows.  Similarities are rounded so that equal finds are equal rows."""
+def _found(ids: np.ndarray, room: np.ndarray, i: np.ndarray, j: np.ndarray, sims: np.ndarray,
+           threshold: float) -> pd.DataFrame:
+    """Neighbour rows; ``room`` is the length of the list that a find goes to.
+
+    Similarities are rounded so that equal finds are equal rows.
+    """
     return pd.DataFrame({"src": ids[i], "dst": ids[j], "sim": np.round(sims, 6),
-                         "link": sims >= threshold})
+                         "link": sims >= threshold, "room": room[i]})
 
 
 def first_neighbours(points: DataFrame, threshold: float, first_order: int) -> DataFrame:
-    """Nearest neighbours of each vector inside windows of several random orders."""
+    """Nearest neighbours of each vector, as many as it has ``room`` for, inside windows of
+    several random orders."""
     def signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = unit(batch["vec"])
@@ -68,25 +74,33 @@ def first_neighbours(points: DataFrame, threshold: float, first_order: int) -> D
             for at in range(0, len(batch), SPAN):
                 part = batch.iloc[max(0, min(at, len(batch) - SPAN)):at + SPAN]
                 part = part[~part["id"].duplicated()]   # a window may span two orders
-                x, ids = unit(part["vec"]), part["id"].to_numpy()
+                x, ids, room = unit(part["vec"]), part["id"].to_numpy(), part["room"].to_numpy()
                 sims = x @ x.T
                 np.fill_diagonal(sims, -2)
-                k = min(NEIGHBOURS, len(ids) - 1)
-                if k > 0:
-                    best = np.argpartition(-sims, k - 1, axis=1)[:, :k].ravel()
-                    row = np.repeat(np.arange(len(ids)), k)
-                    yield _found(ids, row, best, sims[row, best], threshold)
+                for length in np.unique(room):
+                    rows, k = np.flatnonzero(room == length), min(int(length), len(ids) - 1)
+                    if k > 0:
+                        best = np.argpartition(-sims[rows], k - 1, axis=1)[:, :k].ravel()
+                        row = np.repeat(rows, k)
+                        yield _found(ids, room, row, best, sims[row, best], threshold)
 
     kind = points.schema["vec"].dataType.simpleString()
-    placed = points.select("id", "vec").mapInPandas(signs, f"id long, vec {kind}, place long")
+    placed = points.select("id", "vec", "room").mapInPandas(
+        signs, f"id long, vec {kind}, room int, place long")
     return (placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id")
             .mapInPandas(compare, FOUND))
 
 
-def best_lists(found: DataFrame, keep: int = NEIGHBOURS) -> DataFrame:
-    """The nearest finds of each vector as (src, near), nearest first."""
+def best_lists(found: DataFrame) -> DataFrame:
+    """The nearest finds of each vector as (src, near, room), nearest first."""
     near = F.sort_array(F.collect_set(F.struct("sim", "dst", "link")), asc=False)
-    return found.groupBy("src").agg(F.slice(near, 1, keep).alias("near"))
+    return (found.groupBy("src").agg(near.alias("near"), F.max("room").alias("room"))
+            .withColumn("near", F.slice("near", F.lit(1), F.col("room"))))
+
+
+def finds(lists: DataFrame) -> DataFrame:
+    """The entries of all lists, as they were found."""
+    return lists.select("src", "room", F.inline("near")).select("src", "dst", "sim", "link", "room")
 
 
 def neighbours_of_neighbours(lists: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -101,8 +115,8 @@ def neighbours_of_neighbours(lists: DataFrame, points: DataFrame, threshold: flo
     members = (flat.select(F.col("src").alias("at"), F.col("dst").alias("id"))
                .unionByName(back.select(F.col("dst").alias("at"), F.col("src").alias("id")))
                .distinct())
-    last = lists.select(F.col("src").alias("id"), F.when(
-        F.size("near") >= NEIGHBOURS, F.element_at("near", -1)["sim"]).otherwise(-2.0)
+    last = lists.select(F.col("src").alias("id"), "room", F.when(
+        F.size("near") >= F.col("room"), F.element_at("near", -1)["sim"]).otherwise(-2.0)
         .alias("least"))
     rows = (members.join(points.select("id", "vec").join(last, "id"), "id")
             .repartition("at").sortWithinPartitions("at"))
@@ -120,6 +134,7 @@ def neighbours_of_neighbours(lists: DataFrame, points: DataFrame, threshold: flo
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         x, ids, least = unit(part["vec"]), part["id"].to_numpy(), part["least"].to_numpy()
+        room = part["room"].to_numpy()
         starts = np.flatnonzero(np.diff(part["at"].to_numpy(), prepend=np.nan))
         rows, columns, sims = [], [], []
         for lo, hi in zip(starts, [*starts[1:], len(ids)]):
@@ -129,10 +144,10 @@ def neighbours_of_neighbours(lists: DataFrame, points: DataFrame, threshold: flo
             rows.append(i + lo)
             columns.append(j + lo)
             sims.append(s[i, j])
-        return _found(ids, np.concatenate(rows), np.concatenate(columns), np.concatenate(sims),
-                      threshold).drop_duplicates(["src", "dst"])
+        return _found(ids, room, np.concatenate(rows), np.concatenate(columns),
+                      np.concatenate(sims), threshold).drop_duplicates(["src", "dst"])
 
-    return rows.select("at", "id", "vec", "least").mapInPandas(introduce, FOUND)
+    return rows.select("at", "id", "vec", "least", "room").mapInPandas(introduce, FOUND)
 
 
 def marked(points: DataFrame, lists: DataFrame) -> DataFrame:
@@ -176,23 +191,31 @@ def recall(points: DataFrame, lists: DataFrame, threshold: float) -> float:
 
 def descend(points: DataFrame, threshold: float, least_recall: float) -> tuple[DataFrame, DataFrame]:
     """Neighbour lists and the marked vectors, once enough links are found."""
-    def written(found: DataFrame) -> tuple[DataFrame, int]:
+    saturated = F.element_at("near", -1)["link"] & (F.col("room") < LONGEST)
+
+    def written(found: DataFrame) -> tuple[DataFrame, int, int]:
         lists = checkpointed(best_lists(found))
-        links = lists.agg(F.sum(F.size(F.filter("near", lambda x: x["link"])))).first()[0]
-        return lists, links or 0
+        links, short = lists.agg(F.sum(F.size(F.filter("near", lambda x: x["link"]))),
+                                 F.count_if(saturated)).first()
+        return lists, links or 0, short
 
-    lists, links = written(first_neighbours(points, threshold, 0))
+    lists, links, _ = written(
+        first_neighbours(points.withColumn("room", F.lit(NEIGHBOURS)), threshold, 0))
     for step in range(1, ROUNDS + 1):
-        flat = lists.select("src", F.inline("near")).select("src", "dst", "sim", "link")
-        lists, now = written(flat.unionByName(neighbours_of_neighbours(lists, points, threshold)))
+        lists, now, short = written(
+            finds(lists).unionByName(neighbours_of_neighbours(lists, points, threshold)))
         grown, links = now - links, now
         if grown > 0.01 * links:
             continue
-        known = marked(points, lists)
-        if recall(known, lists, threshold) >= least_recall:
-            return lists, known
-        flat = lists.select("src", F.inline("near")).select("src", "dst", "sim", "link")
-        lists, links = written(flat.unionByName(first_neighbours(points, threshold, step * ORDERS)))
+        if not short:
+            known = marked(points, lists)
+            if recall(known, lists, threshold) >= least_recall:
+                return lists, known
+        lists = lists.withColumn("room", F.when(saturated, LONGEST).otherwise(F.col("room")))
+        rooms = points.join(lists.select(F.col("src").alias("id"), "room"), "id", "left").fillna(
+            NEIGHBOURS, ["room"])
+        lists, links, _ = written(
+            finds(lists).unionByName(first_neighbours(rooms, threshold, step * ORDERS)))
     raise RuntimeError(f"less than {least_recall:.0%} of the links found in {ROUNDS} rounds")
 
 

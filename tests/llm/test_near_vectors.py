@@ -1,6 +1,6 @@
 import numpy as np
 
-from dimtrail.llm.near_vectors import near_vector_groups
+from dimtrail.llm.near_vectors import descend, near_vector_groups
 from tests.llm.test_near_text import brute_components
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -46,3 +46,20 @@ def test_links_between_tight_clusters(spark):
            .collect()}
     assert all(got[i] == (29, 0, i == 0) for i in range(30))
     assert all(got[i] == (0, i, True) for i in range(30, 330))
+
+
+def test_full_lists_are_made_longer(spark):
+    """Groups of 20 and 30 end up in lists; only the group of 60 is left for the whole table."""
+    rng = np.random.default_rng(7)
+    groups = [20] * 30 + [30] * 5 + [60]
+    vectors = np.concatenate([c + 0.02 * rng.standard_normal((n, 32)) for n, c in
+                              zip(groups, rng.standard_normal((len(groups), 32)))])
+    points = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                   "id long, vec array<double>, copies long")
+    lists, marked = descend(points, 0.95, 0.98)
+    full = {r["id"] for r in marked.where("full").collect()}
+    assert full == set(range(len(vectors) - 60, len(vectors)))
+    size = np.repeat(groups, groups)
+    for r in lists.collect():
+        if r["src"] not in full:
+            assert sum(n["link"] for n in r["near"]) == size[r["src"]] - 1
