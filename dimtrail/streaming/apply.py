@@ -7,12 +7,15 @@ Each micro-batch:
 2. recomputes the keys the new deliveries touch from the base table and every applied
    delivery of those keys, so a key's rows apply in (load_date, seq) order whichever
    micro-batch carried them, and effective dates are load dates, never the clock;
-3. stages the next table and commits it tagged with the micro-batch id.
+3. stages what changes of the table and commits it tagged with the micro-batch id.
+
+The tables, the ledger and a copy of the base table are stored in parts by key (``KeyParts``).  A
+micro-batch reads and writes only the parts of the keys it names.
 
 Progress is checkpointed by Structured Streaming; a micro-batch replayed after a restart
 finds its tag committed and is skipped, and a micro-batch interrupted between the ledger and
-table commits reuses the ledger rows it already recorded.  Untouched keys are carried over
-unchanged, and only the touched keys' deliveries are read back from the ledger.
+table commits reuses the ledger rows it already recorded.  Applying deliveries never takes rows
+away from a part, so a part that is written again is never left without rows.
 """
 
 from __future__ import annotations
@@ -27,7 +30,10 @@ from pyspark.sql.types import StructType
 from dimtrail.operators.type2 import type2_parts
 from dimtrail.operators.type3 import type3_parts
 from dimtrail.operators.type4 import type4_parts
-from dimtrail.sinks.table_log import APPEND, REPLACE, TableLog, commit_together
+from dimtrail.plans.incremental import Type2Store
+from dimtrail.sinks.key_parts import KeyParts
+from dimtrail.sinks.table_log import (APPEND, REPLACE, REPLACE_PARTS, TableLog, commit_together,
+                                      part_name, stage_split)
 from dimtrail.sources.feed import dedupe_deliveries
 from dimtrail.sources.tables import FEED_SCHEMA
 
@@ -51,6 +57,8 @@ class _Step:
     new: DataFrame       # deliveries first applied in this micro-batch
     affected: DataFrame  # distinct non-NULL keys they name
     deliveries: DataFrame  # every applied delivery of the affected keys, plus new NULL keys
+    base: DataFrame      # rows of the affected keys before the stream began
+    parts: set[str]      # parts that hold the keys of the new deliveries
 
 
 def batch_tag(batch: DataFrame, batch_id: int) -> str:
@@ -64,31 +72,45 @@ def batch_tag(batch: DataFrame, batch_id: int) -> str:
 
 
 class FeedApplier:
-    """Shared micro-batch bookkeeping; subclasses say how affected keys are rebuilt."""
+    """Shared micro-batch bookkeeping; subclasses say how affected keys are rebuilt.
+
+    ``before`` is the copy of the base table.  It and the ledger hold customers' data too, so whoever
+    erases a customer from the table must erase them there.
+    """
 
-    def __init__(self, ledger: TableLog):
-        self.ledger = ledger
+    def __init__(self, base: DataFrame, ledger: TableLog, parts: KeyParts):
+        self.base, self.ledger, self.parts = base, ledger, parts
+        self.before = TableLog(ledger.spark, f"{ledger.location}/before", base.schema)
 
     def _step(self, batch: DataFrame, batch_id: int) -> _Step:
         tag = batch_tag(batch, batch_id)
+        self.parts.lay_out(self.before, KEY, self.base)
+        self.parts.lay_out(self.ledger, "CustomerID")
         recorded = [c for c in self.ledger.commits() if c.tag == tag]
         if recorded:
-            new = self.ledger.spark.read.schema(LEDGER_SCHEMA).parquet(*recorded[0].paths)
+            new = self.ledger.read_paths(recorded[0].paths)
+            touched = self.parts.touched(new, "CustomerID")
         else:
             rows = _ledger_rows(batch)
-            # The ledger only ever meets this micro-batch's ids: a semi join the small side
-            # can be broadcast into, so the ledger is scanned (one column) but not shuffled.
-            seen = self.ledger.read().select("seq").join(rows.select("seq"), on="seq",
-                                                         how="left_semi")
+            # Copies of a delivery name the same key, so its part tells whether it was applied.
+            # A semi join the small side can be broadcast into: the ledger is not shuffled.
+            seen = (self.ledger.read(self.parts.touched(rows, "CustomerID")).select("seq")
+                    .join(rows.select("seq"), on="seq", how="left_semi"))
             fresh = rows.join(seen, on="seq", how="left_anti")
-            path = self.ledger.stage(fresh)
-            self.ledger.commit(APPEND, [path], tag)
-            new = self.ledger.spark.read.schema(LEDGER_SCHEMA).parquet(path)
+            paths = self.ledger.stage_parts(fresh, self.parts.of("CustomerID"))
+            self.ledger.commit(APPEND, paths, tag)
+            new, touched = self.ledger.read_paths(paths), {part_name(p) for p in paths}
         new_b = _as_batch(new)
         affected = new_b.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-        history = _as_batch(self.ledger.read()).join(affected, on=KEY, how="left_semi")
+        history = _as_batch(self.ledger.read(touched)).join(affected, on=KEY, how="left_semi")
         deliveries = history.unionByName(new_b.where(F.col(KEY).isNull()))
-        return _Step(tag, new, affected, deliveries)
+        base = self.before.read(touched).join(affected, on=KEY, how="left_semi")
+        return _Step(tag, new, affected, deliveries, base, touched)
+
+    def _replace_keys(self, table: TableLog, s: _Step, rows: DataFrame) -> list[str]:
+        """Stage the touched parts of a table with new ``rows`` for the affected keys."""
+        kept = table.read(s.parts).join(s.affected, on=KEY, how="left_anti")
+        return table.stage_parts(kept.unionByName(rows), self.parts.of(KEY))
 
 
 class Type2StreamApplier(FeedApplier):
@@ -101,9 +123,10 @@ class Type2StreamApplier(FeedApplier):
     table and all their applied deliveries, and both parts are rewritten for those keys.
     """
 
-    def __init__(self, base: DataFrame, table, ledger: TableLog):
-        super().__init__(ledger)
-        self.base, self.table = base, table
+    def __init__(self, base: DataFrame, table: Type2Store, ledger: TableLog,
+                 parts: KeyParts = KeyParts()):
+        super().__init__(base, ledger, parts)
+        self.table = table
 
     def _late_keys(self, s: _Step) -> DataFrame:
         order = F.struct("load_date", "seq")
@@ -114,45 +137,55 @@ class Type2StreamApplier(FeedApplier):
         first_new = new_b.groupBy(KEY).agg(F.min(order).alias("_new"))
         return first_new.join(earlier, on=KEY).where(F.col("_new") < F.col("_old")).select(KEY)
 
+    def _stage(self, rows: DataFrame) -> list[list[str]]:
+        """Stage rows for the settled and the current part of the store."""
+        current = F.col("Is_current").eqNullSafe(True).cast("int")
+        return stage_split([self.table.settled, self.table.current], rows, current,
+                           self.parts.of(KEY))
+
+    def _commit(self, mode: str, rows: DataFrame, tag: str) -> None:
+        settled, current = self._stage(rows)
+        commit_together((self.table.settled, mode, settled),
+                        (self.table.current, REPLACE_PARTS, current), (tag,))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch, batch_id)
-        self.table.create(self.base)
         if tag in self.table.tags():
             return
+        if self.table.exists():
+            for log in (self.table.settled, self.table.current):
+                self.parts.lay_out(log, KEY)
+        else:
+            settled, current = self._stage(self.base)
+            commit_together((self.table.settled, REPLACE, settled),
+                            (self.table.current, REPLACE, current), ("initial",))
         s = self._step(batch, batch_id)
+        options = {"order_by": FEED_ORDER, "effective_col": "load_date", "strict": False}
         if self._late_keys(s).isEmpty():
-            self.table.commit_merge(_as_batch(s.new), (tag,), order_by=FEED_ORDER,
-                                    effective_col="load_date", strict=False)
+            merged = type2_parts(self.table.current.read(s.parts), _as_batch(s.new), **options)
+            self._commit(APPEND, merged.stored.unionByName(merged.all_versions()), tag)
             return
-        rebuilt = type2_parts(self.base.join(s.affected, on=KEY, how="left_semi"), s.deliveries,
-                              order_by=FEED_ORDER, effective_col="load_date",
-                              strict=False).table()
-        is_cur = F.col("Is_current").eqNullSafe(True)
-        cur_path = self.table.current.stage(
-            self.table.current.read().join(s.affected, on=KEY, how="left_anti")
-            .unionByName(rebuilt.where(is_cur)))
-        settled = (self.table.settled.read().join(s.affected, on=KEY, how="left_anti")
-                   .unionByName(rebuilt.where(~is_cur)))
-        commit_together((self.table.settled, REPLACE, [self.table.settled.stage(settled)]),
-                        (self.table.current, REPLACE, [cur_path]), (tag,))
+        rebuilt = type2_parts(s.base, s.deliveries, **options).table()
+        stored = self.table.settled.read(s.parts).unionByName(self.table.current.read(s.parts))
+        self._commit(REPLACE_PARTS, stored.join(s.affected, on=KEY, how="left_anti")
+                     .unionByName(rebuilt), tag)
 
 
 class Type3StreamApplier(FeedApplier):
     """Keeps a Type 3 table equal to applying every delivery seen so far in order."""
 
-    def __init__(self, base: DataFrame, table: TableLog, ledger: TableLog):
-        super().__init__(ledger)
-        self.base, self.table = base, table
+    def __init__(self, base: DataFrame, table: TableLog, ledger: TableLog,
+                 parts: KeyParts = KeyParts()):
+        super().__init__(base, ledger, parts)
+        self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_tag(batch, batch_id) in self.table.tags():
             return
+        self.parts.lay_out(self.table, KEY, self.base)
         s = self._step(batch, batch_id)
-        current = self.table.read() if self.table.exists() else self.base
-        rebuilt = type3_parts(self.base.join(s.affected, on=KEY, how="left_semi"), s.deliveries,
-                              order_by=FEED_ORDER).table()
-        nxt = current.join(s.affected, on=KEY, how="left_anti").unionByName(rebuilt)
-        self.table.replace(nxt, s.tag)
+        rebuilt = type3_parts(s.base, s.deliveries, order_by=FEED_ORDER).table()
+        self.table.commit(REPLACE_PARTS, self._replace_keys(self.table, s, rebuilt), s.tag)
 
 
 class Type4StreamApplier(FeedApplier):
@@ -165,9 +198,9 @@ class Type4StreamApplier(FeedApplier):
     """
 
     def __init__(self, base_current: DataFrame, current: TableLog, feed_history: TableLog,
-                 ledger: TableLog):
-        super().__init__(ledger)
-        self.base, self.current, self.history = base_current, current, feed_history
+                 ledger: TableLog, parts: KeyParts = KeyParts()):
+        super().__init__(base_current, ledger, parts)
+        self.current, self.history = current, feed_history
 
     def whole_history(self, stored: DataFrame) -> DataFrame:
         """The history stored before the stream began, and what the stream has added."""
@@ -177,22 +210,20 @@ class Type4StreamApplier(FeedApplier):
         tag = batch_tag(batch, batch_id)
         if tag in self.current.tags():
             return
+        self.parts.lay_out(self.current, KEY, self.base)
+        self.parts.lay_out(self.history, KEY)
         s = self._step(batch, batch_id)
-        parts = type4_parts(self.base.join(s.affected, on=KEY, how="left_semi"), s.deliveries,
-                            order_by=FEED_ORDER, effective_col="load_date")
-        cur = self.current.read() if self.current.exists() else self.base
-        cur_path = self.current.stage(
-            cur.join(s.affected, on=KEY, how="left_anti").unionByName(parts.current()))
+        parts = type4_parts(s.base, s.deliveries, order_by=FEED_ORDER, effective_col="load_date")
+        current = self._replace_keys(self.current, s, parts.current())
         if tag not in self.history.tags():
-            hist = self.history.read()
-            old = hist.join(s.affected, on=KEY, how="left_semi")
+            old = self.history.read(s.parts).join(s.affected, on=KEY, how="left_semi")
             new = parts.history()
             if old.exceptAll(new).isEmpty():
-                self.history.commit(APPEND, [self.history.stage(new.exceptAll(old))], tag)
+                self.history.commit(APPEND, self.history.stage_parts(
+                    new.exceptAll(old), self.parts.of(KEY)), tag)
             else:
-                rest = hist.join(s.affected, on=KEY, how="left_anti")
-                self.history.commit(REPLACE, [self.history.stage(rest.unionByName(new))], tag)
-        self.current.commit(REPLACE, [cur_path], tag)
+                self.history.commit(REPLACE_PARTS, self._replace_keys(self.history, s, new), tag)
+        self.current.commit(REPLACE_PARTS, current, tag)
 
 
 def run_stream(spark: SparkSession, feed_stream: DataFrame, applier, checkpoint: str,
