@@ -1,7 +1,8 @@
 """Find rows of two tables whose names and addresses differ in a few characters.
 
 A name with at most ``k`` typing errors still holds one of ``k`` + 1 pieces of the right name, a few
-places off at most.  So names are joined on pieces, and only the pairs found are compared in full.
+places off at most.  So the names that occur are joined on pieces, each pair found is compared in full
+once, and only rows with near names have their addresses compared.
 """
 
 from __future__ import annotations
@@ -46,6 +47,15 @@ def _asked_pieces(rows: DataFrame, errors: int) -> DataFrame:
             .drop("place", "size"))
 
 
+def _near_names(asked: DataFrame, stored: DataFrame, errors: int) -> DataFrame:
+    """Each pair of names at most ``errors`` apart once, with their distance ``n``."""
+    a = _asked_pieces(asked.select("name").distinct(), errors)
+    s = _stored_pieces(stored.select(F.col("stored_name").alias("name")).distinct(), errors)
+    pairs = a.join(s.withColumnRenamed("name", "stored_name").hint("merge"), ["at_length", "i", "piece"])
+    return (pairs.select("name", "stored_name", F.levenshtein("name", "stored_name", errors).alias("n"))
+            .where("n >= 0").distinct())
+
+
 def near_matches(asked: DataFrame, stored: DataFrame, asked_id: str, stored_id: str,
                  name: str = "Name", address: str = "Address", name_errors: int = 2,
                  address_errors: int = 3) -> DataFrame:
@@ -61,14 +71,15 @@ def near_matches(asked: DataFrame, stored: DataFrame, asked_id: str, stored_id:
                         comparable(F.col(address)).alias("address"))
                 .where("name != '' AND address != ''"))
 
-    a = _asked_pieces(prepared(asked, asked_id, "_asked"), name_errors)
-    s = _stored_pieces(prepared(stored, stored_id, "_stored"), name_errors)
+    a, s = prepared(asked, asked_id, "_asked"), prepared(stored, stored_id, "_stored")
     s = s.withColumnsRenamed({"name": "stored_name", "address": "stored_address"})
-    pairs = a.join(s, ["at_length", "i", "piece"]).where(
-        F.abs(F.length("address") - F.length("stored_address")) <= address_errors)
-    off = [F.levenshtein("name", "stored_name", name_errors),
-           F.levenshtein("address", "stored_address", address_errors)]
-    return (pairs.select("_asked", "_stored", off[0].alias("n"), off[1].alias("a"))
-            .where("n >= 0 AND a >= 0").groupBy("_asked", "_stored")
+    # Cut names are many times larger than the tables they come from, and so are the pairs of names:
+    # merge joins never gather them in one place, however small the tables look.
+    pairs = (a.join(_near_names(a, s, name_errors).hint("merge"), "name")
+             .join(s.hint("merge"), "stored_name")
+             .where(F.abs(F.length("address") - F.length("stored_address")) <= address_errors))
+    return (pairs.select("_asked", "_stored", "n",
+                         F.levenshtein("address", "stored_address", address_errors).alias("a"))
+            .where("a >= 0").groupBy("_asked", "_stored")
             .agg(F.min(F.col("n") + F.col("a")).cast("long").alias("distance"))
             .select(F.col("_asked").alias(asked_id), F.col("_stored").alias(stored_id), "distance"))

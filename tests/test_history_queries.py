@@ -101,3 +101,12 @@ def test_no_near_name_is_missed(spark):
     got = near_matches(rows, rows.withColumnRenamed("i", "j"), "i", "j")
     want = [(i, j, d) for i, a in enumerate(names) for j, b in enumerate(names) if (d := distance(a, b)) <= 2]
     assert_same_rows(got.collect(), want, "short names")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cut_names_are_not_gathered_in_one_place(spark):
+    rows = spark.createDataFrame([(1, "Ann Lee", "1 High St")], "i long, Name string, Address string")
+    assert "Broadcast" not in _plan(near_matches(rows, rows.withColumnRenamed("i", "j"), "i", "j"))
