@@ -32,12 +32,14 @@ def _later_least_load(rows: DataFrame) -> DataFrame:
     """Add ``later``: the smallest load among the key's changes after each row.
 
     Rows are ordered within one day of one key; the days of a key are then ordered among
-    themselves, so no task sorts the whole history of a hot key.
+    themselves, so no task sorts the whole history of a hot key.  Both go from the last row to the
+    first: a smallest value so far is carried along, one of all rows to come is sought anew for each row.
     """
-    after = (Window.partitionBy("key", "day").orderBy("changed_at", "seq")
-             .rowsBetween(1, Window.unboundedFollowing))
+    after = (Window.partitionBy("key", "day").orderBy(F.desc("changed_at"), F.desc("seq"))
+             .rowsBetween(Window.unboundedPreceding, -1))
     days = rows.groupBy("key", "day").agg(F.min("load").alias("least"))
-    later_days = Window.partitionBy("key").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    later_days = (Window.partitionBy("key").orderBy(F.desc("day"))
+                  .rowsBetween(Window.unboundedPreceding, -1))
     days = days.select("key", "day", F.min("least").over(later_days).alias("later_days"))
     return (rows.withColumn("same_day", F.min("load").over(after)).join(days, ["key", "day"])
             .withColumn("later", F.least("same_day", "later_days")).drop("same_day", "later_days"))

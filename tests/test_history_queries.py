@@ -8,7 +8,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from dimtrail.operators.bitemporal import bitemporal_history
+from dimtrail.operators.bitemporal import _later_least_load, bitemporal_history
 from dimtrail.operators.history_join import history_join
 from dimtrail.operators.matching import near_matches
 from dimtrail.plans import history
@@ -110,3 +110,9 @@ def _plan(df):
 def test_cut_names_are_not_gathered_in_one_place(spark):
     rows = spark.createDataFrame([(1, "Ann Lee", "1 High St")], "i long, Name string, Address string")
     assert "Broadcast" not in _plan(near_matches(rows, rows.withColumnRenamed("i", "j"), "i", "j"))
+
+
+def test_no_row_looks_through_all_rows_after_it(spark):
+    rows = spark.createDataFrame([(1, 1, 1, 1, 1)], "key int, day int, load int, changed_at int, seq int")
+    plan = _plan(_later_least_load(rows))
+    assert "Window" in plan and "unboundedfollowing" not in plan.lower()
