@@ -19,7 +19,7 @@ def each_delivery_once(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries, whichever micro-batches carry them.
 
     Spark keeps the numbers seen so far in the stream's state, dealt to tasks by their hash.  A
-    repeat may come at any time, so none is forgotten: use the RocksDB state store for long streams.
+    repeat may come at any time, so none is forgotten.
     """
     return stream.dropDuplicates(["seq"])
 
@@ -41,7 +41,8 @@ class DailyCounter:
         if tag in self.counts.tags():
             return
         deadline = F.col("load_date").cast("timestamp_ntz") - F.expr(f"INTERVAL {self.hours} HOURS")
-        rows = checkpointed(batch.withColumn("is_late", F.col("changed_at") < deadline))
+        # Read by the tables' session: a stream with state plans without adaptive execution.
+        rows = checkpointed(batch.withColumn("is_late", F.col("changed_at") < deadline), self.counts.spark)
         per_day = rows.groupBy(F.to_date("changed_at").alias("change_date")).agg(
             F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late"))
         late, counts = stage_together([(self.late, rows.where("is_late")), (self.counts, per_day)])
