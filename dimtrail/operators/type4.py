@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType
 
 from dimtrail.functions.columns import (all_not_null, any_null, check_unique, date_literal,
                                         pick, resolve)
-from dimtrail.operators.timeline import END, EFF, version_ends
+from dimtrail.operators.timeline import END, EFF, ORDER_TIE, version_ends
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,7 @@ class Type4Parts:
     last: DataFrame        # each batch key's last row
     unkeyed: DataFrame     # NULL-key batch rows, each its own row
     touched_keys: DataFrame  # batch keys that were stored
+    rows: DataFrame        # both tables' rows from one look at each; those of history have their day
     columns: list[str]
     key: list[str]
     modified: str
@@ -91,9 +92,10 @@ def type4_parts(current: DataFrame, batch: DataFrame, effective_date: dt.date |
     versions, first_eff = version_ends(keyed, key, within, single_load=effective_col is None)
     unkeyed = b.where(any_null(key)).withColumn(END, F.lit(None).cast(DateType()))
     parts = parts_of_versions(current, versions.unionByName(unkeyed), first_eff, cols)
-    parts.last, parts.superseded = (check_unique(
-        rows, keyed, [*key, EFF, *within], "batch rows of one key tie on the ordering columns")
-        for rows in (parts.last, parts.superseded))
+    if effective_col is None:
+        parts.last, parts.superseded, parts.rows = (
+            check_unique(rows, keyed, [*key, EFF, *within], ORDER_TIE)
+            for rows in (parts.last, parts.superseded, parts.rows))
     return parts
 
 
@@ -117,8 +119,11 @@ def parts_of_versions(current: DataFrame, versions: DataFrame, first_eff: DataFr
     hit = F.col("_hit_eff").isNotNull()
     untouched = marked.where(~hit).select(*columns)
     archived = marked.where(hit).select(*columns, F.col("_hit_eff").alias(cols.modified))
+    rows = (marked.select(*columns, F.col("_hit_eff").alias(cols.modified))
+            .unionByName(versions.select(*[F.col(c).cast(types[c]).alias(c) for c in columns],
+                                         F.col(END).alias(cols.modified))))
     return Type4Parts(untouched, archived, superseded, staying.where(all_not_null(key)),
-                      staying.where(any_null(key)), marked.where(hit).select(*key), columns, key,
+                      staying.where(any_null(key)), marked.where(hit).select(*key), rows, columns, key,
                       cols.modified)
 
 
