@@ -7,9 +7,8 @@ has a single row for the key.  Untracked columns (``Name``) keep their stored va
 takes them from its first batch row.  Stored rows of keys the batch does not name pass
 through.  NULL-key batch rows never match and each becomes its own row.
 
-A key's last, second-to-last and first rows are found with ``split_last``/``split_first``
-(an aggregate combined map-side plus a join on (key, order)), so a hot key never lands in one
-task.
+Of each key only its last two rows and its first one count.  Spark picks them in every task
+before rows are dealt by key, so a hot key never lands in one task.
 """
 
 from __future__ import annotations
@@ -17,11 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimtrail.functions.columns import all_not_null, any_null, check_unique, pick, resolve
-from dimtrail.operators.timeline import split_first, split_last
+from dimtrail.operators.timeline import ORDER_TIE
+
+OP = "_op"
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,48 @@ class Type3Columns:
 
 @dataclass
 class Type3Parts:
-    untouched: DataFrame
-    shifted: DataFrame     # stored rows of batch keys, after the batch
-    inserted: DataFrame    # new keys and NULL-key rows
+    """The next table, each row with what the merge did to it in ``op``: 'update', 'insert' or NULL."""
+
+    rows: DataFrame
     columns: list[str]
 
+    @property
+    def untouched(self) -> DataFrame:
+        return self.rows.where(F.col(OP).isNull()).select(*self.columns)
+
+    @property
+    def shifted(self) -> DataFrame:
+        """Stored rows of batch keys, after the batch."""
+        return self.rows.where(F.col(OP) == "update").select(*self.columns)
+
+    @property
+    def inserted(self) -> DataFrame:
+        """New keys and NULL-key rows."""
+        return self.rows.where(F.col(OP) == "insert").select(*self.columns)
+
     def table(self) -> DataFrame:
-        return self.untouched.unionByName(self.shifted).unionByName(self.inserted)
+        return self.rows.select(*self.columns)
 
     def touched_table(self) -> DataFrame:
-        return self.shifted.unionByName(self.inserted)
+        return self.rows.where(F.col(OP).isNotNull()).select(*self.columns)
 
     def changes(self) -> DataFrame:
-        return (self.shifted.select(F.lit("update").alias("op"), *self.columns)
-                .unionByName(self.inserted.select(F.lit("insert").alias("op"), *self.columns)))
+        return self.rows.where(F.col(OP).isNotNull()).select(F.col(OP).alias("op"), *self.columns)
+
+
+def _per_key(keyed: DataFrame, key: list[str], order: list[str], tracked: list[str],
+             untracked: list[str]) -> DataFrame:
+    """One row per key: values of its last row, of the one before it and of its first row."""
+    backwards = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order])
+    nth = F.col("_nth")
+    ends = (keyed.select(*key, *order, F.struct(*tracked).alias("_now"))
+            .withColumn("_nth", F.row_number().over(backwards)).where(nth <= 2)
+            .groupBy(*key).agg(F.max(F.when(nth == 1, F.col("_now"))).alias("_last"),
+                               F.max(F.when(nth == 2, F.col("_now"))).alias("_prev")))
+    if not untracked:
+        return ends
+    first = keyed.groupBy(*key).agg(F.min(F.struct(*order, F.struct(*untracked).alias("_first"))).alias("_o"))
+    return ends.join(first.select(*key, F.col("_o._first").alias("_first")), on=key)
 
 
 def type3_parts(dim: DataFrame, batch: DataFrame, *, cols: Type3Columns = Type3Columns(),
@@ -71,56 +100,26 @@ def type3_parts(dim: DataFrame, batch: DataFrame, *, cols: Type3Columns = Type3C
     untracked = cols.untracked(dim)
     tracked_in = [t[0] for t in cols.tracked]
     batch = pick(batch, [*key, *order, *tracked_in, *untracked])
+    keyed = batch.where(all_not_null(key))
+
+    # Stored rows and batch keys meet once: a row of one side only stays or is new.
+    met = (dim.withColumn("_stored", F.lit(True))
+           .join(_per_key(keyed, key, order, tracked_in, untracked), on=key, how="full"))
+    stored, hit = F.col("_stored").isNotNull(), F.col("_last").isNotNull()
+    values = {c: F.when(stored, F.col(c)).otherwise(F.col(f"_first.`{c}`")) for c in untracked}
+    for src, cur, prev in cols.tracked:
+        values[cur] = F.when(hit, F.col(f"_last.`{src}`")).otherwise(F.col(cur))
+        values[prev] = (F.when(~hit, F.col(prev)).when(F.col("_prev").isNotNull(), F.col(f"_prev.`{src}`"))
+                        .otherwise(F.col(cur)))
+    rows = met.select(*[values.get(c, F.col(c)).cast(types[c]).alias(c) for c in columns],
+                      F.when(hit & stored, "update").when(hit, "insert").alias(OP))
 
-    keyed = batch.where(all_not_null(key)).select(*key, *order, *tracked_in, *untracked)
-    last, earlier = split_last(keyed, key, order)
-    before_last, _ = split_last(earlier, key, order)
-    per_key = last.select(*key, F.struct(*tracked_in).alias("_last"),
-                          F.lit(True).alias("_hit"))
-    per_key = per_key.join(before_last.select(*key, F.struct(*tracked_in).alias("_prev"),
-                                              F.lit(True).alias("_several")),
-                           on=key, how="left")
-    if untracked:
-        first, _ = split_first(keyed, key, order)
-        per_key = per_key.join(first.select(*key, F.struct(*untracked).alias("_first")),
-                               on=key, how="left")
-    per_key = check_unique(per_key, keyed, [*key, *order],
-                           "batch rows of one key tie on the ordering columns")
-
-    marked = dim.join(per_key, on=key, how="left")
-    hit = F.col("_hit").isNotNull()
-    untouched = marked.where(~hit).select(*columns)
-
-    def new_values(stored_current: dict[str, object]) -> dict[str, object]:
-        out = {}
-        for src, cur, prev in cols.tracked:
-            out[cur] = F.col(f"_last.`{src}`")
-            out[prev] = F.when(F.col("_several").isNotNull(), F.col(f"_prev.`{src}`")).otherwise(
-                stored_current[cur])
-        return out
-
-    stored = {cur: F.col(cur) for _, cur, _ in cols.tracked}
-    shifted_vals = new_values(stored)
-    shifted = marked.where(hit).select(
-        *[(shifted_vals[c] if c in shifted_vals else F.col(c)).cast(types[c]).alias(c)
-          for c in columns])
-
-    touched_keys = marked.where(hit).select(*key)
-    new_keys = per_key.join(touched_keys, on=key, how="left_anti")
-    null_prev = {cur: F.lit(None) for _, cur, _ in cols.tracked}
-    ins_vals = new_values(null_prev)
-    for c in untracked:
-        ins_vals[c] = F.col(f"_first.`{c}`")
-    inserted = new_keys.select(*[(ins_vals[c] if c in ins_vals else F.col(c))
-                                 .cast(types[c]).alias(c) for c in columns])
-
-    unkeyed_vals = {c: F.col(c) for c in [*key, *untracked]}
+    unkeyed = {c: F.col(c) for c in [*key, *untracked]}
     for src, cur, prev in cols.tracked:
-        unkeyed_vals[cur] = F.col(src)
-        unkeyed_vals[prev] = F.lit(None)
-    unkeyed = batch.where(any_null(key)).select(
-        *[unkeyed_vals[c].cast(types[c]).alias(c) for c in columns])
-    return Type3Parts(untouched, shifted, inserted.unionByName(unkeyed), columns)
+        unkeyed[cur], unkeyed[prev] = F.col(src), F.lit(None)
+    rows = rows.unionByName(batch.where(any_null(key)).select(
+        *[unkeyed[c].cast(types[c]).alias(c) for c in columns], F.lit("insert").alias(OP)))
+    return Type3Parts(check_unique(rows, keyed, [*key, *order], ORDER_TIE), columns)
 
 
 def type3_merge(dim: DataFrame, batch: DataFrame, **kw) -> DataFrame:

@@ -41,3 +41,8 @@ def test_load_filter_and_pruning_reach_the_scan(spark, sf001):
         assert "changed_at" not in line.split("ReadSchema")[1]
     stored_scans = [l for l in plan.splitlines() if "customer_scd2.parquet" in l]
     assert any("EqualNullSafe(Is_current,true)" in l for l in stored_scans)
+
+
+def test_type3_merge_looks_at_stored_rows_once(spark, sf001):
+    plan = plan_text(replay.type3_after_all_loads(spark, sf001))
+    assert plan.count("customer_scd3.parquet") == 1
