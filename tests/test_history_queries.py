@@ -8,6 +8,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from dimtrail.operators import returns
 from dimtrail.operators.bitemporal import _later_least_load, bitemporal_history
 from dimtrail.operators.history_join import history_join
 from dimtrail.operators.matching import near_matches
@@ -116,3 +117,9 @@ def test_no_row_looks_through_all_rows_after_it(spark):
     rows = spark.createDataFrame([(1, 1, 1, 1, 1)], "key int, day int, load int, changed_at int, seq int")
     plan = _plan(_later_least_load(rows))
     assert "Window" in plan and "unboundedfollowing" not in plan.lower()
+
+
+def test_returns_are_the_same_for_long_and_short_histories(spark, sf001, monkeypatch):
+    short = history.customers_who_came_back(spark, sf001).collect()
+    monkeypatch.setattr(returns, "LONG_HISTORY", 2)
+    assert_same_rows(history.customers_who_came_back(spark, sf001).collect(), short)
