@@ -33,6 +33,16 @@ def dedupe_deliveries(feed: DataFrame, delivery_id: str = DELIVERY_ID) -> DataFr
     return feed.distinct()
 
 
+def one_row_per_delivery(rows: DataFrame, delivery: Sequence[str]) -> DataFrame:
+    """Like ``dedupe_deliveries``, but rows are dealt by the columns that identify a delivery.
+
+    A later join on these columns finds the rows where they are: names and addresses are shuffled
+    once, not twice.
+    """
+    rest = [F.first(c).alias(c) for c in rows.columns if c not in delivery]
+    return rows.groupBy(*delivery).agg(*rest).select(*rows.columns)
+
+
 def load_batch(feed: DataFrame, load_date: dt.date | str, load_col: str = LOAD_DATE) -> DataFrame:
     """The deliveries of one load (the filter is pushed down to the Parquet scan)."""
     return feed.where(F.col(load_col) == date_literal(load_date))
@@ -85,4 +95,6 @@ def feed_batch(feed: DataFrame, target: StructType, attributes: Sequence[str],
     # Project first, then deduplicate: copies share ``seq``, so the projected rows still hold
     # one row per delivery, and the scan reads only the columns the merge needs.
     conformed = conform_batch(rows, sub, FEED_KEY_MAP, keep=[*order_by, *extra], required=wanted)
+    if LOAD_DATE in order_by:   # deliveries of several loads, which meet their end days by these columns
+        return one_row_per_delivery(conformed, [*key, *dict.fromkeys([*order_by, delivery_id])])
     return dedupe_deliveries(conformed)

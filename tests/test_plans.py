@@ -43,6 +43,24 @@ def test_load_filter_and_pruning_reach_the_scan(spark, sf001):
     assert any("EqualNullSafe(Is_current,true)" in l for l in stored_scans)
 
 
+def _shuffles_above(plan: str, scanned: str, column: str) -> list[int]:
+    """For each scan of a table that reads ``column``, how many shuffles its rows pass."""
+    above, found = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*(0123456789)"))
+        above = [(d, text) for d, text in above if d < depth]
+        if f"{scanned}.parquet" in line and column in line.split("ReadSchema")[1]:
+            found.append(sum("Exchange hashpartitioning" in text for _, text in above))
+        above.append((depth, line))
+    return found
+
+
 def test_type3_merge_looks_at_stored_rows_once(spark, sf001):
     plan = plan_text(replay.type3_after_all_loads(spark, sf001))
     assert plan.count("customer_scd3.parquet") == 1
+
+
+def test_names_and_addresses_of_a_feed_are_shuffled_once(spark, sf001):
+    shuffles = _shuffles_above(plan_text(replay.type2_after_all_loads(spark, sf001)),
+                               "customer_updates", "Address")
+    assert shuffles and max(shuffles) == 1
